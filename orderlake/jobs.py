@@ -11,8 +11,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.plans import gold, silver
+from orderlake.plans import gold, quality, reports, silver, warehouse
+from orderlake.session import new_run_dir
 from orderlake.sources import bronze, tables
 
 
@@ -95,3 +97,224 @@ def distinct_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region values present in the sales mart, as exact text."""
     return sales_monthly_by_region(spark, tables_dir).select("region").distinct()
+
+
+# Warehouse -----------------------------------------------------------------
+
+def _gold_inputs(spark: SparkSession, tables_dir: str):
+    orders = silver_orders(spark, tables_dir)
+    lines = gold.enriched_order_lines(land_bronze_order_items(spark, tables_dir), orders)
+    return orders, lines
+
+
+def existing_warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return tables.existing_warehouse(spark, tables_dir)
+
+
+def loaded_warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The warehouse as the load builds it from the raw tables (not written)."""
+    existing = tables.existing_warehouse(spark, tables_dir)
+    orders, lines = _gold_inputs(spark, tables_dir)
+    mart = gold.sales_monthly_by_region(lines, orders)
+    top = gold.top_products_monthly(lines, k=10)
+    dim_time = warehouse.load_dim_time(existing["dim_time"], mart)
+    dim_region = warehouse.load_dim_region(existing["dim_region"], mart)
+    return {
+        "dim_time": dim_time,
+        "dim_region": dim_region,
+        "fact_sales_monthly": warehouse.refresh_fact_sales(mart, dim_time, dim_region),
+        "fact_top_products_monthly": warehouse.refresh_fact_top_products(top, dim_time),
+    }
+
+
+def load_dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The month dimension extended with the new mart's months."""
+    return loaded_warehouse(spark, tables_dir)["dim_time"]
+
+
+def load_dim_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The region dimension extended with the new mart's regions."""
+    return loaded_warehouse(spark, tables_dir)["dim_region"]
+
+
+def refresh_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rebuilt monthly sales fact."""
+    return loaded_warehouse(spark, tables_dir)["fact_sales_monthly"]
+
+
+def refresh_fact_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rebuilt monthly top-products fact."""
+    return loaded_warehouse(spark, tables_dir)["fact_top_products_monthly"]
+
+
+def upsert_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New sales rows merged into the existing sales fact."""
+    existing = tables.existing_warehouse(spark, tables_dir)["fact_sales_monthly"]
+    return warehouse.upsert_fact_sales(existing, refresh_fact_sales(spark, tables_dir))
+
+
+def upsert_fact_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New top-products rows merged into the existing fact."""
+    existing = tables.existing_warehouse(spark, tables_dir)["fact_top_products_monthly"]
+    return warehouse.upsert_fact_top_products(existing,
+                                              refresh_fact_top_products(spark, tables_dir))
+
+
+def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load a new copy of the star schema from the raw tables.
+
+    The existing warehouse tables are the starting state; the result is
+    written under a new folder of the shared root, and the row counts of the
+    four written tables are returned.
+    """
+    run = new_run_dir(spark, "warehouse")
+    existing = tables.existing_warehouse(spark, tables_dir)
+    orders, lines = _gold_inputs(spark, tables_dir)
+    mart = gold.sales_monthly_by_region(lines, orders)
+    top = gold.top_products_monthly(lines, k=10)
+    return warehouse.load_warehouse(spark, existing, mart, top, f"{run}/tables",
+                                    f"{run}/staging")
+
+
+def create_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the four warehouse tables in a new namespace and fill them with
+    the existing warehouse's rows; returns per table whether it was created and
+    how many rows it holds."""
+    run = new_run_dir(spark, "star-schema")
+    root = f"{run}/tables"
+    created = warehouse.create_star_schema(spark, root)
+    existing = tables.existing_warehouse(spark, tables_dir)
+    for name, df in existing.items():
+        df.write.mode("append").parquet(f"{root}/{name}")
+    namespace = "warehouse_" + run.rsplit("-", 1)[-1]
+    warehouse.register_tables(spark, root, namespace)
+    parts = [spark.table(f"{namespace}.{name}")
+             .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+             .select(F.lit(name).alias("table_name"), F.lit(created[name]).alias("created"),
+                     "row_count")
+             for name in warehouse.WAREHOUSE_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Constraint violations in the existing warehouse tables."""
+    return warehouse.check_constraints(tables.existing_warehouse(spark, tables_dir))
+
+
+# Reports -------------------------------------------------------------------
+
+def revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.revenue_by_month(loaded_warehouse(spark, tables_dir))
+
+
+def revenue_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.revenue_by_region(loaded_warehouse(spark, tables_dir))
+
+
+def orders_items_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.orders_items_by_month(loaded_warehouse(spark, tables_dir))
+
+
+def revenue_by_region_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.revenue_by_region_month(loaded_warehouse(spark, tables_dir))
+
+
+def top_months_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_months_per_region(loaded_warehouse(spark, tables_dir), k=5)
+
+
+def mom_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.mom_growth(loaded_warehouse(spark, tables_dir))
+
+
+def aov_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.aov_by_month(loaded_warehouse(spark, tables_dir))
+
+
+def aov_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.aov_by_region(loaded_warehouse(spark, tables_dir))
+
+
+# Checks on the existing warehouse ----------------------------------------------
+
+def warehouse_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.warehouse_row_counts(tables.existing_warehouse(spark, tables_dir))
+
+
+def missing_time_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = tables.existing_warehouse(spark, tables_dir)
+    return quality.missing_time_dim(wh["fact_sales_monthly"], wh["dim_time"])
+
+
+def missing_region_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = tables.existing_warehouse(spark, tables_dir)
+    return quality.missing_region_dim(wh["fact_sales_monthly"], wh["dim_region"])
+
+
+def negative_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.negative_revenue(
+        tables.existing_warehouse(spark, tables_dir)["fact_sales_monthly"])
+
+
+def negative_aov(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.negative_aov(
+        tables.existing_warehouse(spark, tables_dir)["fact_sales_monthly"])
+
+
+def negative_items_sold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.negative_items_sold(
+        tables.existing_warehouse(spark, tables_dir)["fact_sales_monthly"])
+
+
+def negative_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.negative_orders(
+        tables.existing_warehouse(spark, tables_dir)["fact_sales_monthly"])
+
+
+def orphan_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_fact_rows(tables.existing_warehouse(spark, tables_dir))
+
+
+# Profiles of the landed and clean data -----------------------------------------
+
+def bronze_contract_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.bronze_contract_report(land_bronze_orders(spark, tables_dir),
+                                          land_bronze_order_items(spark, tables_dir))
+
+
+def null_rate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.null_rate_profile(land_bronze_orders(spark, tables_dir),
+                                     land_bronze_order_items(spark, tables_dir))
+
+
+def sampled_bronze_profile(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
+                           seed: int = 42) -> DataFrame:
+    return quality.sampled_null_profile(land_bronze_orders(spark, tables_dir),
+                                        land_bronze_order_items(spark, tables_dir),
+                                        fraction, seed)
+
+
+def orphan_item_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bronze_orders = land_bronze_orders(spark, tables_dir)
+    return quality.orphan_item_count(land_bronze_order_items(spark, tables_dir),
+                                     bronze_orders, silver.silver_orders(bronze_orders))
+
+
+def order_time_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.order_time_range(land_bronze_orders(spark, tables_dir))
+
+
+def conflicting_duplicate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.conflicting_duplicate_orders(land_bronze_orders(spark, tables_dir))
+
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_arrival_profile(silver_orders(spark, tables_dir), late_days=7)
+
+
+def status_breakdown_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    orders, lines = _gold_inputs(spark, tables_dir)
+    return quality.status_breakdown_by_month(orders, lines)
