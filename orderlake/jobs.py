@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators import generate
 from orderlake.plans import gold, quality, reports, silver, warehouse
 from orderlake.session import new_run_dir
 from orderlake.sources import bronze, tables
@@ -318,3 +319,43 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def status_breakdown_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders, lines = _gold_inputs(spark, tables_dir)
     return quality.status_breakdown_by_month(orders, lines)
+
+
+# Generated stand-in data and defect injection ----------------------------------
+
+GENERATOR_SEED = 42
+
+
+def generate_orders(spark: SparkSession, tables_dir: str, seed: int = GENERATOR_SEED,
+                    n_orders: int | None = None) -> DataFrame:
+    """Stand-in orders as many as the distinct landed order ids."""
+    if n_orders is None:
+        n_orders = (land_bronze_orders(spark, tables_dir)
+                    .agg(F.count_distinct("order_id")).first()[0])
+    return generate.generate_orders(spark, int(n_orders), seed)
+
+
+def generate_order_items(spark: SparkSession, tables_dir: str,
+                         seed: int = GENERATOR_SEED) -> DataFrame:
+    """Stand-in lines for the stand-in orders."""
+    return generate.generate_order_items(generate_orders(spark, tables_dir, seed), seed)
+
+
+def inject_nulls(spark: SparkSession, tables_dir: str, seed: int = GENERATOR_SEED) -> DataFrame:
+    return generate.inject_nulls(land_bronze_orders(spark, tables_dir).drop("order_ts_text"),
+                                 seed)
+
+
+def inject_duplicates(spark: SparkSession, tables_dir: str,
+                      seed: int = GENERATOR_SEED) -> DataFrame:
+    return generate.inject_duplicates(
+        land_bronze_orders(spark, tables_dir).drop("order_ts_text"), seed)
+
+
+def inject_bad_values(spark: SparkSession, tables_dir: str,
+                      seed: int = GENERATOR_SEED) -> DataFrame:
+    return generate.inject_bad_values(land_bronze_order_items(spark, tables_dir), seed)
+
+
+def inject_orphans(spark: SparkSession, tables_dir: str, seed: int = GENERATOR_SEED) -> DataFrame:
+    return generate.inject_orphans(land_bronze_order_items(spark, tables_dir), seed)
