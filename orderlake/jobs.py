@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import generate
-from orderlake.plans import gold, quality, reports, silver, warehouse
-from orderlake.session import new_run_dir
+from orderlake import schemas
+from orderlake.plans import gold, incremental, quality, reports, silver, warehouse
+from orderlake.session import new_run_dir, shared_root
 from orderlake.sources import bronze, tables
 
 
@@ -57,10 +58,22 @@ def quarantine_bad_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Gold ----------------------------------------------------------------------
 
+def _gold_inputs(spark: SparkSession, tables_dir: str,
+                 extra_order_columns: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Silver orders (the columns Gold reads) and the enriched clean lines.
+
+    Both outputs share one Silver plan, so its shuffle runs once per job.
+    """
+    orders = silver.silver_orders(land_bronze_orders(spark, tables_dir),
+                                  columns=gold.ORDER_COLUMNS_FOR_GOLD + list(extra_order_columns))
+    lines = gold.enriched_order_lines(land_bronze_order_items(spark, tables_dir), orders)
+    return orders, lines
+
+
+
 def enriched_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean lines with order region, time, month and line revenue."""
-    return gold.enriched_order_lines(land_bronze_order_items(spark, tables_dir),
-                                     silver_orders(spark, tables_dir))
+    return _gold_inputs(spark, tables_dir)[1]
 
 
 def orders_count_by_region_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,24 +83,23 @@ def orders_count_by_region_month(spark: SparkSession, tables_dir: str) -> DataFr
 
 def sales_monthly_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The region-month sales mart."""
-    orders = silver_orders(spark, tables_dir)
-    lines = gold.enriched_order_lines(land_bronze_order_items(spark, tables_dir), orders)
+    orders, lines = _gold_inputs(spark, tables_dir)
     return gold.sales_monthly_by_region(lines, orders)
 
 
 def product_month_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units and revenue per product and month, unranked."""
-    return gold.product_month_sales(enriched_order_lines(spark, tables_dir))
+    return gold.product_month_sales(_gold_inputs(spark, tables_dir)[1])
 
 
 def top_products_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly top-10 products by net revenue, ties kept."""
-    return gold.top_products_monthly(enriched_order_lines(spark, tables_dir), k=10)
+    return gold.top_products_monthly(_gold_inputs(spark, tables_dir)[1], k=10)
 
 
 def top_products_by_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly top-10 products by units sold, ties kept."""
-    return gold.top_products_by_quantity(enriched_order_lines(spark, tables_dir), k=10)
+    return gold.top_products_by_quantity(_gold_inputs(spark, tables_dir)[1], k=10)
 
 
 def distinct_months(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,45 +114,60 @@ def distinct_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Warehouse -----------------------------------------------------------------
 
-def _gold_inputs(spark: SparkSession, tables_dir: str):
-    orders = silver_orders(spark, tables_dir)
-    lines = gold.enriched_order_lines(land_bronze_order_items(spark, tables_dir), orders)
-    return orders, lines
-
-
 def existing_warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return tables.existing_warehouse(spark, tables_dir)
 
 
-def loaded_warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The warehouse as the load builds it from the raw tables (not written)."""
-    existing = tables.existing_warehouse(spark, tables_dir)
+def gold_marts(spark: SparkSession, tables_dir: str,
+               with_top_products: bool = True) -> tuple[DataFrame, DataFrame | None]:
+    """The sales mart and (optionally) the top-products mart, materialized.
+
+    Both marts are checkpointed into the shared checkpoint folder, so the
+    warehouse build and the reports that follow read a few hundred mart rows
+    instead of re-running Bronze to Gold for every dimension and fact.
+    """
+    shared_root(spark)
     orders, lines = _gold_inputs(spark, tables_dir)
-    mart = gold.sales_monthly_by_region(lines, orders)
-    top = gold.top_products_monthly(lines, k=10)
+    mart = gold.sales_monthly_by_region(lines, orders).checkpoint()
+    top = gold.top_products_monthly(lines, k=10).checkpoint() if with_top_products else None
+    return mart, top
+
+
+def build_warehouse(existing: dict[str, DataFrame], mart: DataFrame,
+                    top: DataFrame | None) -> dict[str, DataFrame]:
+    """Dimensions and facts as the load builds them (not written)."""
     dim_time = warehouse.load_dim_time(existing["dim_time"], mart)
     dim_region = warehouse.load_dim_region(existing["dim_region"], mart)
-    return {
+    built = {
         "dim_time": dim_time,
         "dim_region": dim_region,
         "fact_sales_monthly": warehouse.refresh_fact_sales(mart, dim_time, dim_region),
-        "fact_top_products_monthly": warehouse.refresh_fact_top_products(top, dim_time),
     }
+    if top is not None:
+        built["fact_top_products_monthly"] = warehouse.refresh_fact_top_products(top, dim_time)
+    return built
+
+
+def loaded_warehouse(spark: SparkSession, tables_dir: str,
+                     with_top_products: bool = True) -> dict[str, DataFrame]:
+    """The warehouse as the load builds it from the raw tables (not written)."""
+    mart, top = gold_marts(spark, tables_dir, with_top_products)
+    return build_warehouse(tables.existing_warehouse(spark, tables_dir), mart, top)
 
 
 def load_dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The month dimension extended with the new mart's months."""
-    return loaded_warehouse(spark, tables_dir)["dim_time"]
+    return loaded_warehouse(spark, tables_dir, with_top_products=False)["dim_time"]
 
 
 def load_dim_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The region dimension extended with the new mart's regions."""
-    return loaded_warehouse(spark, tables_dir)["dim_region"]
+    return loaded_warehouse(spark, tables_dir, with_top_products=False)["dim_region"]
 
 
 def refresh_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rebuilt monthly sales fact."""
-    return loaded_warehouse(spark, tables_dir)["fact_sales_monthly"]
+    return loaded_warehouse(spark, tables_dir, with_top_products=False)["fact_sales_monthly"]
 
 
 def refresh_fact_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,13 +197,26 @@ def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "warehouse")
     existing = tables.existing_warehouse(spark, tables_dir)
-    orders, lines = _gold_inputs(spark, tables_dir)
-    mart = gold.sales_monthly_by_region(lines, orders)
-    top = gold.top_products_monthly(lines, k=10)
+    mart, top = write_gold(spark, tables_dir, f"{run}/gold")
     return warehouse.load_warehouse(spark, existing, mart, top, f"{run}/tables",
                                     f"{run}/staging")
 
 
+def write_gold(spark: SparkSession, tables_dir: str, gold_root: str) -> tuple[DataFrame, DataFrame]:
+    """Write both Gold marts under gold_root and return them read back.
+
+    Reading the written marts cuts the lineage: the warehouse load then reads
+    a few hundred mart rows instead of recomputing Bronze to Gold per table.
+    """
+    orders, lines = _gold_inputs(spark, tables_dir)
+    gold.sales_monthly_by_region(lines, orders).write.mode("overwrite").parquet(
+        f"{gold_root}/sales_monthly_by_region")
+    gold.top_products_monthly(lines, k=10).write.mode("overwrite").parquet(
+        f"{gold_root}/top_products_monthly")
+    return (spark.read.parquet(f"{gold_root}/sales_monthly_by_region"),
+            spark.read.parquet(f"{gold_root}/top_products_monthly"))
+
+
 def create_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the four warehouse tables in a new namespace and fill them with
     the existing warehouse's rows; returns per table whether it was created and
@@ -208,35 +248,36 @@ def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reports -------------------------------------------------------------------
 
 def revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.revenue_by_month(loaded_warehouse(spark, tables_dir))
+    return reports.revenue_by_month(loaded_warehouse(spark, tables_dir, with_top_products=False))
 
 
 def revenue_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.revenue_by_region(loaded_warehouse(spark, tables_dir))
+    return reports.revenue_by_region(loaded_warehouse(spark, tables_dir, with_top_products=False))
 
 
 def orders_items_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.orders_items_by_month(loaded_warehouse(spark, tables_dir))
+    return reports.orders_items_by_month(loaded_warehouse(spark, tables_dir, with_top_products=False))
 
 
 def revenue_by_region_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.revenue_by_region_month(loaded_warehouse(spark, tables_dir))
+    return reports.revenue_by_region_month(loaded_warehouse(spark, tables_dir, with_top_products=False))
 
 
 def top_months_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_months_per_region(loaded_warehouse(spark, tables_dir), k=5)
+    return reports.top_months_per_region(
+        loaded_warehouse(spark, tables_dir, with_top_products=False), k=5)
 
 
 def mom_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.mom_growth(loaded_warehouse(spark, tables_dir))
+    return reports.mom_growth(loaded_warehouse(spark, tables_dir, with_top_products=False))
 
 
 def aov_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.aov_by_month(loaded_warehouse(spark, tables_dir))
+    return reports.aov_by_month(loaded_warehouse(spark, tables_dir, with_top_products=False))
 
 
 def aov_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.aov_by_region(loaded_warehouse(spark, tables_dir))
+    return reports.aov_by_region(loaded_warehouse(spark, tables_dir, with_top_products=False))
 
 
 # Checks on the existing warehouse ----------------------------------------------
@@ -317,7 +358,7 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_breakdown_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    orders, lines = _gold_inputs(spark, tables_dir)
+    orders, lines = _gold_inputs(spark, tables_dir, extra_order_columns=("order_status",))
     return quality.status_breakdown_by_month(orders, lines)
 
 
@@ -359,3 +400,49 @@ def inject_bad_values(spark: SparkSession, tables_dir: str,
 
 def inject_orphans(spark: SparkSession, tables_dir: str, seed: int = GENERATOR_SEED) -> DataFrame:
     return generate.inject_orphans(land_bronze_order_items(spark, tables_dir), seed)
+
+
+# Snapshots and incremental loads -------------------------------------------------
+
+DEFAULT_LANDING_DAY = dt.date(2024, 6, 30)
+
+
+def write_bronze(spark: SparkSession, tables_dir: str, bronze_root: str) -> None:
+    """Land both raw tables as Bronze tables partitioned by landing day."""
+    bronze.write_partitioned(land_bronze_orders(spark, tables_dir), f"{bronze_root}/orders")
+    bronze.write_partitioned(land_bronze_order_items(spark, tables_dir),
+                             f"{bronze_root}/order_items")
+
+
+def snapshot_scan_orders(spark: SparkSession, tables_dir: str,
+                         day: dt.date = DEFAULT_LANDING_DAY) -> DataFrame:
+    """Bronze orders of exactly one landing day, read from the landed table."""
+    run = new_run_dir(spark, "bronze")
+    bronze.write_partitioned(land_bronze_orders(spark, tables_dir), f"{run}/orders")
+    return bronze.snapshot_scan(spark, f"{run}/orders", day)
+
+
+def incremental_silver_orders(spark: SparkSession, tables_dir: str,
+                              day: dt.date = DEFAULT_LANDING_DAY) -> DataFrame:
+    """Silver orders brought up to ``day`` by merging that day's landing.
+
+    The stored state it starts from is the Silver table of the landings before
+    ``day``, as an earlier run would have left it.
+    """
+    run = new_run_dir(spark, "incremental")
+    bronze_root = f"{run}/bronze/orders"
+    bronze.write_partitioned(land_bronze_orders(spark, tables_dir), bronze_root)
+    state = f"{run}/silver/orders"
+    before = (spark.read.schema(schemas.BRONZE_ORDERS).parquet(bronze_root)
+              .where(F.col("ingestion_date") < F.lit(day)))
+    incremental.write_silver_state(silver.silver_orders(before), state)
+    incremental.merge_landing_day(spark, bronze_root, state, day)
+    return incremental.read_silver_state(spark, state)
+
+
+def replay_snapshot_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The month dimension as one load per landing day would have built it."""
+    first = incremental.month_first_load_dates(land_bronze_orders(spark, tables_dir),
+                                               land_bronze_order_items(spark, tables_dir))
+    existing = tables.existing_warehouse(spark, tables_dir)["dim_time"]
+    return incremental.replay_dim_time(existing, first)

@@ -15,6 +15,8 @@ from orderlake.functions import (line_gross, line_net, order_month, order_year,
 from orderlake.plans.silver import SILVER_ORDERS_SQL, BRONZE_ORDER_ITEMS_SQL, clean_order_lines
 
 MONTH = ["year", "month"]
+# Columns of a Silver order that the Gold layer reads.
+ORDER_COLUMNS_FOR_GOLD = ["order_id", "region", "order_ts"]
 REGION_MONTH = ["region", "year", "month"]
 PRODUCT_MONTH = ["product_id", "year", "month"]
 

@@ -35,11 +35,21 @@ def valid_orders(bronze_orders: DataFrame) -> DataFrame:
     return fill_unknown(drop_missing_keys(bronze_orders, ORDER_KEYS), FILLED_COLUMNS)
 
 
-def silver_orders(bronze_orders: DataFrame) -> DataFrame:
-    """One row per order_id: its first valid landed record."""
-    cols = schemas.SILVER_ORDER_COLUMNS + ["row_seq"]
-    first = keep_first(valid_orders(bronze_orders).select(*cols), ["order_id"], FILE_ORDER)
-    return first.select(*schemas.SILVER_ORDER_COLUMNS)
+def silver_orders(bronze_orders: DataFrame,
+                  columns: list[str] | None = None) -> DataFrame:
+    """One row per order_id: its first valid landed record.
+
+    columns limits the output to the columns a consumer needs; the first
+    record is the same, but the deduplication then carries only those columns
+    through its shuffle (fields inside the aggregated struct are not pruned
+    by the optimizer on its own).
+    """
+    wanted = list(columns or schemas.SILVER_ORDER_COLUMNS)
+    if "order_id" not in wanted:
+        wanted = ["order_id"] + wanted
+    carried = list(dict.fromkeys(wanted + FILE_ORDER))
+    first = keep_first(valid_orders(bronze_orders).select(*carried), ["order_id"], FILE_ORDER)
+    return first.select(*wanted)
 
 
 def clean_order_lines(bronze_items: DataFrame) -> DataFrame:
@@ -131,8 +141,10 @@ SELECT {_token_case('order_id')} AS order_id, line_id,
 FROM raw_order_items
 """
 
-SILVER_ORDERS_SQL = f"""
-WITH bronze AS ({BRONZE_ORDERS_SQL}),
+def silver_orders_sql(bronze_filter: str = "TRUE") -> str:
+    """Silver orders over the Bronze rows that satisfy bronze_filter."""
+    return f"""
+WITH bronze AS (SELECT * FROM ({BRONZE_ORDERS_SQL}) WHERE {bronze_filter}),
 valid AS (
   SELECT order_id, order_ts, customer_id, coalesce(region, 'Unknown') AS region,
          coalesce(payment_method, 'Unknown') AS payment_method, order_status, currency,
@@ -147,6 +159,9 @@ SELECT order_id, order_ts, customer_id, region, payment_method, order_status, cu
 FROM ranked WHERE rn = 1
 """
 
+
+SILVER_ORDERS_SQL = silver_orders_sql()
+
 SILVER_ORDER_ITEMS_SQL = f"""
 WITH silver_orders AS ({SILVER_ORDERS_SQL}),
 bronze AS ({BRONZE_ORDER_ITEMS_SQL})

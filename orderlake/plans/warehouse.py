@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from orderlake import schemas
 from orderlake.functions import round_money, safe_ratio
 from orderlake.operators.joins import null_or_missing_in, require_match
+from orderlake.sources.tables import table_exists
 
 WAREHOUSE_TABLES = ["dim_time", "dim_region", "fact_sales_monthly",
                     "fact_top_products_monthly"]
@@ -180,17 +181,6 @@ def raise_on_violations(report: DataFrame) -> None:
 
 # Publishing ----------------------------------------------------------------
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at path."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
-
-
 def create_star_schema(spark: SparkSession, root: str) -> dict[str, bool]:
     """Create each of the four tables under root when absent.
 

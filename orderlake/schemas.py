@@ -35,6 +35,11 @@ BRONZE_ORDERS = _struct(
 
 BRONZE_ORDER_ITEMS = RAW_ORDER_ITEMS
 
+SILVER_ORDERS = _struct(
+    ("order_id", S), ("order_ts", TS), ("customer_id", S), ("region", S),
+    ("payment_method", S), ("order_status", S), ("currency", S), ("ingestion_date", D),
+)
+
 SILVER_ORDER_COLUMNS = [
     "order_id", "order_ts", "customer_id", "region", "payment_method",
     "order_status", "currency", "ingestion_date",

@@ -39,3 +39,14 @@ def existing_warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFr
         name: read_parquet(spark, table_path(tables_dir, f"wh_{name}"), schema)
         for name, schema in schemas.WAREHOUSE_SCHEMAS.items()
     }
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written at path."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return False
+        raise
