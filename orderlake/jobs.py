@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import generate
 from orderlake import schemas
-from orderlake.plans import gold, incremental, quality, reports, silver, warehouse
+from orderlake.plans import gold, incremental, pipeline, quality, reports, silver, warehouse
 from orderlake.session import new_run_dir, shared_root
 from orderlake.sources import bronze, tables
 
@@ -446,3 +446,44 @@ def replay_snapshot_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                land_bronze_order_items(spark, tables_dir))
     existing = tables.existing_warehouse(spark, tables_dir)["dim_time"]
     return incremental.replay_dim_time(existing, first)
+
+
+# The whole batch ------------------------------------------------------------------
+
+def end_to_end_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land, clean, aggregate, load and validate in one job; report the counts."""
+    root = new_run_dir(spark, "batch")
+    pipeline.run_batch(spark, tables_dir, root)
+    return pipeline.batch_report(spark, root)
+
+
+def stage_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, units and net revenue per stage, as recorded by each stage's write."""
+    root = new_run_dir(spark, "batch")
+    pipeline.run_batch(spark, tables_dir, root)
+    return pipeline.stage_counts(spark, root)
+
+
+def rerun_after_stop(spark: SparkSession, tables_dir: str,
+                     stop_after: str = "silver") -> DataFrame:
+    """Stop a run after a stage, resume it, and compare with a clean run.
+
+    Returns per written table its row count and whether its content equals
+    the clean run's (row count and two order-free content hashes).
+    """
+    resumed = new_run_dir(spark, "resumed")
+    try:
+        pipeline.run_batch(spark, tables_dir, resumed, stop_after=stop_after)
+    except pipeline.StopRequested:
+        pass
+    pipeline.run_batch(spark, tables_dir, resumed)
+    clean = new_run_dir(spark, "clean")
+    pipeline.run_batch(spark, tables_dir, clean)
+    a = pipeline.table_fingerprints(spark, resumed)
+    b = pipeline.table_fingerprints(spark, clean).select(
+        "table_name", *[F.col(c).alias(f"clean_{c}") for c in ["row_count", "hash_a", "hash_b"]])
+    same = ((F.col("row_count") == F.col("clean_row_count"))
+            & (F.col("hash_a") == F.col("clean_hash_a"))
+            & (F.col("hash_b") == F.col("clean_hash_b")))
+    return a.join(b, "table_name", "full").select(
+        "table_name", "row_count", F.coalesce(same, F.lit(False)).alias("same_as_clean_run"))

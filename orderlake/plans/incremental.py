@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from orderlake import schemas
 from orderlake.plans import silver
 from orderlake.plans.gold import with_year_month
-from orderlake.sources.bronze import snapshot_scan
+from orderlake.sources.bronze import snapshot_scan, write_partitioned
 from orderlake.sources.tables import table_exists
 
 SILVER_ORDERS_SCHEMA = schemas.SILVER_ORDERS
@@ -60,8 +60,7 @@ def merge_landing_day(spark: SparkSession, bronze_root: str, state_root: str,
 
 def write_silver_state(orders: DataFrame, state_root: str) -> None:
     """Write Silver orders partitioned by ingestion_date (full rebuild)."""
-    (orders.write.mode("overwrite").option("partitionOverwriteMode", "static")
-           .partitionBy("ingestion_date").parquet(state_root))
+    write_partitioned(orders, state_root, order_within=("order_id",), replace="static")
 
 
 # Month-dimension replay ------------------------------------------------------

@@ -215,12 +215,14 @@ def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def load_warehouse(spark: SparkSession, existing: dict[str, DataFrame],
                    sales_mart: DataFrame, top_products: DataFrame,
-                   root: str, staging: str) -> DataFrame:
+                   root: str, staging: str, extra_checks=None) -> DataFrame:
     """Extend both dimensions and fully refresh both facts under root.
 
     Every table is first built into the staging folder; a failed key lookup
     stops the job there. The staged tables are then checked, and only when no
-    rule is broken are they published, dimensions before facts, so that a run
+    rule is broken (nor any check of extra_checks, a function of the staged
+    tables returning (check_name, value) rows) are they published, dimensions
+    before facts, so that a run
     stopped during publishing is repaired by the next run. Rerunning with the
     published warehouse as existing state changes no table. Returns the row
     count of each table after the load.
@@ -238,6 +240,11 @@ def load_warehouse(spark: SparkSession, existing: dict[str, DataFrame],
         built[name].write.mode("overwrite").parquet(f"{staging}/{name}")
     staged = read_warehouse(spark, staging)
     raise_on_violations(check_constraints(staged))
+    if extra_checks is not None:
+        failed = extra_checks(staged).where(F.col("value") > 0).collect()
+        if failed:
+            detail = ", ".join(f"{r.check_name}={r.value}" for r in failed)
+            raise ConstraintViolation(f"warehouse checks failed: {detail}")
     for name in WAREHOUSE_TABLES:
         staged[name].write.mode("overwrite").parquet(f"{root}/{name}")
     published = read_warehouse(spark, root)

@@ -47,14 +47,27 @@ def land_bronze_order_items(raw: DataFrame) -> DataFrame:
     )
 
 
-def write_partitioned(df: DataFrame, root: str, partition_col: str = "ingestion_date") -> None:
-    """Write df partitioned by day, replacing only the days that df holds.
-
-    Dynamic partition overwrite leaves every other day's folder untouched, so
-    re-landing one day is safe while other days are being read.
+def write_partitioned(df: DataFrame, root: str, partition_col: str = "ingestion_date",
+                      order_within: tuple[str, ...] = ("row_seq",),
+                      replace: str = "dynamic") -> None:
+    """Write df partitioned by day.
+
+    replace='dynamic' replaces only the days that df holds and leaves every
+    other day's folder untouched, so re-landing one day is safe while other
+    days are being read; replace='static' replaces the whole table.
+
+    Rows are first range-partitioned on (day, order_within) into
+    spark.sql.shuffle.partitions tasks: each task writes a contiguous run of
+    days, so a day gets one or a few files instead of one per input task, and
+    a very large day is split across several tasks by the sampled range
+    boundaries instead of landing in one.
     """
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [c for c in order_within if c in df.columns]
+    (df.repartitionByRange(n, partition_col, *order)
+       .write.mode("overwrite")
+       .option("partitionOverwriteMode", replace)
        .partitionBy(partition_col)
        .parquet(root))
 

@@ -42,11 +42,8 @@ def existing_warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFr
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at path."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
+    """Whether a table folder exists at path (on any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
