@@ -29,7 +29,8 @@ def with_year_month(orders: DataFrame, ts: str = "order_ts") -> DataFrame:
     return orders.withColumns({"year": order_year(ts), "month": order_month(ts)})
 
 
-def enrich_lines(silver_lines: DataFrame, silver: DataFrame) -> DataFrame:
+def enrich_lines(silver_lines: DataFrame, silver: DataFrame,
+                 extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Attach each line's order region, time and month, plus gross and net.
 
     The inner join on order_id is many-to-one because Silver orders are unique
@@ -42,7 +43,8 @@ def enrich_lines(silver_lines: DataFrame, silver: DataFrame) -> DataFrame:
     return with_year_month(joined).select(
         "order_id", "line_id", "product_id", "region", "order_ts", "year", "month",
         "quantity", "unit_price", "discount_pct",
-        gross.alias("gross"), line_net(gross, "discount_pct").alias("net"), "row_seq")
+        gross.alias("gross"), line_net(gross, "discount_pct").alias("net"), "row_seq",
+        *extra_columns)
 
 
 def enriched_order_lines(bronze_items: DataFrame, silver: DataFrame) -> DataFrame:
