@@ -487,3 +487,10 @@ def rerun_after_stop(spark: SparkSession, tables_dir: str,
             & (F.col("hash_b") == F.col("clean_hash_b")))
     return a.join(b, "table_name", "full").select(
         "table_name", "row_count", F.coalesce(same, F.lit(False)).alias("same_as_clean_run"))
+
+
+def approx_orders_count_by_region_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct clean orders per region and month, estimated with bounded error."""
+    orders = silver.silver_orders(land_bronze_orders(spark, tables_dir),
+                                  columns=gold.ORDER_COLUMNS_FOR_GOLD)
+    return gold.approx_orders_count_by_region_month(orders)

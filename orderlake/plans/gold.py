@@ -194,3 +194,16 @@ DISTINCT_REGIONS_SQL = f"""
 WITH mart AS ({SALES_MONTHLY_BY_REGION_SQL})
 SELECT DISTINCT region FROM mart
 """
+
+
+def approx_orders_count_by_region_month(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct orders per region and month (HyperLogLog++).
+
+    Each group keeps a fixed-size sketch whatever its size, sketches merge
+    across partitions, and the relative standard error is rsd (1% by
+    default, so a 5% error is a five-sigma event; small groups are counted
+    almost exactly by the sketch's sparse mode).
+    """
+    return (with_year_month(silver).groupBy(*REGION_MONTH)
+            .agg(F.approx_count_distinct("order_id", rsd).cast("double")
+                 .alias("orders_count_estimate")))

@@ -173,3 +173,29 @@ FROM bronze
 WHERE quantity > 0 AND unit_price > 0
   AND order_id IN (SELECT order_id FROM silver_orders)
 """
+
+_VALID_ORDER_SQL = "order_id IS NOT NULL AND order_ts IS NOT NULL AND customer_id IS NOT NULL"
+
+QUARANTINE_BAD_ORDERS_SQL = f"""
+WITH b AS ({BRONZE_ORDERS_SQL}),
+r AS (SELECT *, CASE WHEN order_id IS NULL THEN 'missing_order_id'
+                     WHEN order_ts_text IS NOT NULL AND order_ts IS NULL THEN 'bad_order_ts'
+                     WHEN order_ts IS NULL THEN 'missing_order_ts'
+                     WHEN customer_id IS NULL THEN 'missing_customer_id' END AS reason FROM b),
+v AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingestion_date, row_seq) AS rn
+      FROM r WHERE reason IS NULL)
+SELECT row_seq, ingestion_date, order_id, reason FROM r WHERE reason IS NOT NULL
+UNION ALL
+SELECT row_seq, ingestion_date, order_id, 'duplicate' FROM v WHERE rn > 1
+"""
+
+QUARANTINE_BAD_ITEMS_SQL = f"""
+WITH s AS ({SILVER_ORDERS_SQL}), b AS ({BRONZE_ORDER_ITEMS_SQL})
+SELECT row_seq, ingestion_date, order_id, product_id,
+       CASE WHEN quantity IS NULL OR quantity <= 0 THEN 'bad_quantity'
+            WHEN unit_price IS NULL OR unit_price <= 0 THEN 'bad_unit_price'
+            ELSE 'orphan' END AS reason
+FROM b
+WHERE quantity IS NULL OR quantity <= 0 OR unit_price IS NULL OR unit_price <= 0
+   OR order_id IS NULL OR order_id NOT IN (SELECT order_id FROM s)
+"""
