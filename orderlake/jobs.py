@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import generate
 from orderlake import schemas
-from orderlake.plans import gold, incremental, pipeline, quality, reports, silver, warehouse
+from orderlake.plans import (analytics, gold, incremental, pipeline, quality, reports, silver,
+                             warehouse)
 from orderlake.session import new_run_dir, shared_root
 from orderlake.sources import bronze, tables
 
@@ -494,3 +495,25 @@ def approx_orders_count_by_region_month(spark: SparkSession, tables_dir: str) ->
     orders = silver.silver_orders(land_bronze_orders(spark, tables_dir),
                                   columns=gold.ORDER_COLUMNS_FOR_GOLD)
     return gold.approx_orders_count_by_region_month(orders)
+
+
+# Analytics ------------------------------------------------------------------------
+
+def approx_top_products(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each month's k highest-revenue products, computed in bounded task memory."""
+    return analytics.approx_top_products(_gold_inputs(spark, tables_dir)[1], k)
+
+
+def revenue_forecast_next_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next month's net revenue per region from the region's monthly trend."""
+    mart, _ = gold_marts(spark, tables_dir, with_top_products=False)
+    return analytics.revenue_forecast_next_month(mart)
+
+
+def return_risk_classifier(spark: SparkSession, tables_dir: str, seed: int = GENERATOR_SEED
+                           ) -> DataFrame:
+    """Risk of cancellation or return per clean order, with the held-out AUC."""
+    orders, lines = _gold_inputs(spark, tables_dir, extra_order_columns=(
+        "payment_method", "order_status", "ingestion_date"))
+    scored, auc = analytics.train_return_risk(analytics.order_features(orders, lines), seed)
+    return scored.withColumn("test_auc", F.lit(auc))
