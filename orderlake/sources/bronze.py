@@ -49,7 +49,7 @@ def land_bronze_order_items(raw: DataFrame) -> DataFrame:
 
 def write_partitioned(df: DataFrame, root: str, partition_col: str = "ingestion_date",
                       order_within: tuple[str, ...] = ("row_seq",),
-                      replace: str = "dynamic") -> None:
+                      replace: str = "dynamic", observe=None) -> None:
     """Write df partitioned by day.
 
     replace='dynamic' replaces only the days that df holds and leaves every
@@ -61,12 +61,18 @@ def write_partitioned(df: DataFrame, root: str, partition_col: str = "ingestion_
     days, so a day gets one or a few files instead of one per input task, and
     a very large day is split across several tasks by the sampled range
     boundaries instead of landing in one.
+
+    observe, an (Observation, [metric columns]) pair, gathers metrics of the
+    written rows; it is applied after the range repartition, whose sampling
+    pass would otherwise count every row twice.
     """
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [c for c in order_within if c in df.columns]
-    (df.repartitionByRange(n, partition_col, *order)
-       .write.mode("overwrite")
+    out = df.repartitionByRange(n, partition_col, *order)
+    if observe is not None:
+        out = out.observe(observe[0], *observe[1])
+    (out.write.mode("overwrite")
        .option("partitionOverwriteMode", replace)
        .partitionBy(partition_col)
        .parquet(root))
