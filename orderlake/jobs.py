@@ -84,8 +84,15 @@ def orders_count_by_region_month(spark: SparkSession, tables_dir: str) -> DataFr
 
 def sales_monthly_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The region-month sales mart."""
-    orders, lines = _gold_inputs(spark, tables_dir)
-    return gold.sales_monthly_by_region(lines, orders)
+    return gold.sales_monthly_by_region(*_mart_inputs(spark, tables_dir))
+
+
+def _mart_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Clean lines and Silver orders (Gold columns), as the sales mart reads them."""
+    orders = silver.silver_orders(land_bronze_orders(spark, tables_dir),
+                                  columns=gold.ORDER_COLUMNS_FOR_GOLD)
+    lines = silver.clean_order_lines(land_bronze_order_items(spark, tables_dir))
+    return lines, orders
 
 
 def product_month_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,9 +135,10 @@ def gold_marts(spark: SparkSession, tables_dir: str,
     instead of re-running Bronze to Gold for every dimension and fact.
     """
     shared_root(spark)
-    orders, lines = _gold_inputs(spark, tables_dir)
-    mart = gold.sales_monthly_by_region(lines, orders).checkpoint()
-    top = gold.top_products_monthly(lines, k=10).checkpoint() if with_top_products else None
+    mart = gold.sales_monthly_by_region(*_mart_inputs(spark, tables_dir)).checkpoint()
+    top = None
+    if with_top_products:
+        top = gold.top_products_monthly(_gold_inputs(spark, tables_dir)[1], k=10).checkpoint()
     return mart, top
 
 
@@ -209,10 +217,10 @@ def write_gold(spark: SparkSession, tables_dir: str, gold_root: str) -> tuple[Da
     Reading the written marts cuts the lineage: the warehouse load then reads
     a few hundred mart rows instead of recomputing Bronze to Gold per table.
     """
-    orders, lines = _gold_inputs(spark, tables_dir)
-    gold.sales_monthly_by_region(lines, orders).write.mode("overwrite").parquet(
+    gold.sales_monthly_by_region(*_mart_inputs(spark, tables_dir)).write.mode("overwrite").parquet(
         f"{gold_root}/sales_monthly_by_region")
-    gold.top_products_monthly(lines, k=10).write.mode("overwrite").parquet(
+    gold.top_products_monthly(_gold_inputs(spark, tables_dir)[1], k=10).write.mode(
+        "overwrite").parquet(
         f"{gold_root}/top_products_monthly")
     return (spark.read.parquet(f"{gold_root}/sales_monthly_by_region"),
             spark.read.parquet(f"{gold_root}/top_products_monthly"))

@@ -70,16 +70,32 @@ def orders_count_by_region_month(silver: DataFrame) -> DataFrame:
 def sales_monthly_by_region(lines: DataFrame, silver: DataFrame) -> DataFrame:
     """Items, gross, net, orders and average order value per region-month.
 
-    A region-month with orders but no clean line has no row; orders without a
+    lines are clean order lines (order_id, quantity, unit_price,
+    discount_pct); lines whose order is not a Silver order drop out. A
+    region-month with orders but no clean line has no row; orders without a
     line still count in orders_count and so lower the average order value.
+
+    Lines are first summed per order (partially inside each map task, so a
+    heavily repeated order id costs one row per task), then Silver orders are
+    left-joined to those sums: both sides are hash-partitioned on order_id by
+    their aggregations, so the join adds no shuffle and each Silver order is
+    computed once for both the line totals and the order count.
     """
-    kpis = lines.groupBy(*REGION_MONTH).agg(
-        F.sum("quantity").cast("bigint").alias("items_sold"),
+    gross = line_gross("quantity", "unit_price")
+    per_order = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("quantity").alias("items"),
+        F.sum(gross).alias("gross"),
+        F.sum(line_net(gross, "discount_pct")).alias("net"))
+    orders = with_year_month(silver.select("order_id", "region", "order_ts"))
+    joined = orders.join(per_order, "order_id", "left")
+    mart = joined.groupBy(*REGION_MONTH).agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("items").cast("bigint").alias("items_sold"),
         F.sum("gross").cast("decimal(20,2)").alias("gross_revenue"),
         sum_or_zero("net", "decimal(22,4)").alias("net_revenue"),
-    )
-    mart = kpis.join(orders_count_by_region_month(silver), REGION_MONTH, "left")
-    return mart.select(
+        F.count(F.lit(1)).cast("bigint").alias("orders_count"))
+    return mart.where(F.col("n_lines") > 0).select(
         *REGION_MONTH, "items_sold", "gross_revenue", "net_revenue", "orders_count",
         safe_ratio("net_revenue", "orders_count").cast("double").alias("aov_net"))
 
