@@ -378,9 +378,9 @@ GENERATOR_SEED = 42
 
 def generate_orders(spark: SparkSession, tables_dir: str, seed: int = GENERATOR_SEED,
                     n_orders: int | None = None) -> DataFrame:
-    """Stand-in orders as many as the distinct landed order ids."""
+    """Stand-in orders, as many as the distinct non-null order ids landed."""
     if n_orders is None:
-        n_orders = (land_bronze_orders(spark, tables_dir)
+        n_orders = (tables.raw_orders(spark, tables_dir)
                     .agg(F.count_distinct("order_id")).first()[0])
     return generate.generate_orders(spark, int(n_orders), seed)
 
@@ -525,3 +525,17 @@ def return_risk_classifier(spark: SparkSession, tables_dir: str, seed: int = GEN
         "payment_method", "order_status", "ingestion_date"))
     scored, auc = analytics.train_return_risk(analytics.order_features(orders, lines), seed)
     return scored.withColumn("test_auc", F.lit(auc))
+
+
+def payment_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and net revenue per payment method and month, with order shares."""
+    orders = silver.silver_orders(land_bronze_orders(spark, tables_dir),
+                                  columns=["order_id", "order_ts", "payment_method"])
+    lines = silver.clean_order_lines(land_bronze_order_items(spark, tables_dir))
+    return gold.payment_mix_by_month(lines, orders)
+
+
+def region_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region texts that are not canonical names, with their likely canonical name."""
+    return quality.region_variants(silver.silver_orders(land_bronze_orders(spark, tables_dir),
+                                                        columns=["order_id", "region"]))

@@ -223,3 +223,36 @@ def approx_orders_count_by_region_month(silver: DataFrame, rsd: float = 0.01) ->
     return (with_year_month(silver).groupBy(*REGION_MONTH)
             .agg(F.approx_count_distinct("order_id", rsd).cast("double")
                  .alias("orders_count_estimate")))
+
+
+def payment_mix_by_month(lines: DataFrame, silver: DataFrame) -> DataFrame:
+    """Orders and net revenue per payment method and month, with each method's
+    share of the month's orders.
+
+    Lines are summed per order before the join, as for the sales mart; the
+    month totals come from a window over the (small) aggregated rows.
+    """
+    gross = line_gross("quantity", "unit_price")
+    per_order = lines.groupBy("order_id").agg(F.sum(line_net(gross, "discount_pct")).alias("net"))
+    orders = with_year_month(silver.select("order_id", "order_ts", "payment_method"))
+    mix = (orders.join(per_order, "order_id", "left")
+           .groupBy("year", "month", "payment_method").agg(
+               F.count(F.lit(1)).cast("bigint").alias("orders_count"),
+               sum_or_zero("net", "decimal(22,4)").alias("net_revenue")))
+    month_orders = F.sum("orders_count").over(Window.partitionBy("year", "month"))
+    return mix.withColumn("share_of_orders",
+                          (F.col("orders_count") / month_orders).cast("double"))
+
+
+PAYMENT_MIX_BY_MONTH_SQL = f"""
+WITH s AS ({SILVER_ORDERS_SQL}),
+l AS ({ENRICHED_ORDER_LINES_SQL}),
+per_order AS (SELECT order_id, sum(net) AS net FROM l GROUP BY 1),
+mix AS (
+  SELECT CAST(year(s.order_ts) AS INTEGER) AS year, CAST(month(s.order_ts) AS INTEGER) AS month,
+         s.payment_method, count(*) AS orders_count,
+         CAST(coalesce(sum(p.net), 0) AS DECIMAL(22,4)) AS net_revenue
+  FROM s LEFT JOIN per_order p USING (order_id) GROUP BY 1, 2, 3)
+SELECT *, orders_count / sum(orders_count) OVER (PARTITION BY year, month) AS share_of_orders
+FROM mix
+"""

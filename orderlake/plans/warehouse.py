@@ -15,6 +15,7 @@ threshold and otherwise keeps a shuffle join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -236,8 +237,8 @@ def load_warehouse(spark: SparkSession, existing: dict[str, DataFrame],
         "fact_sales_monthly": refresh_fact_sales(sales_mart, dim_time, dim_region),
         "fact_top_products_monthly": refresh_fact_top_products(top_products, dim_time),
     }
-    for name in WAREHOUSE_TABLES:
-        built[name].write.mode("overwrite").parquet(f"{staging}/{name}")
+    _run_all([lambda n=name: built[n].write.mode("overwrite").parquet(f"{staging}/{n}")
+              for name in WAREHOUSE_TABLES])
     staged = read_warehouse(spark, staging)
     raise_on_violations(check_constraints(staged))
     if extra_checks is not None:
@@ -245,12 +246,20 @@ def load_warehouse(spark: SparkSession, existing: dict[str, DataFrame],
         if failed:
             detail = ", ".join(f"{r.check_name}={r.value}" for r in failed)
             raise ConstraintViolation(f"warehouse checks failed: {detail}")
-    for name in WAREHOUSE_TABLES:
-        staged[name].write.mode("overwrite").parquet(f"{root}/{name}")
+    for group in (["dim_time", "dim_region"], ["fact_sales_monthly", "fact_top_products_monthly"]):
+        _run_all([lambda n=name: staged[n].write.mode("overwrite").parquet(f"{root}/{n}")
+                  for name in group])
     published = read_warehouse(spark, root)
     return warehouse_row_counts_long(published)
 
 
+def _run_all(writes) -> None:
+    """Run independent write jobs concurrently; Spark schedules them side by side."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
+
+
 def warehouse_row_counts_long(tables: dict[str, DataFrame]) -> DataFrame:
     parts = [t.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
               .select(F.lit(name).alias("table_name"), "row_count")
