@@ -76,26 +76,26 @@ def order_rejection_reason() -> F.Column:
 def quarantine_bad_orders(bronze_orders: DataFrame) -> DataFrame:
     """Every landed order row that Silver does not keep, with the reason.
 
-    Valid rows other than the first of their order are 'duplicate'. Copies of
-    the kept row (same position) are counted per position and all but one are
-    listed, so no window has to sort a heavily repeated order in one task.
+    Valid rows other than the kept one are 'duplicate', including extra exact
+    copies of the kept row. Each row gets an id at the scan (stable when a
+    partition is recomputed, since file splits and their row order are
+    fixed); per order, one aggregate finds the smallest (position, id), and
+    every other valid row is listed. The aggregate is partial before the
+    shuffle and the join back is split by adaptive skew handling, so an order
+    (or a group of copies) holding a large share of all rows never lands
+    whole in one task.
     """
     out = ["row_seq", "ingestion_date", "order_id", "reason"]
     tagged = bronze_orders.withColumn("reason", order_rejection_reason())
     rejected = tagged.where(F.col("reason").isNotNull()).select(*out)
 
-    valid = tagged.where(F.col("reason").isNull()).select("order_id", *FILE_ORDER)
-    first = first_position(valid, ["order_id"], FILE_ORDER)
-    positioned = valid.join(first, "order_id").withColumn(
-        "is_first_pos", F.struct(*[F.col(c) for c in FILE_ORDER]) == F.col("first_pos"))
-    later = (positioned.where(~F.col("is_first_pos"))
-                       .select(*FILE_ORDER, "order_id", F.lit("duplicate").alias("reason")))
-    extra_copies = (positioned.where(F.col("is_first_pos"))
-                    .groupBy("order_id", *FILE_ORDER).count()
-                    .where(F.col("count") >= 2)
-                    .withColumn("copy", F.explode(F.sequence(F.lit(2), F.col("count"))))
-                    .select(*FILE_ORDER, "order_id", F.lit("duplicate").alias("reason")))
-    return rejected.unionByName(later.select(*out)).unionByName(extra_copies.select(*out))
+    valid = (tagged.where(F.col("reason").isNull())
+             .select("order_id", *FILE_ORDER, F.monotonically_increasing_id().alias("_row")))
+    kept = first_position(valid, ["order_id"], FILE_ORDER + ["_row"], alias="kept")
+    duplicates = (valid.join(kept, "order_id")
+                  .where(F.struct(*[F.col(c) for c in FILE_ORDER + ["_row"]]) != F.col("kept"))
+                  .select(*FILE_ORDER, "order_id", F.lit("duplicate").alias("reason")))
+    return rejected.unionByName(duplicates.select(*out))
 
 
 def quarantine_bad_items(bronze_items: DataFrame, silver: DataFrame) -> DataFrame:
