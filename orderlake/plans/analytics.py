@@ -111,8 +111,8 @@ def order_features(silver: DataFrame, lines: DataFrame) -> DataFrame:
         F.hour("order_ts").cast("double").alias("order_hour"),
         F.dayofweek("order_ts").cast("double").alias("order_weekday"))
     joined = orders.join(per_order, "order_id", "left").fillna(0.0, subset=NUMERIC)
-    return joined.withColumn(
-        "label", F.col("order_status").isin(*RISK_STATUSES).cast("double"))
+    at_risk = F.coalesce(F.col("order_status").isin(*RISK_STATUSES), F.lit(False))
+    return joined.withColumn("label", at_risk.cast("double"))
 
 
 def split_column(seed: int, test_fraction: float) -> F.Column:
