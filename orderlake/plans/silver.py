@@ -23,7 +23,6 @@ from orderlake.functions import NULL_TOKENS
 from orderlake.operators.cleaning import (clip_discount, drop_missing_keys, fill_unknown,
                                           filter_positive, positive)
 from orderlake.operators.dedup import first_position, keep_first
-from orderlake.operators.joins import null_or_missing_in
 
 ORDER_KEYS = ["order_id", "order_ts", "customer_id"]
 FILLED_COLUMNS = ["region", "payment_method"]
@@ -99,16 +98,21 @@ def quarantine_bad_orders(bronze_orders: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_items(bronze_items: DataFrame, silver: DataFrame) -> DataFrame:
-    """Every landed line that Silver does not keep, with the first failed rule."""
+    """Every landed line that Silver does not keep, with the first failed rule.
+
+    One pass over the lines: a left join to the Silver order ids marks the
+    lines whose order is clean, and the reason follows from the line's own
+    values and that mark. A heavily repeated orphan id is split by adaptive
+    skew handling of the left join.
+    """
     out = ["row_seq", "ingestion_date", "order_id", "product_id", "reason"]
+    clean_ids = silver.select("order_id").distinct().withColumn("_clean", F.lit(True))
+    marked = bronze_items.join(clean_ids, "order_id", "left")
     reason = (F.when(~positive("quantity"), "bad_quantity")
-               .when(~positive("unit_price"), "bad_unit_price"))
-    tagged = bronze_items.withColumn("reason", reason)
-    bad_values = tagged.where(F.col("reason").isNotNull()).select(*out)
-    good = tagged.where(F.col("reason").isNull())
-    orphans = (null_or_missing_in(good, silver, "order_id")
-               .withColumn("reason", F.lit("orphan")).select(*out))
-    return bad_values.unionByName(orphans)
+               .when(~positive("unit_price"), "bad_unit_price")
+               .when(F.col("_clean").isNull(), "orphan"))
+    return (marked.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select(*out))
 
 
 # Reference SQL (DuckDB) over the raw tables, used by the tests to check the
