@@ -184,17 +184,24 @@ def refresh_fact_top_products(spark: SparkSession, tables_dir: str) -> DataFrame
     return loaded_warehouse(spark, tables_dir)["fact_top_products_monthly"]
 
 
+def _upsert_job(spark: SparkSession, tables_dir: str, name: str, new: DataFrame) -> DataFrame:
+    run = new_run_dir(spark, f"upsert-{name}")
+    table = f"{run}/{name}"
+    tables.existing_warehouse(spark, tables_dir)[name].write.parquet(table)
+    return warehouse.write_upsert(spark, table, new, schemas.WAREHOUSE_KEYS[name],
+                                  schemas.WAREHOUSE_SCHEMAS[name], f"{run}/staging")
+
+
 def upsert_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New sales rows merged into the existing sales fact."""
-    existing = tables.existing_warehouse(spark, tables_dir)["fact_sales_monthly"]
-    return warehouse.upsert_fact_sales(existing, refresh_fact_sales(spark, tables_dir))
+    """New sales rows merged into (a copy of) the existing sales fact table."""
+    return _upsert_job(spark, tables_dir, "fact_sales_monthly",
+                       refresh_fact_sales(spark, tables_dir))
 
 
 def upsert_fact_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New top-products rows merged into the existing fact."""
-    existing = tables.existing_warehouse(spark, tables_dir)["fact_top_products_monthly"]
-    return warehouse.upsert_fact_top_products(existing,
-                                              refresh_fact_top_products(spark, tables_dir))
+    """New top-products rows merged into (a copy of) the existing fact table."""
+    return _upsert_job(spark, tables_dir, "fact_top_products_monthly",
+                       refresh_fact_top_products(spark, tables_dir))
 
 
 def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,6 +108,20 @@ def upsert(existing: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     return kept.unionByName(new.select(*existing.columns))
 
 
+def write_upsert(spark: SparkSession, table_path: str, new: DataFrame, key: Sequence[str],
+                 schema, staging: str) -> DataFrame:
+    """Merge new rows into the Parquet table at table_path and replace it.
+
+    The merged rows are first written in full to the staging folder; only
+    then is the table replaced from there, so a failed merge leaves the table
+    as it was. Returns the table as written.
+    """
+    existing = spark.read.schema(schema).parquet(table_path)
+    upsert(existing, new, key).write.mode("overwrite").parquet(staging)
+    spark.read.schema(schema).parquet(staging).write.mode("overwrite").parquet(table_path)
+    return spark.read.schema(schema).parquet(table_path)
+
+
 def upsert_fact_sales(existing: DataFrame, new: DataFrame) -> DataFrame:
     return upsert(existing, new, ["time_id", "region_id"])
 
