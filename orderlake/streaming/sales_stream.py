@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import schemas
 from orderlake.functions import safe_ratio
+from orderlake.operators.joins import broadcast_if_small
 from orderlake.plans import gold, silver
 from orderlake.sources.bronze import land_bronze_order_items, land_bronze_orders
 from orderlake.streaming.silver_stream import (KEPT_SCHEMA, merge_orders_batch, read_batches,
@@ -65,9 +66,12 @@ def merge_sales_batch(spark: SparkSession, batch: DataFrame, state_root: str,
 
     orders_root = f"{state_root}/orders"
     new_orders = merge_orders_batch(spark, bronze_orders, orders_root, batch_id)
+    # Kept orders of the batch's new lines only: the line ids are broadcast
+    # (after a row-count check) and probe the kept table, which is not shuffled.
     kept = read_batches(spark, f"{orders_root}/kept", KEPT_SCHEMA).where(
         F.col("batch") <= F.lit(batch_id))
-    kept_orders = kept.select(*gold.ORDER_COLUMNS_FOR_GOLD)
+    kept_orders = kept.select(*gold.ORDER_COLUMNS_FOR_GOLD).join(
+        broadcast_if_small(new_lines.select("order_id").distinct()), "order_id", "left_semi")
     fresh_orders = new_orders.select(*gold.ORDER_COLUMNS_FOR_GOLD)
 
     pending_root = f"{state_root}/pending_lines"
