@@ -77,7 +77,7 @@ def forecast_backtest(sales_mart: DataFrame, min_months: int = 3) -> DataFrame:
     """Forecast each region's last month from the months before it.
 
     Returns region, actual and forecast revenue and the absolute percentage
-    error, to judge the forecaster on held-out data.
+    error, to assess the forecaster on held-out data.
     """
     w = Window.partitionBy("region").orderBy(F.col("year").desc(), F.col("month").desc())
     ranked = sales_mart.withColumn("_r", F.row_number().over(w))
