@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import generate
 from orderlake import schemas
+from orderlake.operators import generate
 from orderlake.plans import (analytics, gold, incremental, pipeline, quality, reports, silver,
                              warehouse)
 from orderlake.session import new_run_dir, shared_root
@@ -40,10 +40,15 @@ def silver_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.silver_orders(land_bronze_orders(spark, tables_dir))
 
 
+def _silver_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver orders reduced to their ids (the deduplication carries nothing else)."""
+    return silver.silver_orders(land_bronze_orders(spark, tables_dir), columns=["order_id"])
+
+
 def silver_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean order lines of clean orders."""
     return silver.silver_order_items(land_bronze_order_items(spark, tables_dir),
-                                     silver_orders(spark, tables_dir))
+                                     _silver_order_ids(spark, tables_dir))
 
 
 def quarantine_bad_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,24 +59,20 @@ def quarantine_bad_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bad_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed order lines that Silver drops, with the reason."""
     return silver.quarantine_bad_items(land_bronze_order_items(spark, tables_dir),
-                                       silver_orders(spark, tables_dir))
+                                       _silver_order_ids(spark, tables_dir))
 
 
 # Gold ----------------------------------------------------------------------
 
 def _gold_inputs(spark: SparkSession, tables_dir: str,
                  extra_order_columns: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """Silver orders (the columns Gold reads) and the enriched clean lines.
-
-    Both outputs share one Silver plan, so its shuffle runs once per job.
-    """
+    """Silver orders (limited to the columns Gold reads) and the enriched lines."""
     orders = silver.silver_orders(land_bronze_orders(spark, tables_dir),
                                   columns=gold.ORDER_COLUMNS_FOR_GOLD + list(extra_order_columns))
     lines = gold.enriched_order_lines(land_bronze_order_items(spark, tables_dir), orders)
     return orders, lines
 
 
-
 def enriched_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean lines with order region, time, month and line revenue."""
     return _gold_inputs(spark, tables_dir)[1]
@@ -122,10 +123,6 @@ def distinct_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Warehouse -----------------------------------------------------------------
 
-def existing_warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return tables.existing_warehouse(spark, tables_dir)
-
-
 def gold_marts(spark: SparkSession, tables_dir: str,
                with_top_products: bool = True) -> tuple[DataFrame, DataFrame | None]:
     """The sales mart and (optionally) the top-products mart, materialized.
