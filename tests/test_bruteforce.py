@@ -79,3 +79,33 @@ def test_silver_orders_match_brute_force(spark, rows):
     expected, dropped = brute_force(rows)
     assert got == expected
     assert silver.quarantine_bad_orders(b).count() == dropped
+
+
+def test_hot_order_and_hot_copies(spark):
+    # Made-up skewed landing: one order id on a third of the rows (many
+    # positions, the first one invalid) and one row replayed as a third of
+    # the rows; the rest are ordinary orders.
+    day = dt.date(2024, 3, 1)
+    rows, seq = [], 0
+    for i in range(300):
+        seq += 1
+        cust = None if i == 0 else "C1"
+        rows.append(("HOT", "2024-02-01 10:00:00", cust, "North", "Card", "Completed", "EUR",
+                     day, seq))
+    seq += 1
+    copy = ("COPY", "2024-02-02 10:00:00", "C2", "South", "Cash", "Returned", "EUR", day, seq)
+    rows.extend([copy] * 300)
+    for i in range(300):
+        seq += 1
+        rows.append((f"O{i}", "2024-02-03 10:00:00", "C3", "East", "PayPal", "Completed", "EUR",
+                     day, seq))
+    raw = spark.createDataFrame(rows, schemas.RAW_ORDERS).repartition(6)
+    b = bronze.land_bronze_orders(raw)
+    got = sorted((tuple(r) for r in silver.silver_orders(b).collect()), key=repr)
+    expected, dropped = brute_force(rows)
+    assert got == expected and len(got) == 302
+    reasons = {}
+    for r in silver.quarantine_bad_orders(b).collect():
+        reasons[r.reason] = reasons.get(r.reason, 0) + 1
+    assert reasons == {"missing_customer_id": 1, "duplicate": 298 + 299}
+    assert dropped == 598

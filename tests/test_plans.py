@@ -45,3 +45,8 @@ def test_no_python_in_batch_plans(spark, small_tables):
                 jobs.conflicting_duplicate_orders, jobs.null_rate_profile]:
         text = plan(job(spark, small_tables))
         assert "Python" not in text, job.__name__
+
+
+def test_report_dimensions_are_broadcast(spark, small_tables):
+    text = plan(jobs.revenue_by_region_month(spark, small_tables))
+    assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
