@@ -50,3 +50,9 @@ def test_no_python_in_batch_plans(spark, small_tables):
 def test_report_dimensions_are_broadcast(spark, small_tables):
     text = plan(jobs.revenue_by_region_month(spark, small_tables))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_mart_deduplicates_orders_once(spark, small_tables):
+    text = plan(jobs.sales_monthly_by_region(spark, small_tables))
+    assert text.count("partial_min(struct(") == 1
+    assert "partial_sum" in text
