@@ -3,7 +3,9 @@
 Landed files are read with every column as text (as raw tables arrive) and
 typed afterwards, so a malformed number or time cannot fail the read; the
 landing rules then decide what is null or unparseable. Quotes inside fields
-are doubled, as spreadsheet tools write them.
+are doubled, as spreadsheet tools write them. Fields may hold quotes,
+separators and tabs but not line breaks: multi-line parsing would stop
+Spark from splitting large files across tasks.
 """
 
 from __future__ import annotations
@@ -16,8 +18,11 @@ from pyspark.sql import types as T
 
 from orderlake.functions.timestamps import ORDER_TS_FORMAT
 
-_CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "mode": "PERMISSIVE",
-                "nullValue": "\u0000", "emptyValue": ""}
+# Text is kept byte for byte: no whitespace trimming (the writer trims by
+# default), doubled quotes inside quoted fields.
+_TEXT_OPTIONS = {"header": "true", "escape": '"', "quote": '"',
+                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_CSV_OPTIONS = {**_TEXT_OPTIONS, "mode": "PERMISSIVE", "nullValue": "\u0000", "emptyValue": ""}
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -48,4 +53,4 @@ def csv_sink(df: DataFrame, root: str, day: dt.date | None = None,
         if isinstance(c.dataType, (T.TimestampType, T.TimestampNTZType)) else F.col(c.name)
         for c in out.schema.fields])
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .options(header="true", escape='"', quote='"').partitionBy(partition_col).csv(root))
+        .options(**_TEXT_OPTIONS).partitionBy(partition_col).csv(root))

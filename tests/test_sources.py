@@ -30,3 +30,16 @@ def test_rewriting_one_day_keeps_the_others(spark, small_tables, tmp_path):
     assert_same_rows(back.collect(), b.collect())
     assert bronze.snapshot_scan(spark, root, day).count() == one_day.count()
     assert bronze.snapshot_scan(spark, root, dt.date(1999, 1, 1)).count() == 0
+
+
+def test_csv_keeps_awkward_text_exactly(spark, tmp_path):
+    # Made-up region texts: quotes, commas, tabs, non-ASCII, an empty string
+    # and a null-like token must come back byte for byte.
+    texts = ['say "hi", then leave', "tab\there", "Ωmega 地域 🙂", "", "NA", ' North']
+    rows = [(f"ORD-{i}", "2024-01-01 10:00:00", "C1", t, "Card", "Completed", "EUR",
+             dt.date(2024, 1, 2), i) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, schemas.RAW_ORDERS)
+    root = str(tmp_path / "csv")
+    files.csv_sink(df, root)
+    back = {r.row_seq: r.region for r in files.csv_scan(spark, root, schemas.RAW_ORDERS).collect()}
+    assert back == dict(enumerate(texts))
