@@ -92,11 +92,11 @@ class SpanHasher:
 
     def __init__(self, data: np.ndarray):
         terms = _BYTE_VALUES[data] * _power(_BASE, len(data))
-        self._sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)))
+        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)))
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        inverse = _power(_BASE_INVERSE, len(self._sums))
-        spans = (self._sums[ends] - self._sums[starts]) * inverse[starts]
+        inverse = _power(_BASE_INVERSE, len(self.sums))
+        spans = (self.sums[ends] - self.sums[starts]) * inverse[starts]
         return mix(spans + (ends - starts).astype(np.uint64))
 
 
@@ -147,3 +147,10 @@ def windows(hashes: np.ndarray, words: Words, size: int) -> tuple[np.ndarray, np
 def signed(hashes: np.ndarray) -> np.ndarray:
     """The same bits as the signed integers that Spark has."""
     return hashes.view(np.int64)
+
+
+def rolling(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` bytes; only its upper bits are well mixed."""
+    sums = SpanHasher(data).sums
+    inverse = _power(_BASE_INVERSE, len(sums))
+    return (sums[size:] - sums[:-size]) * inverse[:max(len(sums) - size, 0)]
