@@ -150,12 +150,17 @@ def tokenizer(path: str) -> ChunkedTokenizer:
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    """Ids of texts, and whether decoding them gives the text back."""
     for batch in batches:
         for block in blocks(batch.column(1)):
-            ids = [found.astype(np.int32) for _, found in tokenizer(path).encode_block(block)]
+            found = list(tokenizer(path).encode_block(block))
+            same = [tokenizer(path).decode(ids) == text for text, ids in found]
+            offsets = np.cumsum([0, *(len(ids) for _, ids in found)])
+            flat = np.concatenate([ids for _, ids in found]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(block.first, block.n),
-                pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+                pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(flat)),
+                pa.array(same)], ["doc_id", "ids", "same_decoded"])
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
@@ -187,9 +192,9 @@ def tokenizer_path() -> str:
 
 
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
-    """Token ids of every text: doc_id, ids."""
+    """Token ids of every text: doc_id, ids, same_decoded."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        partial(_encoded, path=path), "doc_id long, ids array<int>")
+        partial(_encoded, path=path), "doc_id long, ids array<int>, same_decoded boolean")
 
 
 def decode_documents(encoded: DataFrame, path: str) -> DataFrame:

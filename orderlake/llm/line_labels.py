@@ -108,7 +108,10 @@ def describe(block: Block) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarra
         3 * symbols >= n_words, symbols >= n_words, 5 * in_lines(_DIGIT[data]) > characters,
         2 * in_lines(_MARK[data]) >= n_words, ~_STOP[data[last]] if len(last) else n_words > 0,
         seen, letters > 12 * n_words], axis=1).astype(np.float64)
-    count = lambda flags, of: np.bincount(of[flags], minlength=n).astype(np.int64)
+
+    def count(flags: np.ndarray, of: np.ndarray) -> np.ndarray:
+        return np.bincount(of[flags], minlength=n).astype(np.int64)
+
     return {
         "n_words": words.counts.astype(np.int64),
         "word_chars": block.sums(inside & starts_character),
@@ -205,32 +208,45 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.nd
 
 
 _RESULT = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-           "n_repeat_words long, content_share double")
+           "n_repeat_words long, content_share double, base_failed boolean, kept boolean")
+
 
+def _verdict(counts: dict[str, np.ndarray], share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which texts fail the plain rules, and which are kept."""
+    failed = (counts["n_words"] < MIN_WORDS) | (
+        100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"])
+    return failed, ~failed & (share >= MIN_CONTENT_SHARE)
 
-def _label(batches: Iterator[pa.RecordBatch], weights: np.ndarray,
-           change: np.ndarray) -> Iterator[pa.RecordBatch]:
+
+def _label(batches: Iterator[pa.RecordBatch], weights: np.ndarray, change: np.ndarray,
+           text: int, only_kept: bool) -> Iterator[pa.RecordBatch]:
+    """Counts and verdicts on the texts in column ``text``, or just the rows to keep."""
     for batch in batches:
-        for block in blocks(batch.column(1)):
+        for block in blocks(batch.column(text)):
             counts, texts, features, characters = describe(block)
             content = viterbi(texts, features @ weights, change) == CONTENT
             every = np.bincount(texts, characters, block.n)
             share = np.bincount(texts, characters * content, block.n) / np.maximum(every, 1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(block.first, block.n),
-                 *map(pa.array, counts.values()), pa.array(share)],
-                ["doc_id", *counts, "content_share"])
+            failed, kept = _verdict(counts, share)
+            rows = batch.slice(block.first, block.n)
+            yield rows.filter(pa.array(kept)) if only_kept else pa.RecordBatch.from_arrays(
+                [rows.column(0), *map(pa.array, counts.values()), pa.array(share),
+                 pa.array(failed), pa.array(kept)],
+                ["doc_id", *counts, "content_share", "base_failed", "kept"])
 
 
 def quality_rules(docs: DataFrame, weights: np.ndarray, change: np.ndarray,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: its counts, the share of its characters in content lines, and the verdict."""
-    counted = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(
-        partial(_label, weights=weights, change=change), _RESULT)
-    failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return counted.withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("content_share") >= MIN_CONTENT_SHARE))
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(
+        partial(_label, weights=weights, change=change, text=1, only_kept=False), _RESULT)
+
+
+def keep_good(docs: DataFrame, weights: np.ndarray, change: np.ndarray,
+              text_col: str = "text") -> DataFrame:
+    """The documents to keep, with all their columns, in one pass over the texts."""
+    return docs.mapInArrow(partial(_label, weights=weights, change=change, only_kept=True,
+                                   text=docs.columns.index(text_col)), docs.schema)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
