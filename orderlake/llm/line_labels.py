@@ -23,7 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.tables import read_table
@@ -33,8 +33,10 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_CONTENT_SHARE = 0.5
 # The field is fitted on at most this many labelled documents of each kind, the
-# ones whose ids have the smallest hashes, of at most SAMPLE_LINES lines.
+# ones whose ids have the smallest hashes. Of those, texts over SAMPLE_LINES lines
+# or SAMPLE_CHARS characters are left out.
 SAMPLE_DOCUMENTS = 1000
+SAMPLE_CHARS = 20_000
 SAMPLE_LINES = 200
 
 _NEW_LINE = np.zeros(256, bool)
@@ -188,11 +190,14 @@ def fit_field(texts: np.ndarray, features: np.ndarray, labels: np.ndarray,
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Fit the field on a bounded sample of documents with quality 0 or 1."""
-    known = docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
-    short = known.where("text is not null and quality in (0, 1)").where(
-        F.length("text") - F.length(F.replace("text", F.lit("\n"))) < SAMPLE_LINES)
-    rows = [row for quality in (0, 1) for row in short.where(F.col("quality") == quality).orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).collect()]
+    first = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
+    sample = labels.where("quality in (0, 1)").select(
+        "doc_id", "quality", F.row_number().over(first).alias("_place")).where(
+        F.col("_place") <= SAMPLE_DOCUMENTS)
+    lines = F.length("text") - F.length(F.replace("text", F.lit("\n")))
+    rows = docs.select("doc_id", "text").where(
+        (F.length("text") <= SAMPLE_CHARS) & (lines < SAMPLE_LINES)).join(
+        F.broadcast(sample), "doc_id").orderBy("quality", "_place").collect()
     texts, features, marks = [np.zeros(0, np.int64)], [np.zeros((0, len(FEATURES)))], []
     for block in blocks(pa.array([row["text"] for row in rows], pa.string())):
         _, of, found, _ = describe(block)
