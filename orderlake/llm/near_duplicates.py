@@ -14,7 +14,8 @@ reaches a threshold. The groups are the connected components of those links.
    documents over all its bands, not pair by pair.
 4. Links are confirmed on the full sets, and components follow by star
    contraction. Members that their bucket's centre didn't draw in are then
-   compared with every member of another component, so no link is lost.
+   compared with every member of another component, so no link is lost. Pairs
+   whose signatures differ too much for the threshold are passed over.
 
 Rules for odd rows: a text with fewer words than a shingle has them all as its
 one shingle. A null, empty or blank text has no shingles, is linked with
@@ -29,7 +30,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.tables import attach, read_table, stored
@@ -41,9 +42,7 @@ MIN_PERCENT = 80
 SLOTS = 128
 BAND_SLOTS = 4
 BANDS = SLOTS // BAND_SLOTS
-# Pairs at 80 % agree in 41 % of the bands, 13 of 32. They fall under three with
-# a chance of one in 80,000; only pairs that don't are verified.
-MIN_BANDS = 3
+BUCKET = ["band", "value"]
 
 _U = np.uint64
 
@@ -77,13 +76,13 @@ def shingle_sets(block: Block, size: int) -> Iterator[np.ndarray]:
     hashes = SpanHasher(LOWER[block.data])(words.starts, words.ends)
     shingles, first = windows(hashes, words, size)
     cuts = np.searchsorted(first, words.offsets)
-    for k, count in enumerate(words.counts):
-        if count >= size:
+    for k, n_words in enumerate(words.counts):
+        if n_words >= size:
             yield np.unique(shingles[cuts[k]:cuts[k + 1]])
-        elif count:
+        elif n_words:
             own = hashes[words.offsets[k]:words.offsets[k + 1]]
             yield mix(np.bitwise_xor.reduce(
-                mix(own + np.arange(1, count + 1, dtype=np.uint64)), keepdims=True) + _U(count))
+                mix(own + np.arange(1, n_words + 1, dtype=np.uint64)), keepdims=True) + _U(n_words))
         else:
             yield np.zeros(0, np.uint64)
 
@@ -158,43 +157,63 @@ def components(links: DataFrame) -> DataFrame:
         links = stored(small.where("a <> b").distinct(), "links")
 
 
-def _promising(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Pairs whose signatures agree in enough bands to be worth a full comparison."""
-    both = pairs.join(distinct.select("a", F.col("bands").alias("_a")), "a").join(
-        distinct.select(F.col("a").alias("b"), F.col("bands").alias("_b")), "b")
-    agree = F.size(F.filter(F.zip_with("_a", "_b", lambda a, b: a == b), lambda same: same))
-    return both.where(agree >= MIN_BANDS).select("a", "b")
+def _min_slots(min_percent: int) -> int:
+    """Slots in which signatures agree at the least, four standard deviations below the mean."""
+    share = min_percent / 100
+    return int(SLOTS * share - 4 * (SLOTS * share * (1 - share)) ** 0.5)
 
 
-def _central_pairs(buckets: DataFrame) -> DataFrame:
+def _promising(a: str, b: str, min_percent: int) -> Column:
+    """Whether signatures agree in enough slots to be worth a full comparison."""
+    def equal_slots(one: Column, other: Column) -> Column:
+        differ = one.bitwiseXOR(other)
+        return sum((F.shiftright(differ, 16 * k).bitwiseAND(F.lit(0xFFFF)) == 0).cast("int")
+                   for k in range(BAND_SLOTS))
+
+    return F.aggregate(F.zip_with(a, b, equal_slots), F.lit(0),
+                       lambda total, slots: total + slots) >= _min_slots(min_percent)
+
+
+def _central_pairs(buckets: DataFrame, distinct: DataFrame, min_percent: int) -> DataFrame:
     """Each bucket's members with the one that meets most documents in all its buckets."""
-    bucket = ["band", "value"]
     meets = buckets.groupBy("a").agg(F.sum("members").alias("_meets"))
-    central = attach(buckets, meets, ["a"]).groupBy(*bucket).agg(
+    central = attach(buckets, meets, ["a"]).groupBy(*BUCKET).agg(
         F.max_by("a", F.struct("_meets", "a")).alias("b"))
-    return attach(buckets, central, bucket).where("a <> b").select("a", "b").distinct()
+    pairs = attach(buckets, central, BUCKET).where("a <> b").select("a", "b").distinct()
+    return pairs.join(distinct.select("a", F.col("bands").alias("_a")), "a").join(
+        distinct.select(F.col("a").alias("b"), F.col("bands").alias("_b")), "b").where(
+        _promising("_a", "_b", min_percent)).select("a", "b")
 
 
-def _left_pairs(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of one bucket that are in different components so far.
+def _mixed(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components so far.
 
-    Members of the bucket's largest component are only paired with the rest,
-    so a bucket that has become one group gives no pairs.
+    Adds component, and main, the bucket's largest component.
     """
-    bucket = ["band", "value"]
-    member = buckets.select(*bucket, "a").join(
+    member = buckets.select(*BUCKET, "a").join(
         groups.withColumnRenamed("node", "a"), "a", "left").withColumn(
         "component", F.coalesce("component", "a"))
-    parts = member.groupBy(*bucket, "component").agg(F.count("*").alias("_size"))
-    largest = parts.groupBy(*bucket).agg(
-        F.max_by("component", F.struct("_size", "component")).alias("_main"),
+    parts = member.groupBy(*BUCKET, "component").agg(F.count("*").alias("_size"))
+    largest = parts.groupBy(*BUCKET).agg(
+        F.max_by("component", F.struct("_size", "component")).alias("main"),
         F.count("*").alias("_parts")).where("_parts > 1").drop("_parts")
-    mixed = stored(attach(member, largest, bucket), "mixed-buckets")
-    rest = mixed.where("component <> _main")
-    other = mixed.select(*bucket, F.col("a").alias("b"), F.col("component").alias("_other"))
-    return rest.join(other, bucket).where(
-        "component <> _other and (_other = _main or a < b)").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return stored(attach(member, largest, BUCKET), "mixed-buckets")
+
+
+def _left_pairs(mixed: DataFrame, distinct: DataFrame, min_percent: int) -> DataFrame:
+    """Promising pairs of one bucket and different components, each from one bucket only.
+
+    Members of the bucket's largest component are only paired with the others.
+    """
+    signed_up = attach(mixed, distinct.select("a", "bands"), ["a"])
+    other = signed_up.select(*BUCKET, F.col("a").alias("b"), F.col("component").alias("_other"),
+                             F.col("bands").alias("_bands"))
+    first_equal = F.array_position(
+        F.zip_with("bands", "_bands", lambda one, other: one == other), F.lit(True))
+    return signed_up.where("component <> main").join(other, BUCKET).where(
+        F.expr("component <> _other and (_other = main or a < b)")
+        & (first_equal == F.col("band") + 1)
+        & _promising("bands", "_bands", min_percent)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -216,11 +235,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     candidates = buckets.select(F.col("a").alias("doc_id")).distinct()
     sets = stored(texts.join(candidates, "doc_id", "left_semi").mapInArrow(
         partial(_sets, size=shingle_words), "doc_id long, shingles array<long>"), "shingle-sets")
-    links = stored(linked(_promising(_central_pairs(buckets), distinct), sets, min_percent),
+    links = stored(linked(_central_pairs(buckets, distinct, min_percent), sets, min_percent),
                    "central-links")
     groups = components(links)
-    more = stored(linked(_promising(_left_pairs(buckets, groups), distinct), sets, min_percent),
-                  "other-links")
+
+    more = stored(linked(_left_pairs(_mixed(buckets, groups), distinct, min_percent), sets,
+                         min_percent), "other-links")
     if not more.isEmpty():
         groups = components(groups.select(
             F.col("node").alias("a"), F.col("component").alias("b")).union(more))

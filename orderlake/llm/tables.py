@@ -21,7 +21,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     lost executor loses nothing of it.
     """
     path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
