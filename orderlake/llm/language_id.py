@@ -82,7 +82,7 @@ def build_trees(counts: dict[str, np.ndarray]) -> ContextTrees:
         after_one = _shorter(one, after_none)
         after_two = _shorter(two, after_one[pairs % n])
         bits[:, :, k] = -np.log2(np.concatenate([after_two, after_one]))
-    return ContextTrees(languages, symbols, contexts, bits.reshape(-1, len(languages)))
+    return ContextTrees(languages, symbols, contexts, bits.reshape((len(pairs) + n) * n, len(languages)))
 
 
 def _contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
