@@ -2,121 +2,57 @@
 
 A line's delay is its landing day minus its order's day. Lines delayed by
 more than late_days are dropped as too late; the others count towards their
-order day. Lines arrive in ascending landing order, and the landing time is
-the event time of the stream: its watermark says which landing days are
-complete.
-
-Counted lines are summed per order day by a stateful operator
-(``applyInPandasWithState``). Each day's state carries an event-time timeout
-at order day + late_days + 1 day: once the watermark passes it, no counted
-line of that day can still arrive, so the final totals are emitted and the
-state is released. While a day is open, each batch that touches it emits its
-running totals, so the latest emission of a day is always its current total.
-
-Dropped lines are counted by a second, stateless stream per batch. Both
-streams write per-batch partitions through ``foreachBatch`` and checkpoint
-their progress, so a restart resumes where they stopped and a replayed batch
-rewrites the same partition.
+order day. Each batch writes its own sums per order day to a partition of its
+own, and reading adds them up. A landing day may thus be spread over any number
+of batches, and a batch that is replayed after a restart rewrites its partition.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderlake.streaming.silver_stream import read_batches, write_batch
 
 DEFAULT_LATE_DAYS = 7
-OUTPUT_SCHEMA = "order_day date, lines bigint, net_revenue decimal(22,4), closed boolean"
-STATE_SCHEMA = "lines long, net string"
-EMITTED_SCHEMA = OUTPUT_SCHEMA + ", batch bigint"
-DROPPED_SCHEMA = "order_day date, late_lines_dropped bigint, batch bigint"
-_EPOCH = dt.date(1970, 1, 1)
+SUMS_SCHEMA = ("order_day date, lines bigint, net_revenue decimal(38,4), "
+               "late_lines_dropped bigint, batch bigint")
 
 
 def with_delay(lines: DataFrame) -> DataFrame:
-    """order_day, landing time and delay in days of each enriched line."""
+    """order_day, and delay in days, of each enriched line."""
     return lines.withColumns({
         "order_day": F.to_date("order_ts"),
-        "landed_ts": F.col("ingestion_date").cast("timestamp"),
         "delay": F.datediff(F.col("ingestion_date"), F.to_date("order_ts")),
     })
 
 
-def _day_totals(late_days: int):
-    close_after = dt.timedelta(days=late_days + 1)
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame],
-               state: GroupState) -> Iterator[pd.DataFrame]:
-        (order_day,) = key
-        if state.hasTimedOut:
-            lines, net = state.get
-            state.remove()
-            yield pd.DataFrame({"order_day": [order_day], "lines": [lines],
-                                "net_revenue": [Decimal(net)], "closed": [True]})
-            return
-        lines, net = state.get if state.exists else (0, "0")
-        total = Decimal(net)
-        for pdf in batches:
-            lines += len(pdf)
-            total += sum((v for v in pdf["net"] if v is not None and v == v), Decimal(0))
-        state.update((int(lines), str(total)))
-        close_at = dt.datetime.combine(order_day + close_after, dt.time())
-        state.setTimeoutTimestamp(int((close_at - dt.datetime(1970, 1, 1)).total_seconds() * 1000))
-        yield pd.DataFrame({"order_day": [order_day], "lines": [int(lines)],
-                            "net_revenue": [total], "closed": [False]})
-
-    return update
+def day_sums(lines: DataFrame, late_days: int) -> DataFrame:
+    """Counted lines, their net revenue and dropped lines per order day."""
+    counts = F.col("delay") <= late_days
+    return with_delay(lines).where("delay is not null").groupBy("order_day").agg(
+        F.count_if(counts).alias("lines"),
+        F.sum(F.when(counts, F.col("net"))).cast("decimal(38,4)").alias("net_revenue"),
+        F.count_if(~counts).alias("late_lines_dropped"))
 
 
 def start_daily_revenue_streams(lines_stream: DataFrame, state_root: str, checkpoint_root: str,
                                 late_days: int = DEFAULT_LATE_DAYS,
                                 available_now: bool = True) -> list[StreamingQuery]:
-    """Start the counted-lines and dropped-lines streams."""
-    timed = with_delay(lines_stream)
-    counted = (timed.where(F.col("delay") <= late_days)
-               .select("order_day", "landed_ts", "net")
-               .withWatermark("landed_ts", "0 seconds")
-               .groupBy("order_day")
-               .applyInPandasWithState(_day_totals(late_days), OUTPUT_SCHEMA, STATE_SCHEMA,
-                                       "update", GroupStateTimeout.EventTimeTimeout))
-    dropped = timed.where(F.col("delay") > late_days).select("order_day")
-
-    def write_counted(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{state_root}/counted", batch_id)
-
-    def write_dropped(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.groupBy("order_day").agg(F.count(F.lit(1)).alias("late_lines_dropped")),
-                    f"{state_root}/dropped", batch_id)
+    """Start the stream that sums lines per order day."""
+    def write_sums(batch: DataFrame, batch_id: int) -> None:
+        write_batch(day_sums(batch, late_days), f"{state_root}/sums", batch_id)
 
-    queries = []
-    for name, df, sink, mode in [("counted", counted, write_counted, "update"),
-                                 ("dropped", dropped, write_dropped, "append")]:
-        writer = (df.writeStream.outputMode(mode).foreachBatch(sink)
-                  .option("checkpointLocation", f"{checkpoint_root}/{name}"))
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        queries.append(writer.start())
-    return queries
+    writer = lines_stream.writeStream.foreachBatch(write_sums).option(
+        "checkpointLocation", f"{checkpoint_root}/sums")
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return [writer.start()]
 
 
 def streamed_daily_revenue(spark: SparkSession, state_root: str) -> DataFrame:
     """Per order day: counted lines, their net revenue, and dropped lines."""
-    emitted = read_batches(spark, f"{state_root}/counted", EMITTED_SCHEMA)
-    latest = Window.partitionBy("order_day").orderBy(F.col("batch").desc(),
-                                                     F.col("closed").desc())
-    counted = (emitted.withColumn("_n", F.row_number().over(latest))
-               .where(F.col("_n") == 1).select("order_day", "lines", "net_revenue"))
-    dropped = (read_batches(spark, f"{state_root}/dropped", DROPPED_SCHEMA)
-               .groupBy("order_day").agg(F.sum("late_lines_dropped").alias("late_lines_dropped")))
-    return counted.join(dropped, "order_day", "full").select(
-        "order_day",
-        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
-        F.coalesce("net_revenue", F.lit(0)).cast("decimal(22,4)").alias("net_revenue"),
-        F.coalesce("late_lines_dropped", F.lit(0)).cast("bigint").alias("late_lines_dropped"))
+    return read_batches(spark, f"{state_root}/sums", SUMS_SCHEMA).groupBy("order_day").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.coalesce(F.sum("net_revenue"), F.lit(0)).cast("decimal(22,4)").alias("net_revenue"),
+        F.sum("late_lines_dropped").cast("bigint").alias("late_lines_dropped"))

@@ -3,6 +3,7 @@ replay of the same day or batch, and resume from their checkpoint."""
 
 from __future__ import annotations
 
+from decimal import Decimal
 import datetime as dt
 import glob
 import os
@@ -143,3 +144,21 @@ def test_daily_revenue_drops_late_lines(spark, tmp_path):
         dt.date(2024, 2, 1): (1, D("7.1250"), 0),     # landed before its order day
         dt.date(2024, 2, 11): (0, D("0.0000"), 1),    # landed 9 days after its order day
     }
+
+
+def test_daily_revenue_counts_a_landing_day_spread_over_batches(spark, tmp_path):
+    # Made-up lines of one order day: four land the same day, one file each, one lands too late.
+    landed = [dt.date(2024, 1, 1)] * 4 + [dt.date(2024, 1, 20)]
+    lines = [(dt.datetime(2024, 1, 1, 10), day, Decimal("1.5000")) for day in landed]
+    schema = "order_ts timestamp_ntz, ingestion_date date, net decimal(22,4)"
+    for line in lines:
+        spark.createDataFrame([line], schema).coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "in"))
+    for _ in range(2):   # the second run resumes and finds nothing new
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(
+            str(tmp_path / "in"))
+        for q in daily_revenue.start_daily_revenue_streams(
+                stream, str(tmp_path / "state"), str(tmp_path / "checkpoint")):
+            q.awaitTermination()
+    found = daily_revenue.streamed_daily_revenue(spark, str(tmp_path / "state")).collect()
+    assert [tuple(r) for r in found] == [(dt.date(2024, 1, 1), 4, Decimal("6.0000"), 1)]
