@@ -9,7 +9,7 @@ deterministic hash split of the clean orders.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import uniform
 from orderlake.plans.gold import product_month_sales, with_year_month
+from orderlake.session import new_run_dir
 
 # -- best sellers ---------------------------------------------------------------
 
@@ -43,14 +44,14 @@ def approx_top_products(lines: DataFrame, k: int = 10) -> DataFrame:
 # -- forecast -------------------------------------------------------------------
 
 
-def revenue_forecast_next_month(sales_mart: DataFrame, min_months: int = 3) -> DataFrame:
+def revenue_forecast_next_month(sales_mart: DataFrame) -> DataFrame:
     """Next month's net revenue per region from a least-squares linear trend.
 
     The month index is year * 12 + month; slope and intercept come from
     covariance and variance aggregates per region, so the fit is one pass
-    over one row per region-month. Regions with fewer than min_months months
-    get the mean of their history instead of a trend. The forecast month is
-    the month after the region's last month with sales.
+    over one row per region-month. All regions are forecast for the same month,
+    the one after the last month with sales anywhere. A single month of history
+    has no slope, so its revenue is carried on.
     """
     monthly = sales_mart.select(
         "region", (F.col("year") * 12 + F.col("month") - 1).alias("t"),
@@ -59,34 +60,34 @@ def revenue_forecast_next_month(sales_mart: DataFrame, min_months: int = 3) -> D
         F.count(F.lit(1)).alias("history_months"),
         F.max("t").alias("last_t"), F.avg("t").alias("mean_t"), F.avg("y").alias("mean_y"),
         F.covar_pop("t", "y").alias("cov_ty"), F.var_pop("t").alias("var_t"))
-    slope = F.when((F.col("history_months") >= min_months) & (F.col("var_t") > 0),
-                   F.col("cov_ty") / F.col("var_t")).otherwise(F.lit(0.0))
-    next_t = F.col("last_t") + 1
-    forecast = F.col("mean_y") + slope * (next_t - F.col("mean_t"))
-    return fit.select(
+    slope = F.when(F.col("var_t") > 0, F.col("cov_ty") / F.col("var_t")).otherwise(F.lit(0.0))
+    # One row per region, so the window over all of them is small.
+    next_t = F.max("last_t").over(Window.partitionBy()) + 1
+    forecast = F.col("mean_y") + slope * (F.col("next_t") - F.col("mean_t"))
+    return fit.withColumn("next_t", next_t).select(
         "region",
-        (F.floor(next_t / 12)).cast("int").alias("year"),
-        (F.pmod(next_t, F.lit(12)) + 1).cast("int").alias("month"),
+        (F.floor(F.col("next_t") / 12)).cast("int").alias("year"),
+        (F.pmod(F.col("next_t"), F.lit(12)) + 1).cast("int").alias("month"),
         forecast.alias("forecast_net_revenue"),
         slope.alias("monthly_trend"),
         F.col("history_months").cast("bigint"),
-        F.when(slope != 0, "linear_trend").otherwise("mean").alias("method"))
+        F.lit("linear_trend").alias("method"))
 
 
-def forecast_backtest(sales_mart: DataFrame, min_months: int = 3) -> DataFrame:
-    """Forecast each region's last month from the months before it.
+def forecast_backtest(sales_mart: DataFrame) -> DataFrame:
+    """Forecast the last month with sales from the months before it.
 
     Returns region, actual and forecast revenue and the absolute percentage
     error, to assess the forecaster on held-out data.
     """
-    w = Window.partitionBy("region").orderBy(F.col("year").desc(), F.col("month").desc())
-    ranked = sales_mart.withColumn("_r", F.row_number().over(w))
-    held_out = ranked.where(F.col("_r") == 1).select(
+    last = sales_mart.agg(F.max(F.struct("year", "month")).alias("_last"))
+    marked = sales_mart.join(F.broadcast(last)).withColumn(
+        "_held_out", F.struct("year", "month") == F.col("_last"))
+    held_out = marked.where("_held_out").select(
         "region", "year", "month", F.col("net_revenue").cast("double").alias("actual"))
-    history = ranked.where(F.col("_r") > 1).drop("_r")
-    predicted = revenue_forecast_next_month(history, min_months).select(
-        "region", "year", "month", F.col("forecast_net_revenue").alias("forecast"))
-    return held_out.join(predicted, ["region", "year", "month"], "inner").withColumn(
+    predicted = revenue_forecast_next_month(marked.where("not _held_out")).select(
+        "region", F.col("forecast_net_revenue").alias("forecast"))
+    return held_out.join(predicted, "region").withColumn(
         "abs_pct_error", F.abs(F.col("forecast") - F.col("actual")) / F.abs(F.col("actual")))
 
 
@@ -94,6 +95,8 @@ def forecast_backtest(sales_mart: DataFrame, min_months: int = 3) -> DataFrame:
 
 RISK_STATUSES = ("Cancelled", "Returned")
 CATEGORICAL = ["region", "payment_method"]
+# Region texts as landed have no bound, so others than these share one category.
+REGIONS = ("East", "North", "South", "West", "Unknown")
 NUMERIC = ["n_lines", "items", "gross", "net", "avg_discount", "delay_days", "order_hour",
            "order_weekday"]
 
@@ -110,7 +113,8 @@ def order_features(silver: DataFrame, lines: DataFrame) -> DataFrame:
         F.datediff("ingestion_date", F.to_date("order_ts")).cast("double").alias("delay_days"),
         F.hour("order_ts").cast("double").alias("order_hour"),
         F.dayofweek("order_ts").cast("double").alias("order_weekday"))
-    joined = orders.join(per_order, "order_id", "left").fillna(0.0, subset=NUMERIC)
+    joined = orders.join(per_order, "order_id", "left").fillna(0.0, subset=NUMERIC).withColumn(
+        "region", F.when(F.col("region").isin(*REGIONS), F.col("region")).otherwise("other"))
     at_risk = F.coalesce(F.col("order_status").isin(*RISK_STATUSES), F.lit(False))
     return joined.withColumn("label", at_risk.cast("double"))
 
@@ -137,7 +141,11 @@ def train_return_risk(features: DataFrame, seed: int = 42, test_fraction: float
     model = Pipeline(stages=[*indexers, encoder, assembler,
                              LogisticRegression(regParam=reg_param, maxIter=50)]).fit(
         data.where(F.col("split") == "train"))
-    scored = model.transform(data).withColumn(
+    # A fitted model keeps its training summary, and with it the session, which
+    # tasks can't take along. The stored model has none.
+    path = new_run_dir(features.sparkSession, "return-risk-model")
+    model.write().save(path)
+    scored = PipelineModel.load(path).transform(data).withColumn(
         "risk_score", vector_to_array("probability")[1])
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label") \
         .evaluate(scored.where(F.col("split") == "test"))

@@ -30,7 +30,7 @@ def test_top_products_bounds(spark, small_tables):
 
 
 def test_forecast_recovers_a_linear_trend(spark):
-    # A made-up mart: region R grows by 10 a month from 100; S is flat with two months.
+    # A made-up mart: region R grows by 10 a month from 100; S by 20, with two months of history.
     rows = [("R", 2024, m, 100.0 + 10 * (m - 1)) for m in range(1, 13)] + \
            [("S", 2024, 5, 50.0), ("S", 2024, 6, 70.0)]
     mart = spark.createDataFrame(rows, "region string, year int, month int, net_revenue double")
@@ -38,7 +38,8 @@ def test_forecast_recovers_a_linear_trend(spark):
     assert (out["R"].year, out["R"].month) == (2025, 1)
     assert out["R"].forecast_net_revenue == pytest.approx(220.0)
     assert out["R"].method == "linear_trend"
-    assert out["S"].forecast_net_revenue == pytest.approx(60.0) and out["S"].method == "mean"
+    assert (out["S"].year, out["S"].month) == (2025, 1)
+    assert out["S"].forecast_net_revenue == pytest.approx(210.0)
     back = analytics.forecast_backtest(mart).where(F.col("region") == "R").first()
     assert back.abs_pct_error == pytest.approx(0.0, abs=1e-9)
 
