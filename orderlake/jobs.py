@@ -15,51 +15,98 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.operators import generate
-from orderlake.plans import (analytics, gold, incremental, pipeline, quality, reports, silver,
-                             warehouse)
-from orderlake.session import new_run_dir, shared_root
-from orderlake.sources import bronze, tables
+from orderlake.plans import (analytics, behaviour, detail_star, gold, incremental, pipeline,
+                             quality, reports, silver, warehouse)
+from orderlake.session import new_run_dir
+from orderlake.sources import bronze, files, tables
 
 
 # Bronze --------------------------------------------------------------------
 
-def land_bronze_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed Bronze orders, one row per landed record."""
+def bronze_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed Bronze orders as a plan over the raw records, not written."""
     return bronze.land_bronze_orders(tables.raw_orders(spark, tables_dir))
 
 
-def land_bronze_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed Bronze order lines, one row per landed line."""
+def bronze_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed Bronze order lines as a plan over the raw lines, not written."""
     return bronze.land_bronze_order_items(tables.raw_order_items(spark, tables_dir))
 
 
+def _by_landing_day(spark: SparkSession, df: DataFrame, name: str, schema,
+                    order_within: tuple[str, ...] = ("row_seq",)) -> DataFrame:
+    """df written as a table partitioned by landing day, and read back."""
+    root = f"{new_run_dir(spark, name)}/{name}"
+    bronze.write_partitioned(df, root, order_within=order_within)
+    return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
+
+
+def land_bronze_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the raw orders: typed, one row per record, partitioned by landing day."""
+    return _by_landing_day(spark, bronze_orders(spark, tables_dir), "bronze_orders",
+                           schemas.BRONZE_ORDERS)
+
+
+def land_bronze_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the raw order lines: typed, one row per line, partitioned by landing day."""
+    return _by_landing_day(spark, bronze_order_items(spark, tables_dir), "bronze_order_items",
+                           schemas.BRONZE_ORDER_ITEMS)
+
+
+def land_bronze_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land both raw tables by way of CSV snapshots, one per landing day.
+
+    Returns the orders; they and the lines equal those landed without CSV.
+    """
+    run = new_run_dir(spark, "csv-landing")
+    files.csv_sink(tables.raw_orders(spark, tables_dir), f"{run}/orders")
+    files.csv_sink(tables.raw_order_items(spark, tables_dir), f"{run}/order_items")
+    items = files.csv_scan(spark, f"{run}/order_items", schemas.RAW_ORDER_ITEMS)
+    _by_landing_day(spark, bronze.land_bronze_order_items(items), "bronze_order_items",
+                    schemas.BRONZE_ORDER_ITEMS)
+    orders = files.csv_scan(spark, f"{run}/orders", schemas.RAW_ORDERS)
+    return _by_landing_day(spark, bronze.land_bronze_orders(orders), "bronze_orders",
+                           schemas.BRONZE_ORDERS)
+
+
 # Silver --------------------------------------------------------------------
 
-def silver_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean orders: the first valid record of each order."""
-    return silver.silver_orders(land_bronze_orders(spark, tables_dir))
+def stored_silver_orders(spark: SparkSession, tables_dir: str,
+                         columns: list[str] | None = None) -> DataFrame:
+    """Silver orders, limited to columns, written once and read back.
+
+    Line jobs join to this table and not to the deduplication itself: adaptive
+    execution splits a hot order id only where both sides of a join are
+    shuffled for that join.
+    """
+    path = f"{new_run_dir(spark, 'silver')}/orders"
+    orders = silver.silver_orders(bronze_orders(spark, tables_dir), columns)
+    orders.write.parquet(path)
+    return spark.read.schema(orders.schema).parquet(path)
 
 
-def _silver_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver orders reduced to their ids (the deduplication carries nothing else)."""
-    return silver.silver_orders(land_bronze_orders(spark, tables_dir), columns=["order_id"])
+def silver_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean orders: the first valid record of each order, stored by landing day."""
+    return _by_landing_day(spark, silver.silver_orders(bronze_orders(spark, tables_dir)),
+                           "silver_orders", schemas.SILVER_ORDERS, order_within=("order_id",))
 
 
 def silver_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean order lines of clean orders."""
-    return silver.silver_order_items(land_bronze_order_items(spark, tables_dir),
-                                     _silver_order_ids(spark, tables_dir))
+    """Clean lines of clean orders, stored by landing day."""
+    lines = silver.silver_order_items(bronze_order_items(spark, tables_dir),
+                                      stored_silver_orders(spark, tables_dir, ["order_id"]))
+    return _by_landing_day(spark, lines, "silver_order_items", schemas.BRONZE_ORDER_ITEMS)
 
 
 def quarantine_bad_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed order rows that Silver drops, with the reason."""
-    return silver.quarantine_bad_orders(land_bronze_orders(spark, tables_dir))
+    return silver.quarantine_bad_orders(bronze_orders(spark, tables_dir))
 
 
 def quarantine_bad_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed order lines that Silver drops, with the reason."""
-    return silver.quarantine_bad_items(land_bronze_order_items(spark, tables_dir),
-                                       _silver_order_ids(spark, tables_dir))
+    return silver.quarantine_bad_items(bronze_order_items(spark, tables_dir),
+                                       stored_silver_orders(spark, tables_dir, ["order_id"]))
 
 
 # Gold ----------------------------------------------------------------------
@@ -67,9 +114,9 @@ def quarantine_bad_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _gold_inputs(spark: SparkSession, tables_dir: str,
                  extra_order_columns: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Silver orders (limited to the columns Gold reads) and the enriched lines."""
-    orders = silver.silver_orders(land_bronze_orders(spark, tables_dir),
-                                  columns=gold.ORDER_COLUMNS_FOR_GOLD + list(extra_order_columns))
-    lines = gold.enriched_order_lines(land_bronze_order_items(spark, tables_dir), orders)
+    orders = stored_silver_orders(spark, tables_dir,
+                                  gold.ORDER_COLUMNS_FOR_GOLD + list(extra_order_columns))
+    lines = gold.enriched_order_lines(bronze_order_items(spark, tables_dir), orders)
     return orders, lines
 
 
@@ -80,20 +127,37 @@ def enriched_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orders_count_by_region_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean orders per region and month."""
-    return gold.orders_count_by_region_month(silver_orders(spark, tables_dir))
+    return gold.orders_count_by_region_month(silver.silver_orders(
+        bronze_orders(spark, tables_dir), columns=gold.ORDER_COLUMNS_FOR_GOLD))
 
 
 def sales_monthly_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The region-month sales mart."""
-    return gold.sales_monthly_by_region(*_mart_inputs(spark, tables_dir))
+    """The region-month sales mart, written and read back."""
+    return write_gold(spark, tables_dir, with_top_products=False)[0]
 
 
-def _mart_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Clean lines and Silver orders (Gold columns), as the sales mart reads them."""
-    orders = silver.silver_orders(land_bronze_orders(spark, tables_dir),
-                                  columns=gold.ORDER_COLUMNS_FOR_GOLD)
-    lines = silver.clean_order_lines(land_bronze_order_items(spark, tables_dir))
-    return lines, orders
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_gold(spark: SparkSession, tables_dir: str, with_top_products: bool = True
+               ) -> tuple[DataFrame, DataFrame | None]:
+    """The sales mart and (optionally) the top-products mart, written and read back.
+
+    Silver orders are computed once for both. Later steps read a few hundred
+    mart rows and don't run Bronze to Gold again.
+    """
+    run = new_run_dir(spark, "gold")
+    lines = silver.clean_order_lines(bronze_order_items(spark, tables_dir))
+    if not with_top_products:
+        orders = silver.silver_orders(bronze_orders(spark, tables_dir),
+                                      columns=gold.ORDER_COLUMNS_FOR_GOLD)
+        return _stored(gold.sales_monthly_by_region(lines, orders), f"{run}/sales"), None
+    orders = stored_silver_orders(spark, tables_dir, gold.ORDER_COLUMNS_FOR_GOLD)
+    return (_stored(gold.sales_monthly_by_region(lines, orders), f"{run}/sales"),
+            _stored(gold.top_products_monthly(gold.enrich_lines(lines, orders), k=10),
+                    f"{run}/top_products"))
 
 
 def product_month_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,8 +166,9 @@ def product_month_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_products_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The monthly top-10 products by net revenue, ties kept."""
-    return gold.top_products_monthly(_gold_inputs(spark, tables_dir)[1], k=10)
+    """The monthly top-10 products by net revenue, ties kept, written and read back."""
+    return _stored(gold.top_products_monthly(_gold_inputs(spark, tables_dir)[1], k=10),
+                   f"{new_run_dir(spark, 'gold')}/top_products")
 
 
 def top_products_by_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,42 +188,15 @@ def distinct_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Warehouse -----------------------------------------------------------------
 
-def gold_marts(spark: SparkSession, tables_dir: str,
-               with_top_products: bool = True) -> tuple[DataFrame, DataFrame | None]:
-    """The sales mart and (optionally) the top-products mart, materialized.
+def loaded_warehouse(spark: SparkSession, tables_dir: str, with_top_products: bool = True,
+                     check=None) -> dict[str, DataFrame]:
+    """The warehouse tables after a load from the raw tables into a new folder.
 
-    Both marts are checkpointed into the shared checkpoint folder, so the
-    warehouse build and the reports that follow read a few hundred mart rows
-    instead of re-running Bronze to Gold for every dimension and fact.
+    The existing warehouse is the starting state and stays as it is.
     """
-    shared_root(spark)
-    mart = gold.sales_monthly_by_region(*_mart_inputs(spark, tables_dir)).checkpoint()
-    top = None
-    if with_top_products:
-        top = gold.top_products_monthly(_gold_inputs(spark, tables_dir)[1], k=10).checkpoint()
-    return mart, top
-
-
-def build_warehouse(existing: dict[str, DataFrame], mart: DataFrame,
-                    top: DataFrame | None) -> dict[str, DataFrame]:
-    """Dimensions and facts as the load builds them (not written)."""
-    dim_time = warehouse.load_dim_time(existing["dim_time"], mart)
-    dim_region = warehouse.load_dim_region(existing["dim_region"], mart)
-    built = {
-        "dim_time": dim_time,
-        "dim_region": dim_region,
-        "fact_sales_monthly": warehouse.refresh_fact_sales(mart, dim_time, dim_region),
-    }
-    if top is not None:
-        built["fact_top_products_monthly"] = warehouse.refresh_fact_top_products(top, dim_time)
-    return built
-
-
-def loaded_warehouse(spark: SparkSession, tables_dir: str,
-                     with_top_products: bool = True) -> dict[str, DataFrame]:
-    """The warehouse as the load builds it from the raw tables (not written)."""
-    mart, top = gold_marts(spark, tables_dir, with_top_products)
-    return build_warehouse(tables.existing_warehouse(spark, tables_dir), mart, top)
+    mart, top = write_gold(spark, tables_dir, with_top_products)
+    return warehouse.load_warehouse(spark, tables.existing_warehouse(spark, tables_dir), mart, top,
+                                    new_run_dir(spark, "warehouse"), check)
 
 
 def load_dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,11 +220,13 @@ def refresh_fact_top_products(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _upsert_job(spark: SparkSession, tables_dir: str, name: str, new: DataFrame) -> DataFrame:
-    run = new_run_dir(spark, f"upsert-{name}")
-    table = f"{run}/{name}"
-    tables.existing_warehouse(spark, tables_dir)[name].write.parquet(table)
-    return warehouse.write_upsert(spark, table, new, schemas.WAREHOUSE_KEYS[name],
-                                  schemas.WAREHOUSE_SCHEMAS[name], f"{run}/staging")
+    """Publish the existing warehouse with new rows merged into one of its facts."""
+    load = warehouse.new_load(spark, new_run_dir(spark, "upsert"))
+    existing = tables.existing_warehouse(spark, tables_dir)
+    merged = warehouse.upsert(existing[name], new, schemas.WAREHOUSE_KEYS[name])
+    written = warehouse.write_tables(spark, existing | {name: merged}, load)
+    warehouse.publish(spark, load)
+    return written[name]
 
 
 def upsert_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,32 +242,27 @@ def upsert_fact_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load a new copy of the star schema from the raw tables.
-
-    The existing warehouse tables are the starting state; the result is
-    written under a new folder of the shared root, and the row counts of the
-    four written tables are returned.
-    """
-    run = new_run_dir(spark, "warehouse")
-    existing = tables.existing_warehouse(spark, tables_dir)
-    mart, top = write_gold(spark, tables_dir, f"{run}/gold")
-    return warehouse.load_warehouse(spark, existing, mart, top, f"{run}/tables",
-                                    f"{run}/staging")
-
+    """Load the star schema from the raw tables, check it, and count its rows."""
+    return warehouse.warehouse_row_counts_long(
+        loaded_warehouse(spark, tables_dir, check=warehouse.require_constraints))
 
-def write_gold(spark: SparkSession, tables_dir: str, gold_root: str) -> tuple[DataFrame, DataFrame]:
-    """Write both Gold marts under gold_root and return them read back.
 
-    Reading the written marts cuts the lineage: the warehouse load then reads
-    a few hundred mart rows instead of recomputing Bronze to Gold per table.
-    """
-    gold.sales_monthly_by_region(*_mart_inputs(spark, tables_dir)).write.mode("overwrite").parquet(
-        f"{gold_root}/sales_monthly_by_region")
-    gold.top_products_monthly(_gold_inputs(spark, tables_dir)[1], k=10).write.mode(
-        "overwrite").parquet(
-        f"{gold_root}/top_products_monthly")
-    return (spark.read.parquet(f"{gold_root}/sales_monthly_by_region"),
-            spark.read.parquet(f"{gold_root}/top_products_monthly"))
+def load_sales_detail_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load customer and product dimensions and the sales fact that refers to them."""
+    run = new_run_dir(spark, "detail-star")
+    existing = tables.existing_warehouse(spark, tables_dir)
+    orders = stored_silver_orders(spark, tables_dir,
+                                  ["order_id", "order_ts", "region", "customer_id"])
+    lines = silver.clean_order_lines(bronze_order_items(spark, tables_dir))
+    detail = _stored(detail_star.sales_detail(lines, orders), f"{run}/detail")
+    dims = {"dim_time": warehouse.load_dim_time(existing["dim_time"], detail),
+            "dim_region": warehouse.load_dim_region(existing["dim_region"], detail)}
+    for name, source in [("customer", orders), ("product", detail)]:
+        none_yet = spark.createDataFrame([], f"{name}_key bigint, {name}_id string")
+        dims[f"dim_{name}"] = detail_star.number_values(
+            source.select(f"{name}_id"), f"{name}_key", none_yet, f"{run}/new-{name}")
+    dims = {name: _stored(dim, f"{run}/{name}") for name, dim in dims.items()}
+    return _stored(detail_star.detail_fact(detail, dims), f"{run}/fact_sales_detail")
 
 
 def create_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,9 +272,9 @@ def create_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "star-schema")
     root = f"{run}/tables"
     created = warehouse.create_star_schema(spark, root)
-    existing = tables.existing_warehouse(spark, tables_dir)
-    for name, df in existing.items():
-        df.write.mode("append").parquet(f"{root}/{name}")
+    load = warehouse.new_load(spark, root)
+    warehouse.write_tables(spark, tables.existing_warehouse(spark, tables_dir), load)
+    warehouse.publish(spark, load)
     namespace = "warehouse_" + run.rsplit("-", 1)[-1]
     warehouse.register_tables(spark, root, namespace)
     parts = [spark.table(f"{namespace}.{name}")
@@ -336,42 +371,46 @@ def orphan_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Profiles of the landed and clean data -----------------------------------------
 
 def bronze_contract_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.bronze_contract_report(land_bronze_orders(spark, tables_dir),
-                                          land_bronze_order_items(spark, tables_dir))
+    return quality.bronze_contract_report(bronze_orders(spark, tables_dir),
+                                          bronze_order_items(spark, tables_dir))
 
 
 def null_rate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.null_rate_profile(land_bronze_orders(spark, tables_dir),
-                                     land_bronze_order_items(spark, tables_dir))
+    return quality.null_rate_profile(bronze_orders(spark, tables_dir),
+                                     bronze_order_items(spark, tables_dir))
 
 
 def sampled_bronze_profile(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                            seed: int = 42) -> DataFrame:
-    return quality.sampled_null_profile(land_bronze_orders(spark, tables_dir),
-                                        land_bronze_order_items(spark, tables_dir),
+    return quality.sampled_null_profile(bronze_orders(spark, tables_dir),
+                                        bronze_order_items(spark, tables_dir),
                                         fraction, seed)
 
 
 def orphan_item_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bronze_orders = land_bronze_orders(spark, tables_dir)
-    return quality.orphan_item_count(land_bronze_order_items(spark, tables_dir),
-                                     bronze_orders, silver.silver_orders(bronze_orders))
+    orders = bronze_orders(spark, tables_dir)
+    return quality.orphan_item_count(bronze_order_items(spark, tables_dir), orders,
+                                     silver.silver_orders(orders, columns=["order_id"]))
 
 
 def order_time_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.order_time_range(land_bronze_orders(spark, tables_dir))
+    return quality.order_time_range(bronze_orders(spark, tables_dir))
 
 
 def conflicting_duplicate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.conflicting_duplicate_orders(land_bronze_orders(spark, tables_dir))
+    return quality.conflicting_duplicate_orders(bronze_orders(spark, tables_dir))
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.late_arrival_profile(silver_orders(spark, tables_dir), late_days=7)
+    return quality.late_arrival_profile(silver.silver_orders(
+        bronze_orders(spark, tables_dir), columns=["order_id", "order_ts", "ingestion_date"]),
+        late_days=7)
 
 
 def status_breakdown_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    orders, lines = _gold_inputs(spark, tables_dir, extra_order_columns=("order_status",))
+    orders = silver.silver_orders(bronze_orders(spark, tables_dir),
+                                  columns=["order_id", "order_ts", "order_status"])
+    lines = silver.clean_order_lines(bronze_order_items(spark, tables_dir))
     return quality.status_breakdown_by_month(orders, lines)
 
 
@@ -396,23 +435,23 @@ def generate_order_items(spark: SparkSession, tables_dir: str,
 
 
 def inject_nulls(spark: SparkSession, tables_dir: str, seed: int = GENERATOR_SEED) -> DataFrame:
-    return generate.inject_nulls(land_bronze_orders(spark, tables_dir).drop("order_ts_text"),
+    return generate.inject_nulls(bronze_orders(spark, tables_dir).drop("order_ts_text"),
                                  seed)
 
 
 def inject_duplicates(spark: SparkSession, tables_dir: str,
                       seed: int = GENERATOR_SEED) -> DataFrame:
     return generate.inject_duplicates(
-        land_bronze_orders(spark, tables_dir).drop("order_ts_text"), seed)
+        bronze_orders(spark, tables_dir).drop("order_ts_text"), seed)
 
 
 def inject_bad_values(spark: SparkSession, tables_dir: str,
                       seed: int = GENERATOR_SEED) -> DataFrame:
-    return generate.inject_bad_values(land_bronze_order_items(spark, tables_dir), seed)
+    return generate.inject_bad_values(bronze_order_items(spark, tables_dir), seed)
 
 
 def inject_orphans(spark: SparkSession, tables_dir: str, seed: int = GENERATOR_SEED) -> DataFrame:
-    return generate.inject_orphans(land_bronze_order_items(spark, tables_dir), seed)
+    return generate.inject_orphans(bronze_order_items(spark, tables_dir), seed)
 
 
 # Snapshots and incremental loads -------------------------------------------------
@@ -420,43 +459,34 @@ def inject_orphans(spark: SparkSession, tables_dir: str, seed: int = GENERATOR_S
 DEFAULT_LANDING_DAY = dt.date(2024, 6, 30)
 
 
-def write_bronze(spark: SparkSession, tables_dir: str, bronze_root: str) -> None:
-    """Land both raw tables as Bronze tables partitioned by landing day."""
-    bronze.write_partitioned(land_bronze_orders(spark, tables_dir), f"{bronze_root}/orders")
-    bronze.write_partitioned(land_bronze_order_items(spark, tables_dir),
-                             f"{bronze_root}/order_items")
-
-
 def snapshot_scan_orders(spark: SparkSession, tables_dir: str,
                          day: dt.date = DEFAULT_LANDING_DAY) -> DataFrame:
-    """Bronze orders of exactly one landing day, read from the landed table."""
-    run = new_run_dir(spark, "bronze")
-    bronze.write_partitioned(land_bronze_orders(spark, tables_dir), f"{run}/orders")
-    return bronze.snapshot_scan(spark, f"{run}/orders", day)
+    """Bronze orders of exactly one landing day; only that day is landed and read."""
+    root = f"{new_run_dir(spark, 'bronze')}/orders"
+    bronze.write_day(bronze_orders(spark, tables_dir), root, day)
+    return bronze.snapshot_scan(spark, root, day)
 
 
 def incremental_silver_orders(spark: SparkSession, tables_dir: str,
                               day: dt.date = DEFAULT_LANDING_DAY) -> DataFrame:
     """Silver orders brought up to ``day`` by merging that day's landing.
 
-    The stored state it starts from is the Silver table of the landings before
-    ``day``, as an earlier run would have left it.
+    No state is stored yet, so the job first builds it from the landings before
+    ``day``. Later landings are never read.
     """
     run = new_run_dir(spark, "incremental")
-    bronze_root = f"{run}/bronze/orders"
-    bronze.write_partitioned(land_bronze_orders(spark, tables_dir), bronze_root)
-    state = f"{run}/silver/orders"
-    before = (spark.read.schema(schemas.BRONZE_ORDERS).parquet(bronze_root)
-              .where(F.col("ingestion_date") < F.lit(day)))
-    incremental.write_silver_state(silver.silver_orders(before), state)
-    incremental.merge_landing_day(spark, bronze_root, state, day)
+    landed, state = bronze_orders(spark, tables_dir), f"{run}/silver/orders"
+    incremental.write_silver_state(
+        silver.silver_orders(landed.where(F.col("ingestion_date") < F.lit(day))), state)
+    bronze.write_day(landed, f"{run}/bronze/orders", day)
+    incremental.merge_landing_day(spark, f"{run}/bronze/orders", state, day)
     return incremental.read_silver_state(spark, state)
 
 
 def replay_snapshot_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The month dimension as one load per landing day would have built it."""
-    first = incremental.month_first_load_dates(land_bronze_orders(spark, tables_dir),
-                                               land_bronze_order_items(spark, tables_dir))
+    first = incremental.month_first_load_dates(bronze_orders(spark, tables_dir),
+                                               bronze_order_items(spark, tables_dir))
     existing = tables.existing_warehouse(spark, tables_dir)["dim_time"]
     return incremental.replay_dim_time(existing, first)
 
@@ -504,7 +534,7 @@ def rerun_after_stop(spark: SparkSession, tables_dir: str,
 
 def approx_orders_count_by_region_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct clean orders per region and month, estimated with bounded error."""
-    orders = silver.silver_orders(land_bronze_orders(spark, tables_dir),
+    orders = silver.silver_orders(bronze_orders(spark, tables_dir),
                                   columns=gold.ORDER_COLUMNS_FOR_GOLD)
     return gold.approx_orders_count_by_region_month(orders)
 
@@ -518,8 +548,7 @@ def approx_top_products(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
 
 def revenue_forecast_next_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next month's net revenue per region from the region's monthly trend."""
-    mart, _ = gold_marts(spark, tables_dir, with_top_products=False)
-    return analytics.revenue_forecast_next_month(mart)
+    return analytics.revenue_forecast_next_month(sales_monthly_by_region(spark, tables_dir))
 
 
 def return_risk_classifier(spark: SparkSession, tables_dir: str, seed: int = GENERATOR_SEED
@@ -533,13 +562,32 @@ def return_risk_classifier(spark: SparkSession, tables_dir: str, seed: int = GEN
 
 def payment_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and net revenue per payment method and month, with order shares."""
-    orders = silver.silver_orders(land_bronze_orders(spark, tables_dir),
+    orders = silver.silver_orders(bronze_orders(spark, tables_dir),
                                   columns=["order_id", "order_ts", "payment_method"])
-    lines = silver.clean_order_lines(land_bronze_order_items(spark, tables_dir))
+    lines = silver.clean_order_lines(bronze_order_items(spark, tables_dir))
     return gold.payment_mix_by_month(lines, orders)
 
 
+def customer_retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each first-order month's customers who order again in later months."""
+    return behaviour.customer_retention_by_cohort(silver.silver_orders(
+        bronze_orders(spark, tables_dir), columns=["order_id", "order_ts", "customer_id"]))
+
+
+def month_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each month's net revenue changed after month end through late landings."""
+    return behaviour.month_close_restatement(
+        silver.clean_order_lines(bronze_order_items(spark, tables_dir)),
+        stored_silver_orders(spark, tables_dir, ["order_id", "order_ts", "ingestion_date"]))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str,
+                             min_orders: int = 2) -> DataFrame:
+    """Products bought in the same order, and how much more often than by chance."""
+    return behaviour.products_bought_together(silver_order_items(spark, tables_dir), min_orders)
+
+
 def region_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region texts that are not canonical names, with their likely canonical name."""
-    return quality.region_variants(silver.silver_orders(land_bronze_orders(spark, tables_dir),
+    return quality.region_variants(silver.silver_orders(bronze_orders(spark, tables_dir),
                                                         columns=["order_id", "region"]))

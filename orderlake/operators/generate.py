@@ -6,8 +6,8 @@ the same rows on any cluster and partitioning, and a recomputed partition
 after a lost executor produces identical rows.
 
 Defect injectors key their draws on a row's landing position
-(ingestion_date, row_seq). Copies of one record share that position and hence
-their draw: a replayed record is corrupted, nulled or copied as a whole.
+(ingestion_date, row_seq) and, as copies of a record share that position, on the
+number of the copy, so that every row is drawn independently.
 """
 
 from __future__ import annotations
@@ -45,7 +45,9 @@ DEFAULT_DUPLICATE_FRACTION = 0.005
 DEFAULT_ORPHAN_FRACTION = 0.003
 DEFAULT_ORPHAN_ID = "ORD-99999999"
 
-POSITION = ["ingestion_date", "row_seq"]
+COPY = "_copy"
+ROW = ["ingestion_date", "row_seq", COPY]
+COPIES_AT_ONCE = 4096
 
 
 def generate_orders(spark: SparkSession, n_orders: int, seed: int,
@@ -103,25 +105,40 @@ def generate_order_items(orders: DataFrame, seed: int, n_products: int = 500) ->
     )
 
 
+def number_copies(df: DataFrame) -> DataFrame:
+    """df with equal rows numbered from 0 in a column _copy.
+
+    Equal rows are counted and written out again, in two steps so that no array
+    grows with the number of copies.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    first = F.sequence(F.lit(0), F.col("_n") - 1, F.lit(COPIES_AT_ONCE))
+    last = F.least(F.col("_first") + COPIES_AT_ONCE, F.col("_n")) - 1
+    return (counted.withColumn("_first", F.explode(first))
+            .withColumn(COPY, F.explode(F.sequence("_first", last)))
+            .select(*df.columns, COPY))
+
+
 def inject_nulls(df: DataFrame, seed: int,
                  fractions: Mapping[str, float] = DEFAULT_NULL_FRACTIONS) -> DataFrame:
     """Each listed column's value becomes null with its probability."""
-    return df.withColumns({
-        c: F.when(uniform(seed, f"null:{c}", *POSITION) >= f, F.col(c))
-        for c, f in fractions.items()})
+    return number_copies(df).withColumns({
+        c: F.when(uniform(seed, f"null:{c}", *ROW) >= f, F.col(c))
+        for c, f in fractions.items()}).drop(COPY)
 
 
 def inject_duplicates(df: DataFrame, seed: int,
                       fraction: float = DEFAULT_DUPLICATE_FRACTION) -> DataFrame:
     """Every row once, plus an exact copy of rows drawn with probability fraction."""
-    return df.unionByName(df.where(uniform(seed, "duplicate", *POSITION) < fraction))
+    drawn = number_copies(df).where(uniform(seed, "duplicate", *ROW) < fraction)
+    return df.unionByName(drawn.drop(COPY))
 
 
 def inject_bad_values(items: DataFrame, seed: int,
                       quantity_rates=BAD_QUANTITY_RATES,
                       discount_rate: float = BAD_DISCOUNT_RATE) -> DataFrame:
     """Replace quantities by outliers and discounts by out-of-range values."""
-    uq = uniform(seed, "bad_quantity", *POSITION)
+    uq = uniform(seed, "bad_quantity", *ROW)
     quantity = None
     cumulative = 0.0
     for value, rate in quantity_rates:
@@ -130,11 +147,12 @@ def inject_bad_values(items: DataFrame, seed: int,
                     else quantity.when(uq < cumulative, F.lit(value)))
     quantity = quantity.otherwise(F.col("quantity")).cast("int")
     low, high = BAD_DISCOUNT_CENTS
-    bad_discount = (uniform_int(uniform(seed, "bad_discount_value", *POSITION), low, high)
+    bad_discount = (uniform_int(uniform(seed, "bad_discount_value", *ROW), low, high)
                     .cast("decimal(5,0)") / 100).cast("decimal(5,2)")
-    discount = F.when(uniform(seed, "bad_discount", *POSITION) < discount_rate, bad_discount) \
+    discount = F.when(uniform(seed, "bad_discount", *ROW) < discount_rate, bad_discount) \
         .otherwise(F.col("discount_pct")).cast("decimal(5,2)")
-    return items.withColumns({"quantity": quantity, "discount_pct": discount})
+    return number_copies(items).withColumns(
+        {"quantity": quantity, "discount_pct": discount}).drop(COPY)
 
 
 def inject_orphans(items: DataFrame, seed: int, fraction: float = DEFAULT_ORPHAN_FRACTION,
@@ -144,8 +162,8 @@ def inject_orphans(items: DataFrame, seed: int, fraction: float = DEFAULT_ORPHAN
     At least one copy is added: the line with the smallest draw is always
     chosen (it is already chosen whenever any line is).
     """
-    u = uniform(seed, "orphan", *POSITION)
-    drawn = items.withColumn("_u", u)
+    u = uniform(seed, "orphan", *ROW)
+    drawn = number_copies(items).withColumn("_u", u)
     smallest = drawn.select(F.min("_u")).scalar()
     copies = (drawn.where((F.col("_u") < fraction) | (F.col("_u") == smallest))
               .withColumn("order_id", F.lit(orphan_id)).drop("_u"))

@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts, orphan detection, key lookups."""
+"""Join helpers: orphan detection and key lookups."""
 
 from __future__ import annotations
 
@@ -7,24 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may have to be broadcast to every task.
-# Month and region dimensions hold tens to thousands of rows; above the limit
-# the join stays a shuffle join and adaptive execution may still pick a
-# broadcast from the measured size.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """df with a broadcast hint when it provably has at most max_rows rows.
-
-    The check reads at most max_rows + 1 rows, so it stays cheap for large
-    inputs, and the hint is only given when the bound holds.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def find_orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of child whose keys match no row of parent (anti join)."""
     return child.join(parent.select(*keys), list(keys), "left_anti")

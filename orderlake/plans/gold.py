@@ -34,8 +34,8 @@ def enrich_lines(silver_lines: DataFrame, silver: DataFrame,
     """Attach each line's order region, time and month, plus gross and net.
 
     The inner join on order_id is many-to-one because Silver orders are unique
-    per order_id. Both inputs are hash-partitioned on order_id by the join; a
-    hot order id is split by adaptive skew handling.
+    per order_id. Where they are a stored table, adaptive execution splits a hot
+    order id; it can't where they are still being deduplicated on that id.
     """
     orders = silver.select("order_id", "region", "order_ts")
     joined = silver_lines.join(orders, "order_id", "inner")
@@ -212,16 +212,15 @@ SELECT DISTINCT region FROM mart
 """
 
 
-def approx_orders_count_by_region_month(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct orders per region and month (HyperLogLog++).
+def approx_orders_count_by_region_month(silver: DataFrame, log_slots: int = 14) -> DataFrame:
+    """Estimated distinct orders per region and month, from HyperLogLog sketches.
 
-    Each group keeps a fixed-size sketch whatever its size, sketches merge
-    across partitions, and the relative standard error is rsd (1% by
-    default, so a 5% error is a five-sigma event; small groups are counted
-    almost exactly by the sketch's sparse mode).
+    A sketch takes 2 ** log_slots slots at most, whatever its group's size, and
+    sketches merge across partitions. The relative standard error is about 0.8 %
+    by default. Small groups are counted exactly, as their sketches list hashes.
     """
     return (with_year_month(silver).groupBy(*REGION_MONTH)
-            .agg(F.approx_count_distinct("order_id", rsd).cast("double")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("order_id", log_slots)).cast("double")
                  .alias("orders_count_estimate")))
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake import schemas
-from orderlake.operators.joins import broadcast_if_small
 from orderlake.plans import silver
 from orderlake.plans.gold import with_year_month
 from orderlake.sources.bronze import snapshot_scan, write_partitioned
@@ -38,16 +37,9 @@ def read_silver_state(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 def orders_to_add(day_rows: DataFrame, earlier_state: DataFrame) -> DataFrame:
-    """First valid row per order of one landing, for orders not kept before.
-
-    The day's order ids are the small side: they are broadcast (after a
-    row-count check) to probe the stored state, so the state, which grows
-    with every day, is scanned but not shuffled.
-    """
-    candidates = silver.silver_orders(day_rows)
-    probe = broadcast_if_small(candidates.select("order_id"))
-    seen = earlier_state.select("order_id").join(probe, "order_id", "left_semi")
-    return candidates.join(seen, "order_id", "left_anti")
+    """First valid row per order of one landing, for orders not kept before."""
+    return silver.silver_orders(day_rows).join(earlier_state.select("order_id"), "order_id",
+                                               "left_anti")
 
 
 def merge_landing_day(spark: SparkSession, bronze_root: str, state_root: str,

@@ -12,27 +12,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import safe_ratio
-from orderlake.operators.joins import broadcast_if_small
 
 MONEY_SUM = "decimal(28,2)"
 
 
 def star_join(wh: dict[str, DataFrame]) -> DataFrame:
-    """Sales fact rows with their year, month and region (inner joins).
-
-    Each dimension is broadcast only once its row count is proven small
-    (``broadcast_if_small``); a larger one stays a shuffle join.
-    """
-    return _month_fact(wh).join(broadcast_if_small(wh["dim_region"]), "region_id", "inner")
+    """Sales fact rows with their year, month and region (inner joins)."""
+    return _month_fact(wh).join(wh["dim_region"], "region_id", "inner")
 
 
 def _month_fact(wh: dict[str, DataFrame]) -> DataFrame:
-    return wh["fact_sales_monthly"].join(broadcast_if_small(wh["dim_time"]), "time_id", "inner")
+    return wh["fact_sales_monthly"].join(wh["dim_time"], "time_id", "inner")
 
 
 def _region_fact(wh: dict[str, DataFrame]) -> DataFrame:
-    return wh["fact_sales_monthly"].join(broadcast_if_small(wh["dim_region"]), "region_id",
-                                         "inner")
+    return wh["fact_sales_monthly"].join(wh["dim_region"], "region_id", "inner")
 
 
 def revenue_by_month(wh: dict[str, DataFrame]) -> DataFrame:

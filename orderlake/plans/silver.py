@@ -57,7 +57,10 @@ def clean_order_lines(bronze_items: DataFrame) -> DataFrame:
 
 
 def silver_order_items(bronze_items: DataFrame, silver: DataFrame) -> DataFrame:
-    """Clean lines whose order is a Silver order (semi join on order_id)."""
+    """Clean lines whose order is a Silver order (semi join on order_id).
+
+    Where silver is a stored table, adaptive execution splits a hot order id.
+    """
     lines = clean_order_lines(bronze_items)
     return (lines.join(silver.select("order_id"), "order_id", "left_semi")
                  .select(*schemas.ORDER_ITEM_COLUMNS))
@@ -102,11 +105,11 @@ def quarantine_bad_items(bronze_items: DataFrame, silver: DataFrame) -> DataFram
 
     One pass over the lines: a left join to the Silver order ids marks the
     lines whose order is clean, and the reason follows from the line's own
-    values and that mark. A heavily repeated orphan id is split by adaptive
-    skew handling of the left join.
+    values and that mark. silver has one row per order; where it is a stored
+    table, adaptive execution splits a heavily repeated orphan id.
     """
     out = ["row_seq", "ingestion_date", "order_id", "product_id", "reason"]
-    clean_ids = silver.select("order_id").distinct().withColumn("_clean", F.lit(True))
+    clean_ids = silver.select("order_id", F.lit(True).alias("_clean"))
     marked = bronze_items.join(clean_ids, "order_id", "left")
     reason = (F.when(~positive("quantity"), "bad_quantity")
                .when(~positive("unit_price"), "bad_unit_price")

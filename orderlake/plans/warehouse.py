@@ -14,7 +14,7 @@ threshold and otherwise keeps a shuffle join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from orderlake import schemas
 from orderlake.functions import round_money, safe_ratio
 from orderlake.operators.joins import null_or_missing_in, require_match
-from orderlake.sources.tables import table_exists
+from orderlake.sources.tables import create_marker, names_in
 
 WAREHOUSE_TABLES = ["dim_time", "dim_region", "fact_sales_monthly",
                     "fact_top_products_monthly"]
+PUBLISHED = "_PUBLISHED"
 
 
 def extend_dimension(existing: DataFrame, candidates: DataFrame, id_col: str,
@@ -108,20 +109,6 @@ def upsert(existing: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     return kept.unionByName(new.select(*existing.columns))
 
 
-def write_upsert(spark: SparkSession, table_path: str, new: DataFrame, key: Sequence[str],
-                 schema, staging: str) -> DataFrame:
-    """Merge new rows into the Parquet table at table_path and replace it.
-
-    The merged rows are first written in full to the staging folder; only
-    then is the table replaced from there, so a failed merge leaves the table
-    as it was. Returns the table as written.
-    """
-    existing = spark.read.schema(schema).parquet(table_path)
-    upsert(existing, new, key).write.mode("overwrite").parquet(staging)
-    spark.read.schema(schema).parquet(staging).write.mode("overwrite").parquet(table_path)
-    return spark.read.schema(schema).parquet(table_path)
-
-
 def upsert_fact_sales(existing: DataFrame, new: DataFrame) -> DataFrame:
     return upsert(existing, new, ["time_id", "region_id"])
 
@@ -195,76 +182,114 @@ def raise_on_violations(report: DataFrame) -> None:
 
 
 # Publishing ----------------------------------------------------------------
+#
+# Every load writes its tables to a folder of its own, <root>/load-<number>, and
+# publishes them with a marker file as its last step. Readers take the newest
+# load that has the marker, so they never see a load that is still running or
+# was stopped, and the ids of a stopped load are never taken for existing ones.
+# Older loads stay for readers that still use them.
+
+def published_load(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest published load under root, None before the first."""
+    for name in sorted(_loads(spark, root), reverse=True):
+        if PUBLISHED in names_in(spark, f"{root}/{name}"):
+            return f"{root}/{name}"
+    return None
+
+
+def _loads(spark: SparkSession, root: str) -> list[str]:
+    return [name for name in names_in(spark, root) if name.startswith("load-")]
+
+
+def new_load(spark: SparkSession, root: str) -> str:
+    """Folder for the next load: the number after the largest taken so far."""
+    taken = [int(name.removeprefix("load-")) for name in _loads(spark, root)]
+    return f"{root}/load-{max(taken, default=0) + 1:08d}"
+
+
+def write_tables(spark: SparkSession, tables: dict[str, DataFrame],
+                 load: str) -> dict[str, DataFrame]:
+    """Write tables side by side into a load and return them read back."""
+    _run_all([lambda n=name: tables[n].write.parquet(f"{load}/{n}") for name in tables])
+    return _read_tables(spark, load, tables)
+
+
+def publish(spark: SparkSession, load: str) -> None:
+    create_marker(spark, f"{load}/{PUBLISHED}")
+
+
+def _read_tables(spark: SparkSession, load: str, names) -> dict[str, DataFrame]:
+    return {name: spark.read.schema(schemas.WAREHOUSE_SCHEMAS[name]).parquet(f"{load}/{name}")
+            for name in names}
+
+
+def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables of the newest published load under root."""
+    load = published_load(spark, root)
+    if load is None:
+        raise FileNotFoundError(f"no published warehouse under {root}")
+    return _read_tables(spark, load, [n for n in WAREHOUSE_TABLES if n in names_in(spark, load)])
+
 
 def create_star_schema(spark: SparkSession, root: str) -> dict[str, bool]:
-    """Create each of the four tables under root when absent.
+    """Publish the four tables, empty, where root holds no warehouse yet.
 
     Returns, per table, whether it was created by this call. Existing tables
     are never touched.
     """
-    created = {}
-    for name in WAREHOUSE_TABLES:
-        path = f"{root}/{name}"
-        if table_exists(spark, path):
-            created[name] = False
-            continue
-        empty = spark.createDataFrame([], schemas.WAREHOUSE_SCHEMAS[name])
-        empty.write.mode("errorifexists").parquet(path)
-        created[name] = True
-    return created
+    absent = published_load(spark, root) is None
+    if absent:
+        load = new_load(spark, root)
+        write_tables(spark, {name: spark.createDataFrame([], schemas.WAREHOUSE_SCHEMAS[name])
+                             for name in WAREHOUSE_TABLES}, load)
+        publish(spark, load)
+    return dict.fromkeys(WAREHOUSE_TABLES, absent)
 
 
 def register_tables(spark: SparkSession, root: str, namespace: str) -> None:
-    """Expose the tables under root in the catalog as namespace.<table>."""
+    """Expose the newest published tables in the catalog as namespace.<table>."""
+    load = published_load(spark, root)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     for name in WAREHOUSE_TABLES:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{name} "
-                  f"USING parquet LOCATION '{root}/{name}'")
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                            for f in schemas.WAREHOUSE_SCHEMAS[name].fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{name} ({columns}) "
+                  f"USING parquet LOCATION '{load}/{name}'")
+        spark.sql(f"ALTER TABLE {namespace}.{name} SET LOCATION '{load}/{name}'")
         spark.sql(f"REFRESH TABLE {namespace}.{name}")
 
 
-def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {name: spark.read.schema(schemas.WAREHOUSE_SCHEMAS[name]).parquet(f"{root}/{name}")
-            for name in WAREHOUSE_TABLES}
-
-
 def load_warehouse(spark: SparkSession, existing: dict[str, DataFrame],
-                   sales_mart: DataFrame, top_products: DataFrame,
-                   root: str, staging: str, extra_checks=None) -> DataFrame:
-    """Extend both dimensions and fully refresh both facts under root.
-
-    Every table is first built into the staging folder; a failed key lookup
-    stops the job there. The staged tables are then checked, and only when no
-    rule is broken (nor any check of extra_checks, a function of the staged
-    tables returning (check_name, value) rows) are they published, dimensions
-    before facts, so that a run
-    stopped during publishing is repaired by the next run. Rerunning with the
-    published warehouse as existing state changes no table. Returns the row
-    count of each table after the load.
+                   sales_mart: DataFrame, top_products: DataFrame | None, root: str,
+                   check: Callable[[dict[str, DataFrame]], None] | None = None
+                   ) -> dict[str, DataFrame]:
+    """Extend both dimensions, rebuild the facts, and publish them under root.
+
+    Dimensions are written before the facts that refer to them; without
+    top_products only the sales fact is built. A failed key lookup, or a check
+    that raises on the written tables, stops the load before it is published.
+    Running it again with the published warehouse as existing state gives the
+    same rows. Returns the published tables.
     """
-    create_star_schema(spark, root)
-    dim_time = load_dim_time(existing["dim_time"], sales_mart)
-    dim_region = load_dim_region(existing["dim_region"], sales_mart)
-    built = {
-        "dim_time": dim_time,
-        "dim_region": dim_region,
-        "fact_sales_monthly": refresh_fact_sales(sales_mart, dim_time, dim_region),
-        "fact_top_products_monthly": refresh_fact_top_products(top_products, dim_time),
-    }
-    _run_all([lambda n=name: built[n].write.mode("overwrite").parquet(f"{staging}/{n}")
-              for name in WAREHOUSE_TABLES])
-    staged = read_warehouse(spark, staging)
-    raise_on_violations(check_constraints(staged))
-    if extra_checks is not None:
-        failed = extra_checks(staged).where(F.col("value") > 0).collect()
-        if failed:
-            detail = ", ".join(f"{r.check_name}={r.value}" for r in failed)
-            raise ConstraintViolation(f"warehouse checks failed: {detail}")
-    for group in (["dim_time", "dim_region"], ["fact_sales_monthly", "fact_top_products_monthly"]):
-        _run_all([lambda n=name: staged[n].write.mode("overwrite").parquet(f"{root}/{n}")
-                  for name in group])
-    published = read_warehouse(spark, root)
-    return warehouse_row_counts_long(published)
+    load = new_load(spark, root)
+    tables = write_tables(spark, {"dim_time": load_dim_time(existing["dim_time"], sales_mart),
+                                  "dim_region": load_dim_region(existing["dim_region"],
+                                                                sales_mart)}, load)
+    facts = {"fact_sales_monthly": refresh_fact_sales(sales_mart, tables["dim_time"],
+                                                      tables["dim_region"])}
+    if top_products is not None:
+        facts["fact_top_products_monthly"] = refresh_fact_top_products(top_products,
+                                                                       tables["dim_time"])
+    tables |= write_tables(spark, facts, load)
+    if check is not None:
+        check(tables)
+    publish(spark, load)
+    return tables
+
+
+def require_constraints(tables: dict[str, DataFrame]) -> None:
+    """Fail when the tables break a key or reference rule."""
+    raise_on_violations(check_constraints(tables))
 
 
 def _run_all(writes) -> None:

@@ -53,8 +53,8 @@ def write_partitioned(df: DataFrame, root: str, partition_col: str = "ingestion_
     """Write df partitioned by day.
 
     replace='dynamic' replaces only the days that df holds and leaves every
-    other day's folder untouched, so re-landing one day is safe while other
-    days are being read; replace='static' replaces the whole table.
+    other day's folder untouched (see write_day for a day that may have become
+    empty); replace='static' replaces the whole table.
 
     Rows are first range-partitioned on (day, order_within) into
     spark.sql.shuffle.partitions tasks: each task writes a contiguous run of
@@ -78,6 +78,15 @@ def write_partitioned(df: DataFrame, root: str, partition_col: str = "ingestion_
        .parquet(root))
 
 
+def write_day(df: DataFrame, root: str, day: dt.date, partition_col: str = "ingestion_date") -> None:
+    """Replace one day of a day-partitioned table with df's rows of that day.
+
+    A day that has no rows left ends up empty; other days stay as they are.
+    """
+    (df.where(F.col(partition_col) == F.lit(day)).drop(partition_col)
+       .write.mode("overwrite").parquet(f"{root}/{partition_col}={day.isoformat()}"))
+
+
 def snapshot_scan(spark: SparkSession, root: str, day: dt.date | str,
                   schema=schemas.BRONZE_ORDERS) -> DataFrame:
     """Rows of exactly one landing day of a day-partitioned table.

@@ -3,16 +3,16 @@
 Landed files are read with every column as text (as raw tables arrive) and
 typed afterwards, so a malformed number or time cannot fail the read; the
 landing rules then decide what is null or unparseable. Quotes inside fields
-are doubled, as spreadsheet tools write them. Fields may hold quotes,
-separators and tabs but not line breaks: multi-line parsing would stop
-Spark from splitting large files across tasks.
+are doubled, as spreadsheet tools write them. Line breaks are written as \\n and
+\\r, and a backslash as \\s, so that every record is one line and Spark can split
+large files across tasks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,23 @@ _TEXT_OPTIONS = {"header": "true", "escape": '"', "quote": '"',
 _CSV_OPTIONS = {**_TEXT_OPTIONS, "mode": "PERMISSIVE", "nullValue": "\u0000", "emptyValue": ""}
 
 
+# Character and how files hold it. Reading replaces them in reverse order: a
+# backslash comes back last, so it can't form a new escape.
+_ESCAPES = [("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r")]
+
+
+def _escaped(text: Column) -> Column:
+    for plain, escape in _ESCAPES:
+        text = F.replace(text, F.lit(plain), F.lit(escape))
+    return text
+
+
+def _unescaped(text: Column) -> Column:
+    for plain, escape in reversed(_ESCAPES):
+        text = F.replace(text, F.lit(escape), F.lit(plain))
+    return text
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV as text, then cast each column to its declared type.
 
@@ -34,7 +51,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = spark.read.schema(text_schema).options(**_CSV_OPTIONS).csv(path)
     return raw.select(*[
-        (F.col(f.name) if isinstance(f.dataType, T.StringType)
+        (_unescaped(F.col(f.name)) if isinstance(f.dataType, T.StringType)
          else F.col(f.name).try_cast(f.dataType)).alias(f.name)
         for f in schema.fields])
 
@@ -50,7 +67,11 @@ def csv_sink(df: DataFrame, root: str, day: dt.date | None = None,
         out = out.where(F.col(partition_col) == F.lit(day))
     out = out.select(*[
         F.date_format(c.name, ORDER_TS_FORMAT).alias(c.name)
-        if isinstance(c.dataType, (T.TimestampType, T.TimestampNTZType)) else F.col(c.name)
+        if isinstance(c.dataType, (T.TimestampType, T.TimestampNTZType))
+        else _escaped(F.col(c.name)).alias(c.name) if isinstance(c.dataType, T.StringType)
+        else F.col(c.name)
         for c in out.schema.fields])
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [c for c in ["row_seq"] if c in out.columns]
+    (out.repartitionByRange(tasks, partition_col, *order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .options(**_TEXT_OPTIONS).partitionBy(partition_col).csv(root))

@@ -41,9 +41,28 @@ def existing_warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFr
     }
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """path and its file system, whichever store it names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(
+        spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists at path (on any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hadoop_path))
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in folder; none where it doesn't exist."""
+    hadoop_path, fs = _hadoop_path(spark, folder)
+    if not fs.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file at path; fails where one exists."""
+    hadoop_path, fs = _hadoop_path(spark, path)
+    fs.create(hadoop_path, False).close()

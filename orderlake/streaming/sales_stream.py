@@ -5,10 +5,10 @@ micro-batch sees the new rows of both. Per batch:
 
   * new order rows are merged into the kept Silver orders (as in
     ``silver_stream``), giving the orders newly kept by this batch;
-  * new clean lines whose order is kept (now or earlier) contribute to the
-    mart; the others wait in a pending-lines snapshot;
-  * pending lines whose order was kept by this batch contribute and leave the
-    snapshot.
+  * new clean lines are summed per order. Sums whose order is kept (now or
+    earlier) contribute to the mart; the others are written as pending;
+  * pending sums of earlier batches whose order was kept by this batch
+    contribute. They need no removal: an order is newly kept only once.
 
 Each (line, order) pair therefore contributes exactly once, in the batch where
 the later of the two arrives, and a line whose order never becomes clean never
@@ -25,17 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import schemas
-from orderlake.functions import safe_ratio
-from orderlake.operators.joins import broadcast_if_small
+from orderlake.functions import line_gross, line_net, safe_ratio
 from orderlake.plans import gold, silver
 from orderlake.sources.bronze import land_bronze_order_items, land_bronze_orders
 from orderlake.streaming.silver_stream import (KEPT_SCHEMA, merge_orders_batch, read_batches,
                                                write_batch)
 
 KIND = "_kind"
-PENDING_SCHEMA = ", ".join(
-    [f"{f.name} {f.dataType.simpleString()}" for f in schemas.BRONZE_ORDER_ITEMS.fields]
-    + ["batch bigint"])
+PENDING_SCHEMA = ("order_id string, items_sold bigint, gross_revenue decimal(38,2), "
+                  "net_revenue decimal(38,4), lines bigint, batch bigint")
 CONTRIB_SCHEMA = ("region string, year int, month int, items_sold bigint, "
                   "gross_revenue decimal(38,2), net_revenue decimal(38,4), lines bigint, "
                   "orders_count bigint, batch bigint")
@@ -47,38 +45,44 @@ def union_landings(raw_orders: DataFrame, raw_items: DataFrame) -> DataFrame:
             .unionByName(raw_items.withColumn(KIND, F.lit("item")), allowMissingColumns=True))
 
 
-def _contributions(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    enriched = gold.enrich_lines(lines, orders)
-    return enriched.groupBy(*gold.REGION_MONTH).agg(
+def _order_sums(lines: DataFrame) -> DataFrame:
+    """Clean lines summed per order, so that a hot order id is one row."""
+    gross = line_gross("quantity", "unit_price")
+    return lines.groupBy("order_id").agg(
         F.sum("quantity").cast("bigint").alias("items_sold"),
-        F.sum("gross").cast("decimal(38,2)").alias("gross_revenue"),
-        F.coalesce(F.sum("net"), F.lit(0)).cast("decimal(38,4)").alias("net_revenue"),
+        F.sum(gross).cast("decimal(38,2)").alias("gross_revenue"),
+        F.sum(line_net(gross, "discount_pct")).cast("decimal(38,4)").alias("net_revenue"),
         F.count(F.lit(1)).alias("lines"))
 
 
+def _contributions(sums: DataFrame, orders: DataFrame) -> DataFrame:
+    return gold.with_year_month(sums.join(orders, "order_id")).groupBy(*gold.REGION_MONTH).agg(
+        F.sum("items_sold").alias("items_sold"),
+        F.sum("gross_revenue").cast("decimal(38,2)").alias("gross_revenue"),
+        F.coalesce(F.sum("net_revenue"), F.lit(0)).cast("decimal(38,4)").alias("net_revenue"),
+        F.sum("lines").alias("lines"))
+
+
 def merge_sales_batch(spark: SparkSession, batch: DataFrame, state_root: str,
                       batch_id: int) -> None:
     order_cols = [f.name for f in schemas.RAW_ORDERS.fields]
     item_cols = [f.name for f in schemas.RAW_ORDER_ITEMS.fields]
     bronze_orders = land_bronze_orders(batch.where(F.col(KIND) == "order").select(*order_cols))
-    new_lines = silver.clean_order_lines(
-        land_bronze_order_items(batch.where(F.col(KIND) == "item").select(*item_cols)))
+    new_sums = _order_sums(silver.clean_order_lines(
+        land_bronze_order_items(batch.where(F.col(KIND) == "item").select(*item_cols))))
 
     orders_root = f"{state_root}/orders"
     new_orders = merge_orders_batch(spark, bronze_orders, orders_root, batch_id)
-    # Kept orders of the batch's new lines only: the line ids are broadcast
-    # (after a row-count check) and probe the kept table, which is not shuffled.
     kept = read_batches(spark, f"{orders_root}/kept", KEPT_SCHEMA).where(
         F.col("batch") <= F.lit(batch_id))
     kept_orders = kept.select(*gold.ORDER_COLUMNS_FOR_GOLD).join(
-        broadcast_if_small(new_lines.select("order_id").distinct()), "order_id", "left_semi")
+        new_sums.select("order_id"), "order_id", "left_semi")
     fresh_orders = new_orders.select(*gold.ORDER_COLUMNS_FOR_GOLD)
 
     pending_root = f"{state_root}/pending_lines"
-    pending = read_batches(spark, pending_root, PENDING_SCHEMA).where(
-        F.col("batch") == F.lit(batch_id - 1)).drop("batch")
+    pending = read_batches(spark, pending_root, PENDING_SCHEMA, before=batch_id).drop("batch")
 
-    from_new = _contributions(new_lines, kept_orders)
+    from_new = _contributions(new_sums, kept_orders)
     from_pending = _contributions(pending, fresh_orders)
     counts = gold.orders_count_by_region_month(fresh_orders).withColumn(
         "orders_count", F.col("orders_count").cast("bigint"))
@@ -90,10 +94,8 @@ def merge_sales_batch(spark: SparkSession, batch: DataFrame, state_root: str,
                .unionByName(counts.withColumns(zero)))
     write_batch(contrib, f"{state_root}/contributions", batch_id)
 
-    still_pending = (pending.join(fresh_orders.select("order_id"), "order_id", "left_anti")
-                     .unionByName(new_lines.join(kept_orders.select("order_id"), "order_id",
-                                                 "left_anti")))
-    write_batch(still_pending, pending_root, batch_id)
+    write_batch(new_sums.join(kept_orders.select("order_id"), "order_id", "left_anti"),
+                pending_root, batch_id)
 
 
 def start_sales_stream(raw_orders_stream: DataFrame, raw_items_stream: DataFrame,

@@ -6,8 +6,8 @@ an earlier batch already kept that order. Landings arrive in ascending day
 order, so the first batch to see a valid row of an order holds its first row
 in file order, and a later landing never replaces it.
 
-Each batch probes the kept table with the batch's own order ids (a broadcast
-of the small side), so the growing kept table is scanned but never shuffled.
+Each batch looks its own order ids up in the kept table, of which it reads the
+id column only.
 
 Exactly once: Structured Streaming re-runs an uncommitted batch with the same
 id and the same input after a restart. The batch reads only the partitions of
@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import schemas
-from orderlake.operators.joins import broadcast_if_small
 from orderlake.plans import silver
 from orderlake.sources.bronze import land_bronze_orders
 from orderlake.sources.tables import table_exists
@@ -50,15 +49,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def kept_among(spark: SparkSession, kept_root: str, ids: DataFrame,
                before: int | None = None) -> DataFrame:
-    """The ids of ``ids`` that the kept-orders table already holds.
-
-    The batch's ids are the small side: broadcast (after a row-count check)
-    and probed by a scan of the kept table's id column, so the kept table,
-    which grows with every batch, is never shuffled.
-    """
+    """The ids of ``ids`` that the kept-orders table already holds."""
     kept = read_batches(spark, kept_root, KEPT_SCHEMA, before=before).select("order_id")
-    return kept.join(broadcast_if_small(ids.select("order_id").distinct()), "order_id",
-                     "left_semi")
+    return kept.join(ids.select("order_id"), "order_id", "left_semi")
 
 
 def merge_orders_batch(spark: SparkSession, bronze_batch: DataFrame, state_root: str,

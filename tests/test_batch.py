@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from orderlake.plans import pipeline
+import pytest
+
+from orderlake.plans import pipeline, warehouse
 from orderlake.session import new_run_dir
+from tests.helpers import assert_same_rows
 
 
 def test_batch_reconciles_and_reruns_unchanged(spark, small_tables):
@@ -40,7 +43,6 @@ def test_resumed_run_equals_clean_run(spark, small_tables):
 
 def test_star_schema_is_created_once(spark, tmp_path):
     from orderlake import schemas
-    from orderlake.plans import warehouse
     root = str(tmp_path / "wh")
     assert warehouse.create_star_schema(spark, root) == {t: True for t in warehouse.WAREHOUSE_TABLES}
     assert warehouse.create_star_schema(spark, root) == {t: False for t in warehouse.WAREHOUSE_TABLES}
@@ -49,3 +51,24 @@ def test_star_schema_is_created_once(spark, tmp_path):
         assert df.schema == schemas.WAREHOUSE_SCHEMAS[name] and df.count() == 0
     warehouse.register_tables(spark, root, "test_star_schema")
     assert spark.table("test_star_schema.dim_time").count() == 0
+
+
+@pytest.mark.parametrize("stop", ["checks", "region dimension"])
+def test_load_stopped_partway_resumes_with_the_same_ids(spark, small_tables, monkeypatch, stop):
+    clean, resumed = new_run_dir(spark, "clean"), new_run_dir(spark, "resumed")
+    pipeline.run_batch(spark, small_tables, clean)
+
+    def fail(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        if stop == "checks":
+            patch.setattr(pipeline, "check_warehouse", fail)
+        else:
+            patch.setattr(warehouse, "load_dim_region", fail)
+        with pytest.raises(RuntimeError, match="stopped"):
+            pipeline.run_batch(spark, small_tables, resumed)
+    pipeline.run_batch(spark, small_tables, resumed)
+    for name, table in warehouse.read_warehouse(spark, f"{clean}/warehouse").items():
+        again = warehouse.read_warehouse(spark, f"{resumed}/warehouse")[name]
+        assert_same_rows(again.collect(), table.collect())

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from orderlake import jobs
+from orderlake.plans import gold, silver
 from orderlake.sources import bronze
 
 
@@ -13,15 +14,23 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def sales_mart(spark, tables_dir):
+    lines = silver.clean_order_lines(jobs.bronze_order_items(spark, tables_dir))
+    return gold.sales_monthly_by_region(
+        lines, silver.silver_orders(jobs.bronze_orders(spark, tables_dir),
+                                    columns=gold.ORDER_COLUMNS_FOR_GOLD))
+
+
 def test_mart_reads_only_needed_columns(spark, small_tables):
-    text = plan(jobs.sales_monthly_by_region(spark, small_tables))
+    text = plan(sales_mart(spark, small_tables))
     assert ("struct<order_id:string,quantity:int,unit_price:decimal(12,2),"
             "discount_pct:decimal(5,2)>") in text
     assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
 def test_top_k_is_limited_per_group_before_the_shuffle(spark, small_tables):
-    text = plan(jobs.top_products_monthly(spark, small_tables))
+    lines = jobs.enriched_order_lines(spark, small_tables)
+    text = plan(gold.top_products_monthly(lines))
     assert "WindowGroupLimit" in text
 
 
@@ -36,12 +45,12 @@ def test_snapshot_scan_prunes_partitions(spark, small_tables, tmp_path):
 
 
 def test_dedup_is_a_partial_aggregate(spark, small_tables):
-    text = plan(jobs.silver_orders(spark, small_tables))
+    text = plan(silver.silver_orders(jobs.bronze_orders(spark, small_tables)))
     assert "partial_min" in text
 
 
 def test_no_python_in_batch_plans(spark, small_tables):
-    for job in [jobs.silver_orders, jobs.quarantine_bad_orders, jobs.bronze_contract_report,
+    for job in [jobs.enriched_order_lines, jobs.quarantine_bad_orders, jobs.bronze_contract_report,
                 jobs.conflicting_duplicate_orders, jobs.null_rate_profile]:
         text = plan(job(spark, small_tables))
         assert "Python" not in text, job.__name__
@@ -53,6 +62,6 @@ def test_report_dimensions_are_broadcast(spark, small_tables):
 
 
 def test_mart_deduplicates_orders_once(spark, small_tables):
-    text = plan(jobs.sales_monthly_by_region(spark, small_tables))
+    text = plan(sales_mart(spark, small_tables))
     assert text.count("partial_min(struct(") == 1
     assert "partial_sum" in text

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake import jobs, schemas
 from orderlake.operators import generate
-from orderlake.plans import quality, silver, warehouse
+from orderlake.plans import gold, quality, silver, warehouse
 from orderlake.sources import bronze, tables
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows
@@ -135,13 +135,13 @@ def test_loaded_warehouse_passes_every_check(spark, small_tables):
 
 def test_load_refuses_to_publish_a_broken_build(spark, small_tables, tmp_path):
     existing = tables.existing_warehouse(spark, small_tables)
-    mart, top = jobs.gold_marts(spark, small_tables)
+    mart, top = jobs.write_gold(spark, small_tables)
     broken_top = top.unionByName(top.limit(1))   # a repeated (month, product) key
     root = str(tmp_path / "wh")
     with pytest.raises(warehouse.ConstraintViolation):
-        warehouse.load_warehouse(spark, existing, mart, broken_top, root, str(tmp_path / "stage"))
-    assert all(r.row_count == 0 for r in warehouse.warehouse_row_counts_long(
-        warehouse.read_warehouse(spark, root)).collect())
+        warehouse.load_warehouse(spark, existing, mart, broken_top, root,
+                                 check=warehouse.require_constraints)
+    assert warehouse.published_load(spark, root) is None
 
 
 def test_odd_tables_run_and_keep_their_laws(spark):
@@ -184,3 +184,36 @@ def test_declared_schemas(spark, small_tables):
     assert jobs.land_bronze_orders(spark, small_tables).schema == schemas.BRONZE_ORDERS
     assert [f.name for f in jobs.silver_orders(spark, small_tables).schema] == \
         schemas.SILVER_ORDER_COLUMNS
+
+
+def test_copies_of_a_row_are_drawn_one_by_one(spark):
+    # 9,000 copies of one made-up order.
+    copies = spark.range(9000).selectExpr(
+        "'ORD-1' AS order_id", "'North' AS region", "'Card' AS payment_method",
+        "DATE '2024-01-01' AS ingestion_date", "1L AS row_seq")
+    blanked = generate.inject_nulls(copies, 1, {"region": 0.5})
+    assert blanked.count() == 9000
+    assert 4000 < blanked.where("region IS NULL").count() < 5000
+
+
+def test_small_groups_are_estimated_closely(spark):
+    # 2,000 made-up regions of 15 orders each.
+    orders = spark.range(30000).selectExpr(
+        "concat('ORD-', id) AS order_id", "concat('R', id % 2000) AS region",
+        "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS order_ts")
+    estimates = gold.approx_orders_count_by_region_month(orders)
+    assert estimates.where("abs(orders_count_estimate - 15) > 0.75").count() == 0
+
+
+def test_warehouse_checks_count_broken_rows(spark):
+    # Made-up fact rows: month 9 and region 9 don't exist, one row is negative.
+    fact = spark.createDataFrame(
+        [(1, 1, 2, 5, 10), (9, 1, 1, 1, 4), (None, 9, 1, 1, 4), (1, 1, 4, -1, -8), (1, 1, 0, 0, -1)],
+        "time_id int, region_id int, orders_count bigint, items_sold bigint, net_revenue int"
+    ).withColumn("net_revenue", F.col("net_revenue").cast("decimal(18,2)"))
+    ids = spark.createDataFrame([(1, 1)], "time_id int, region_id int")
+    assert quality.missing_time_dim(fact, ids).first()[0] == 2
+    assert quality.missing_region_dim(fact, ids).first()[0] == 1
+    assert quality.negative_revenue(fact).first()[0] == 2
+    assert quality.negative_aov(fact).first()[0] == 1
+    assert quality.negative_items_sold(fact).first()[0] == 1

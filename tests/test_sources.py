@@ -33,9 +33,9 @@ def test_rewriting_one_day_keeps_the_others(spark, small_tables, tmp_path):
 
 
 def test_csv_keeps_awkward_text_exactly(spark, tmp_path):
-    # Made-up region texts: quotes, commas, tabs, non-ASCII, an empty string
+    # Made-up region texts: line breaks, quotes, commas, tabs, non-ASCII, an empty string
     # and a null-like token must come back byte for byte.
-    texts = ['say "hi", then leave', "tab\there", "Ωmega 地域 🙂", "", "NA", ' North']
+    texts = ["two\nlines\r\nand a back\\slash\\n", 'say "hi", then leave', "tab\there", "Ωmega 地域 🙂", "", "NA", ' North']
     rows = [(f"ORD-{i}", "2024-01-01 10:00:00", "C1", t, "Card", "Completed", "EUR",
              dt.date(2024, 1, 2), i) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, schemas.RAW_ORDERS)
@@ -43,3 +43,15 @@ def test_csv_keeps_awkward_text_exactly(spark, tmp_path):
     files.csv_sink(df, root)
     back = {r.row_seq: r.region for r in files.csv_scan(spark, root, schemas.RAW_ORDERS).collect()}
     assert back == dict(enumerate(texts))
+
+
+def test_landing_a_day_that_became_empty_removes_its_rows(spark, small_tables, tmp_path):
+    landed = jobs.bronze_orders(spark, small_tables)
+    root = str(tmp_path / "bronze")
+    bronze.write_partitioned(landed, root)
+    day = dt.date(2024, 6, 30)
+    assert bronze.snapshot_scan(spark, root, day).count() > 0
+    bronze.write_day(landed.where("false"), root, day)
+    assert bronze.snapshot_scan(spark, root, day).count() == 0
+    assert spark.read.schema(schemas.BRONZE_ORDERS).parquet(root).count() == \
+        landed.where(F.col("ingestion_date") != F.lit(day)).count()
