@@ -15,7 +15,8 @@ reaches a threshold. The groups are the connected components of those links.
 4. Links are confirmed on the full sets, and components follow by star
    contraction. Members that their bucket's centre didn't draw in are then
    compared with every member of another component, so no link is lost. Pairs
-   whose signatures differ too much for the threshold are passed over.
+   whose signatures differ too much for the threshold are passed over, and so
+   are pairs whose bitmaps prove that they are under it.
 
 Rules for odd rows: a text with fewer words than a shingle has them all as its
 one shingle. A null, empty or blank text has no shingles, is linked with
@@ -25,7 +26,7 @@ document if their texts have the same set.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -43,6 +44,7 @@ SLOTS = 128
 BAND_SLOTS = 4
 BANDS = SLOTS // BAND_SLOTS
 BUCKET = ["band", "value"]
+BITMAP_BITS = 1024
 
 _U = np.uint64
 
@@ -87,13 +89,25 @@ def shingle_sets(block: Block, size: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
-_SIGNATURES = "doc_id long, n_shingles long, set_hash long, set_hash_2 long, bands array<long>"
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """One bit per hash bucket: whether an odd number of shingles fall into it.
+
+    Bitmaps of two sets differ in at most as many bits as there are shingles in
+    only one of the sets (Sandes et al. 2020).
+    """
+    bucket = (mix(shingles ^ _U(0x2545F4914F6CDD1D)) % _U(BITMAP_BITS)).astype(np.int64)
+    odd = np.bincount(bucket, minlength=BITMAP_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+_SIGNATURES = ("doc_id long, n_shingles long, set_hash long, set_hash_2 long, bands array<long>, "
+               "bitmap array<long>")
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch.column(1)):
-            counts, hashes, others, bands = [], [], [], []
+            counts, hashes, others, bands, bitmaps = [], [], [], [], []
             for shingles in shingle_sets(block, size):
                 counts.append(len(shingles))
                 hashes.append(int(signed(np.add.reduce(shingles, keepdims=True))[0]))
@@ -102,11 +116,12 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
                 # make one 64-bit band.
                 bands.append(superminhash(shingles).astype(np.uint16).view(np.int64)
                              if len(shingles) else None)
+                bitmaps.append(parity_bitmap(shingles))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(block.first, block.n), pa.array(counts, pa.int64()),
                 pa.array(hashes, pa.int64()), pa.array(others, pa.int64()),
-                pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_hash", "set_hash_2", "bands"])
+                pa.array(bands, pa.list_(pa.int64())), pa.array(bitmaps, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_hash", "set_hash_2", "bands", "bitmap"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -164,14 +179,24 @@ def _min_slots(min_percent: int) -> int:
 
 
 def _promising(a: str, b: str, min_percent: int) -> Column:
-    """Whether signatures agree in enough slots to be worth a full comparison."""
+    """Whether two sketches are worth a full comparison.
+
+    Their bitmaps must leave room for the similarity, given the sizes of the sets,
+    and their signatures must agree in enough slots.
+    """
     def equal_slots(one: Column, other: Column) -> Column:
         differ = one.bitwiseXOR(other)
         return sum((F.shiftright(differ, 16 * k).bitwiseAND(F.lit(0xFFFF)) == 0).cast("int")
                    for k in range(BAND_SLOTS))
 
-    return F.aggregate(F.zip_with(a, b, equal_slots), F.lit(0),
-                       lambda total, slots: total + slots) >= _min_slots(min_percent)
+    def total(field: str, compare: Callable[[Column, Column], Column]) -> Column:
+        return F.aggregate(F.zip_with(f"{a}.{field}", f"{b}.{field}", compare), F.lit(0),
+                           lambda before, more: before + more)
+
+    unshared = total("bitmap", lambda one, other: F.bit_count(one.bitwiseXOR(other)))
+    size = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    return ((unshared * (100 + min_percent) <= size * (100 - min_percent))
+            & (total("bands", equal_slots) >= _min_slots(min_percent)))
 
 
 def _central_pairs(buckets: DataFrame, distinct: DataFrame, min_percent: int) -> DataFrame:
@@ -180,8 +205,8 @@ def _central_pairs(buckets: DataFrame, distinct: DataFrame, min_percent: int) ->
     central = attach(buckets, meets, ["a"]).groupBy(*BUCKET).agg(
         F.max_by("a", F.struct("_meets", "a")).alias("b"))
     pairs = attach(buckets, central, BUCKET).where("a <> b").select("a", "b").distinct()
-    return pairs.join(distinct.select("a", F.col("bands").alias("_a")), "a").join(
-        distinct.select(F.col("a").alias("b"), F.col("bands").alias("_b")), "b").where(
+    return pairs.join(distinct.select("a", F.col("sketch").alias("_a")), "a").join(
+        distinct.select(F.col("a").alias("b"), F.col("sketch").alias("_b")), "b").where(
         _promising("_a", "_b", min_percent)).select("a", "b")
 
 
@@ -205,15 +230,15 @@ def _left_pairs(mixed: DataFrame, distinct: DataFrame, min_percent: int) -> Data
 
     Members of the bucket's largest component are only paired with the others.
     """
-    signed_up = attach(mixed, distinct.select("a", "bands"), ["a"])
+    signed_up = attach(mixed, distinct.select("a", "sketch"), ["a"])
     other = signed_up.select(*BUCKET, F.col("a").alias("b"), F.col("component").alias("_other"),
-                             F.col("bands").alias("_bands"))
+                             F.col("sketch").alias("_sketch"))
     first_equal = F.array_position(
-        F.zip_with("bands", "_bands", lambda one, other: one == other), F.lit(True))
+        F.zip_with("sketch.bands", "_sketch.bands", lambda one, other: one == other), F.lit(True))
     return signed_up.where("component <> main").join(other, BUCKET).where(
         F.expr("component <> _other and (_other = main or a < b)")
         & (first_equal == F.col("band") + 1)
-        & _promising("bands", "_bands", min_percent)).select("a", "b")
+        & _promising("sketch", "_sketch", min_percent)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -226,9 +251,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     same_set = ["n_shingles", "set_hash", "set_hash_2"]
     filled = signatures.where("n_shingles > 0")
     distinct = stored(filled.groupBy(*same_set).agg(
-        F.min("doc_id").alias("a"), F.first("bands").alias("bands")), "distinct-sets")
+        F.min("doc_id").alias("a"),
+        F.first(F.struct("n_shingles", "bands", "bitmap")).alias("sketch")), "distinct-sets")
 
-    keyed = distinct.select("a", F.posexplode("bands").alias("band", "value"))
+    keyed = distinct.select("a", F.posexplode("sketch.bands").alias("band", "value"))
     shared = keyed.groupBy("band", "value").agg(F.count("*").alias("members")).where("members > 1")
     buckets = stored(attach(keyed, shared, ["band", "value"]), "buckets")
 
@@ -245,7 +271,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
         groups = components(groups.select(
             F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
-    classes = distinct.drop("bands").join(groups.withColumnRenamed("node", "a"), "a", "left") \
+    classes = distinct.drop("sketch").join(groups.withColumnRenamed("node", "a"), "a", "left") \
         .select(*same_set, F.coalesce("component", "a").alias("component_id"))
     return attach(filled.select("doc_id", *same_set), classes, same_set).select(
         "doc_id", "n_shingles", "component_id").union(

@@ -179,3 +179,12 @@ def test_tool_calls(spark):
         (1, "c", None, 1, "cycle"), (1, "d", None, 1, "cycle"), (2, "a", 0, 1, "invalid")]
     assert found.where("call_id = 'b'").first().line == \
         '{"arguments":{"x":"é","y":1},"id":"b","name":"f","result":"ok"}'
+
+
+def test_bitmaps_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    for size in [1, 30, 150, 4000]:
+        one = rng.integers(0, 2 ** 63, size, dtype=np.uint64)
+        other = np.concatenate([one[size // 5:], rng.integers(0, 2 ** 63, 7, dtype=np.uint64)])
+        differ = near_duplicates.parity_bitmap(one) ^ near_duplicates.parity_bitmap(other)
+        assert sum(int(word).bit_count() for word in differ.view(np.uint64)) <= size // 5 + 7
