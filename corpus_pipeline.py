@@ -20,9 +20,9 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of equal texts."""
+    """Keep one of each group of equal texts, also of rows that repeat the id as well."""
     kept = exact_duplicates.exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +32,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that sources come in their target shares."""
-    times = mixing.mix_sources(docs).where("times > 0").select("doc_id", "times")
+    """Repeat or drop documents so that sources come in their target shares.
+
+    Different texts with one id are all taken as often as the most taken of them.
+    """
+    times = mixing.mix_sources(docs).where("times > 0").groupBy("doc_id").agg(
+        F.max("times").alias("times"))
     return docs.join(times, "doc_id").withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.columns)
 

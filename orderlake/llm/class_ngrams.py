@@ -256,7 +256,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (by
     word counts alone) and score (by classes), both log10 probabilities.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "held_out")
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
+                       F.coalesce("held_out", F.lit(False)).alias("held_out"))
     counted = docs.where("not held_out").select("text").mapInArrow(
         _count, "word long, context int, n long")
     words = stored(counted.repartition("word").groupBy("word", "context").agg(
@@ -271,7 +272,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     span = docs.agg(F.min("doc_id"), F.max("doc_id"), F.sum(F.octet_length("text"))).first()
     n_blocks = (span[2] or 0) // BLOCK_BYTES + 1
     width = ((span[1] or 0) - (span[0] or 0)) // n_blocks + 1
-    placed = docs.withColumn("block", F.floor((F.col("doc_id") - F.lit(span[0] or 0)) / width))
+    placed = docs.withColumn("block", F.coalesce(
+        F.floor((F.col("doc_id") - F.lit(span[0] or 0)) / width),
+        F.pmod(F.xxhash64("text"), F.lit(n_blocks))))
     vocabulary = placed.select("block", "text").mapInArrow(_vocabulary, "block long, word long")
     known = vocabulary.join(assigned, "word")
     sequences = stored(placed.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(

@@ -14,8 +14,8 @@ first, from a short common part to the full length:
    passage, single strings are compared at full length.
 
 Rules for odd rows: a null text counts as an empty one; texts shorter than
-MIN_BYTES lose nothing. Rows that repeat a text lose all of it. Ids must be
-unique, as the spans found are brought back to texts by id.
+MIN_BYTES lose nothing. Rows that repeat a text lose all of it, whether or not
+they repeat the id too. Different texts may share an id or have none.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ ANCHOR_BYTES = 73
 FILTER_BITS = 1 << 26
 # Text of the stretches that are compared in one group.
 GROUP_BYTES = 16 << 20
+ROW = ["row_id", "row_hash"]
 
 _SLICE = 1 << 20
 _PLACE_BITS = 21
@@ -81,7 +82,8 @@ def _slots(anchors: np.ndarray) -> np.ndarray:
     return (anchors >> _U(8)) & _U(FILTER_BITS - 1)
 
 
-_STRETCH = "doc_id long, start int, strings int, anchor long, whole long, body binary"
+_STRETCH = ("row_id long, row_hash int, start int, strings int, anchor long, whole long, "
+            "body binary")
 
 
 def _repeated_stretches(batches: Iterator[pa.RecordBatch], bits) -> Iterator[pa.RecordBatch]:
@@ -89,7 +91,7 @@ def _repeated_stretches(batches: Iterator[pa.RecordBatch], bits) -> Iterator[pa.
     flags = np.frombuffer(bits.value, np.uint8)
     told: set[int] = set()
     for batch in batches:
-        for block in blocks(batch.column(1)):
+        for block in blocks(batch.column(2)):
             text, first, last, anchor = stretches(block)
             slot = _slots(anchor)
             keep = (flags[slot >> _U(3)] >> (slot & _U(7)).astype(np.uint8)) & 1 == 1
@@ -103,12 +105,13 @@ def _repeated_stretches(batches: Iterator[pa.RecordBatch], bits) -> Iterator[pa.
                 told.add(key)
             if len(told) > 1_000_000:
                 told.clear()
-            ids = batch.column(0).slice(block.first, block.n)
+            rows = pa.array(text + block.first)
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(text)), pa.array((first - block.offsets[text]).astype(np.int32)),
+                [batch.column(0).take(rows), batch.column(1).take(rows),
+                 pa.array((first - block.offsets[text]).astype(np.int32)),
                  pa.array((last - first + 1).astype(np.int32)), pa.array(signed(anchor)),
                  pa.array(whole), pa.array(bodies, pa.binary())],
-                ["doc_id", "start", "strings", "anchor", "whole", "body"])
+                [*ROW, "start", "strings", "anchor", "whole", "body"])
 
 
 def _compare(stretch: pa.Table) -> pa.Table:
@@ -139,13 +142,20 @@ def _compare(stretch: pa.Table) -> pa.Table:
         "high": pa.array((runs[:, 1] - 1 - begin[of]).astype(np.int32))})
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Byte spans (doc_id, low, high) covered by strings that start more than once.
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Texts with a key, ROW, that differs between texts of one id and is never null."""
+    doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
+    return docs.select(doc_id, text, F.coalesce(doc_id, F.lit(0)).alias("row_id"),
+                       F.hash(text, doc_id.isNull()).alias("row_hash"))
+
+
+def repeated_spans(texts: DataFrame) -> DataFrame:
+    """Byte spans (low, high) of rows that strings starting more than once cover.
 
-    Spans may overlap; ``high`` is the first byte after a span.
+    ``texts`` has text and the columns of ROW, and so has the result. Spans may
+    overlap; ``high`` is the first byte after a span.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    spark = texts.sparkSession
     slot = F.shiftright("anchor", 8).bitwiseAND(F.lit(FILTER_BITS - 1))
     repeated = texts.select("text").mapInArrow(_anchors, "anchor long").groupBy("anchor").agg(
         F.count("*").alias("n")).where("n > 1").select(slot.alias("slot"))
@@ -155,7 +165,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     for row in rows:
         bits[row["row"] * 4096:(row["row"] + 1) * 4096] = row["bits"]
     shared = spark.sparkContext.broadcast(bytes(bits))
-    found = stored(texts.mapInArrow(partial(_repeated_stretches, bits=shared), _STRETCH),
+    found = stored(texts.select(*ROW, "text").mapInArrow(partial(_repeated_stretches, bits=shared), _STRETCH),
                    "stretches")
 
     distinct = stored(found.groupBy("anchor", "whole").agg(
@@ -171,7 +181,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     alone = attach(distinct.where("places > 1"), kinds.where("kinds = 1"), ["anchor"]).select(
         "anchor", "whole", F.lit(0).alias("low"), (F.col("strings") - 1).alias("high"))
     return attach(found.drop("body", "strings"), compared.union(alone), ["anchor", "whole"]).select(
-        "doc_id", (F.col("start") + F.col("low")).alias("low"),
+        *ROW, (F.col("start") + F.col("low")).alias("low"),
         (F.col("start") + F.col("high") + MIN_BYTES).alias("high"))
 
 
@@ -201,10 +211,10 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
 
     A span can end inside a character, so what is kept is binary.
     """
-    spans = repeated_spans(docs).groupBy("doc_id").agg(
+    texts = _keyed(docs)
+    spans = repeated_spans(texts).groupBy(*ROW).agg(
         F.collect_list(F.struct("low", "high")).alias("spans"))
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(
-        spans, "doc_id", "left").mapInArrow(
+    return texts.join(spans, ROW, "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, kept binary, n_removed long, n_spans long")
 
 

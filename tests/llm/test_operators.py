@@ -188,3 +188,39 @@ def test_bitmaps_never_differ_more_than_their_sets():
         other = np.concatenate([one[size // 5:], rng.integers(0, 2 ** 63, 7, dtype=np.uint64)])
         differ = near_duplicates.parity_bitmap(one) ^ near_duplicates.parity_bitmap(other)
         assert sum(int(word).bit_count() for word in differ.view(np.uint64)) <= size // 5 + 7
+
+
+def test_repeated_and_missing_ids_change_no_result(spark, docs):
+    from pyspark.sql import functions as F
+    # The same made-up texts, with five ids and none for the rest.
+    shared = docs.withColumn("doc_id", F.when(F.col("doc_id") % 6 < 5, F.col("doc_id") % 6))
+    profiles = language_id.learn(docs)
+    operators = [
+        lambda rows: repeated_passages.remove_repeated(rows),
+        lambda rows: exact_duplicates.exact_duplicates(rows).select("group_size", "text_sha256"),
+        lambda rows: language_id.identify(rows, profiles),
+        lambda rows: class_ngrams.score_texts(rows.withColumn("held_out", F.lit(False))),
+        lambda rows: chunked_bpe.encode_documents(rows, chunked_bpe.tokenizer_path()),
+        lambda rows: near_duplicates.near_duplicates(rows).select("n_shingles"),
+    ]
+    for operator in operators:
+        with_ids, without = (sorted(
+            str([round(v, 6) if isinstance(v, float) else v for v in row])
+            for row in operator(rows).drop("doc_id").collect()) for rows in (docs, shared))
+        assert with_ids == without
+
+
+def test_pipeline_stages_on_repeated_rows_and_empty_tables(spark, docs, none, tmp_path):
+    import corpus_pipeline as pipeline
+    # Made-up documents, each row twice, one of them also as a copy with another id.
+    twice = docs.union(docs).where("length(text) > 500")
+    docs.select("doc_id", "quality").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = {name: twice for name, _ in pipeline.STAGES}
+    for name, stage in pipeline.STAGES:
+        assert stage(spark, none, str(tmp_path)).count() == 0
+        kept[name] = stage(spark, twice, str(tmp_path))
+        if name != pipeline.STAGES[-1][0]:
+            assert kept[name].columns == docs.columns
+    texts = [row.text for row in kept["exact duplicates"].collect()]
+    assert sorted(texts) == sorted({row.text for row in twice.collect()})
+    assert kept["source mixture"].count() <= 3 * twice.count()
