@@ -38,6 +38,11 @@ def attach(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inne
         groups.withColumn("_spread", spread), ["_spread", *keys], how).drop("_spread")
 
 
+def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """A number for each row that is never null and that only rows of equal id and text share."""
+    return F.xxhash64(doc_id, text)
+
+
 def bucket_of(column: str, divisor: int) -> Column:
     """crc32 of the column's text, modulo ``divisor``: a repeatable split of rows."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
