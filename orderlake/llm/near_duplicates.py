@@ -14,9 +14,8 @@ reaches a threshold. The groups are the connected components of those links.
    documents over all its bands, not pair by pair.
 4. Links are confirmed on the full sets, and components follow by star
    contraction. Members that their bucket's centre didn't draw in are then
-   compared with every member of another component, so no link is lost. Pairs
-   whose signatures differ too much for the threshold are passed over, and so
-   are pairs whose bitmaps prove that they are under it.
+   compared with every member of another component, so no link is lost. Only
+   pairs whose bitmaps prove that they are under the threshold are passed over.
 
 Rules for odd rows: a text with fewer words than a shingle has them all as its
 one shingle. A null, empty or blank text has no shingles, is linked with
@@ -26,7 +25,7 @@ document if their texts have the same set.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -172,31 +171,14 @@ def components(links: DataFrame) -> DataFrame:
         links = stored(small.where("a <> b").distinct(), "links")
 
 
-def _min_slots(min_percent: int) -> int:
-    """Slots in which signatures agree at the least, four standard deviations below the mean."""
-    share = min_percent / 100
-    return int(SLOTS * share - 4 * (SLOTS * share * (1 - share)) ** 0.5)
-
-
 def _promising(a: str, b: str, min_percent: int) -> Column:
-    """Whether two sketches are worth a full comparison.
-
-    Their bitmaps must leave room for the similarity, given the sizes of the sets,
-    and their signatures must agree in enough slots.
-    """
-    def equal_slots(one: Column, other: Column) -> Column:
-        differ = one.bitwiseXOR(other)
-        return sum((F.shiftright(differ, 16 * k).bitwiseAND(F.lit(0xFFFF)) == 0).cast("int")
-                   for k in range(BAND_SLOTS))
-
-    def total(field: str, compare: Callable[[Column, Column], Column]) -> Column:
-        return F.aggregate(F.zip_with(f"{a}.{field}", f"{b}.{field}", compare), F.lit(0),
-                           lambda before, more: before + more)
-
-    unshared = total("bitmap", lambda one, other: F.bit_count(one.bitwiseXOR(other)))
+    """Whether the bitmaps of two sketches leave room for the similarity, given the sets' sizes."""
+    unshared = F.aggregate(
+        F.zip_with(f"{a}.bitmap", f"{b}.bitmap",
+                   lambda one, other: F.bit_count(one.bitwiseXOR(other))),
+        F.lit(0), lambda before, more: before + more)
     size = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
-    return ((unshared * (100 + min_percent) <= size * (100 - min_percent))
-            & (total("bands", equal_slots) >= _min_slots(min_percent)))
+    return unshared * (100 + min_percent) <= size * (100 - min_percent)
 
 
 def _central_pairs(buckets: DataFrame, distinct: DataFrame, min_percent: int) -> DataFrame:
