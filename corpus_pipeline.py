@@ -1,7 +1,8 @@
 """Prepares a corpus for training: rules, copies, near copies, mixture, tokens.
 
 Each stage takes the documents that the one before kept and returns those that
-it keeps, with the same columns; the last returns token ids.
+it keeps, with the same columns; the last returns token ids. Different texts may
+share an id or have none; each is treated as a document of its own.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import chunked_bpe, exact_duplicates, line_labels, mixing, near_duplicates
-from orderlake.llm.tables import read_table, stored
+from orderlake.llm.tables import read_table, row_key, stored
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,24 +22,32 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of equal texts, also of rows that repeat the id as well."""
-    kept = exact_duplicates.exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    rows = docs.withColumn("_row", row_key()).withColumn("_place", F.struct("doc_id", "_row"))
+    kept = exact_duplicates.exact_duplicates(rows, id_col="_place").where("kept").select(
+        "doc_id._row")
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    kept = near_duplicates.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of each group of near copies, that with the smallest id."""
+    rows = docs.withColumn("_row", row_key())
+    groups = near_duplicates.near_duplicates(rows, id_col="_row").select(
+        F.col("doc_id").alias("_row"), "component_id")
+    kept = rows.select("_row", "doc_id").distinct().join(groups, "_row").groupBy(
+        "component_id").agg(F.min(F.struct(
+            F.col("doc_id").isNull().alias("_no_id"), "doc_id", "_row")).alias("_first"))
+    return rows.join(kept.select("_first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that sources come in their target shares.
 
-    Different texts with one id are all taken as often as the most taken of them.
+    Repeated rows are all taken as often as the most taken of them.
     """
-    times = mixing.mix_sources(docs).where("times > 0").groupBy("doc_id").agg(
-        F.max("times").alias("times"))
-    return docs.join(times, "doc_id").withColumn(
+    rows = docs.withColumn("_row", row_key())
+    times = mixing.mix_sources(rows, id_col="_row").where("times > 0").groupBy(
+        F.col("doc_id").alias("_row")).agg(F.max("times").alias("times"))
+    return rows.join(times, "_row").withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.columns)
 
 
