@@ -9,7 +9,7 @@ that of its sequence of classes times that of each word within its class.
    best, all words at once, as in distributed exchange clustering (Uszkoreit and
    Brants 2008). Only the table of classes by contexts is needed for that, so
    words stay spread over the cluster.
-3. Texts are dealt out in blocks of neighbouring ids, and each block gets the
+3. Texts are dealt out in blocks of about equal size, and each block gets the
    counts and classes of just the words that it has.
 
 Words seen once share a class that also stands for words never seen. Counts
@@ -28,6 +28,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -223,6 +224,18 @@ def _add_changes(batches: Iterator[pa.RecordBatch], chance: np.ndarray) -> Itera
                 [*batch.columns[:5], pa.array(score)], [*batch.schema.names[:5], "score"])
 
 
+def _deal(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Add the block of each text: a task's texts in their order, cut every ``size`` bytes."""
+    first, done = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        lengths = pa.compute.binary_length(batch["text"]).fill_null(0).to_numpy(
+            zero_copy_only=False).astype(np.int64)
+        block = first + (done + np.cumsum(lengths) - lengths) // size
+        done += int(lengths.sum())
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(block)],
+                                         [*batch.schema.names, "block"])
+
+
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct words of each block in the task."""
     kept: dict[int, list[np.ndarray]] = {}
@@ -269,12 +282,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
                             F.count_if(F.col("n") == 2)).first()
     totals = Totals(int(classes.sum()), *distinct, classes)
 
-    span = docs.agg(F.min("doc_id"), F.max("doc_id"), F.sum(F.octet_length("text"))).first()
-    n_blocks = (span[2] or 0) // BLOCK_BYTES + 1
-    width = ((span[1] or 0) - (span[0] or 0)) // n_blocks + 1
-    placed = docs.withColumn("block", F.coalesce(
-        F.floor((F.col("doc_id") - F.lit(span[0] or 0)) / width),
-        F.pmod(F.xxhash64("text"), F.lit(n_blocks))))
+    # Written, so that both sides of the join below see the same blocks.
+    placed = stored(docs.mapInArrow(
+        partial(_deal, size=BLOCK_BYTES),
+        "doc_id long, text string, held_out boolean, block long"), "blocks")
     vocabulary = placed.select("block", "text").mapInArrow(_vocabulary, "block long, word long")
     known = vocabulary.join(assigned, "word")
     sequences = stored(placed.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
