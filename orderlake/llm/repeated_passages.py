@@ -11,7 +11,8 @@ first, from a short common part to the full length:
 2. A stretch is the text that the strings of one anchor cover together. If an
    equal stretch exists elsewhere, all its strings repeat.
 3. Only where different stretches share an anchor, at the ends of a shared
-   passage, single strings are compared at full length.
+   passage, single strings are compared at full length: in groups of anchors,
+   or, for an anchor with very many stretches, as rows that any task can count.
 
 Rules for odd rows: a null text counts as an empty one; texts shorter than
 MIN_BYTES lose nothing. Rows that repeat a text lose all of it, whether or not
@@ -38,6 +39,8 @@ ANCHOR_BYTES = 73
 FILTER_BITS = 1 << 26
 # Text of the stretches that are compared in one group.
 GROUP_BYTES = 16 << 20
+# An anchor with more different stretches than this is in no group.
+MANY_STRETCHES = 4096
 ROW = ["row_id", "row_hash"]
 
 _SLICE = 1 << 20
@@ -114,9 +117,8 @@ def _repeated_stretches(batches: Iterator[pa.RecordBatch], bits) -> Iterator[pa.
                 [*ROW, "start", "strings", "anchor", "whole", "body"])
 
 
-def _compare(stretch: pa.Table) -> pa.Table:
-    """Which strings of different stretches occur more than once, as runs of starts."""
-    stretch = stretch.combine_chunks()
+def _strings(stretch: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and stretch of every string, and where the strings of each stretch begin."""
     bodies = stretch["body"].to_pylist()
     size = np.array([len(body) for body in bodies])
     offsets = np.concatenate(([0], np.cumsum(size)))
@@ -125,9 +127,16 @@ def _compare(stretch: pa.Table) -> pa.Table:
     begin = np.concatenate(([0], np.cumsum(strings)))
     starts = np.arange(begin[-1]) - begin[owner] + offsets[owner]
     hashes = SpanHasher(np.frombuffer(b"".join(bodies), np.uint8))(starts, starts + MIN_BYTES)
+    return hashes, owner, begin
+
+
+def _compare(stretch: pa.Table) -> pa.Table:
+    """Which strings of different stretches occur more than once, as runs of starts."""
+    stretch = stretch.combine_chunks()
+    hashes, owner, begin = _strings(stretch)
     order = np.argsort(hashes)
     same = hashes[order[1:]] == hashes[order[:-1]]
-    repeats = np.repeat(stretch["places"].to_numpy() > 1, strings)
+    repeats = (stretch["places"].to_numpy() > 1)[owner]
     repeats[order[1:][same]] = True
     repeats[order[:-1][same]] = True
     edge = np.diff(repeats.astype(np.int8), prepend=0, append=0) != 0
@@ -142,6 +151,45 @@ def _compare(stretch: pa.Table) -> pa.Table:
         "high": pa.array((runs[:, 1] - 1 - begin[of]).astype(np.int32))})
 
 
+def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every string of every stretch."""
+    for batch in batches:
+        for low in range(0, len(batch), 1000):
+            stretch = batch.slice(low, 1000)
+            hashes, owner, begin = _strings(stretch)
+            of = pa.array(owner)
+            yield pa.RecordBatch.from_arrays(
+                [*(stretch[name].take(of) for name in ("anchor", "whole", "places")),
+                 pa.array(signed(hashes)),
+                 pa.array((np.arange(len(owner)) - begin[owner]).astype(np.int32))],
+                ["anchor", "whole", "places", "string", "at"])
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of neighbouring starts in each stretch."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        owner = np.repeat(np.arange(len(batch)), batch["starts"].value_lengths().to_numpy())
+        at = batch["starts"].flatten().to_numpy()
+        at = at[np.lexsort((at, owner))]
+        first = np.flatnonzero(np.append(True, (np.diff(at) != 1) | (np.diff(owner) != 0)))
+        of = pa.array(owner[first])
+        yield pa.RecordBatch.from_arrays(
+            [batch["anchor"].take(of), batch["whole"].take(of), pa.array(at[first]),
+             pa.array(at[np.append(first[1:], len(at)) - 1])], ["anchor", "whole", "low", "high"])
+
+
+def _count_strings(stretch: DataFrame) -> DataFrame:
+    """The same as _compare, without a task that sees all stretches of an anchor."""
+    strings = stretch.select("anchor", "whole", "places", "body").mapInArrow(
+        _string_rows, "anchor long, whole long, places long, string long, at int")
+    repeated = strings.groupBy("anchor", "string").agg(F.sum("places").alias("n")).where("n > 1")
+    return attach(strings, repeated.drop("n"), ["anchor", "string"]).groupBy(
+        "anchor", "whole").agg(F.collect_list("at").alias("starts")).mapInArrow(
+        _runs, "anchor long, whole long, low int, high int")
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """Texts with a key, ROW, that differs between texts of one id and is never null."""
     doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
@@ -172,7 +220,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         F.count("*").alias("places"), F.first("body", ignorenulls=True).alias("body"),
         F.first("strings").alias("strings")), "distinct-stretches")
     kinds = distinct.groupBy("anchor").agg(F.count("*").alias("kinds"))
-    several = attach(distinct, kinds.where("kinds > 1"), ["anchor"])
+    several = attach(distinct, kinds.where(F.col("kinds").between(2, MANY_STRETCHES)), ["anchor"])
+    crowded = distinct.join(F.broadcast(kinds.where(F.col("kinds") > MANY_STRETCHES)), "anchor",
+                            "left_semi")
     n_bytes = distinct.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     compared = several.withColumn(
         "_group", F.pmod(F.xxhash64("anchor"), F.lit(n_bytes // GROUP_BYTES + 1))).select(
@@ -180,7 +230,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         _compare, "anchor long, whole long, low int, high int")
     alone = attach(distinct.where("places > 1"), kinds.where("kinds = 1"), ["anchor"]).select(
         "anchor", "whole", F.lit(0).alias("low"), (F.col("strings") - 1).alias("high"))
-    return attach(found.drop("body", "strings"), compared.union(alone), ["anchor", "whole"]).select(
+    return attach(found.drop("body", "strings"), compared.union(_count_strings(crowded)).union(alone),
+                  ["anchor", "whole"]).select(
         *ROW, (F.col("start") + F.col("low")).alias("low"),
         (F.col("start") + F.col("high") + MIN_BYTES).alias("high"))
 
