@@ -50,7 +50,7 @@ _MAY_BE_SPACE[:0x21] = True
 _MAY_BE_SPACE[[0x85, 0xA0, *range(0x80, 0x8B), 0x8E, 0x9F, 0xA8, 0xA9, 0xAF]] = True
 
 
-def _byte_of_character() -> dict[str, int]:
+def byte_of_character() -> dict[str, int]:
     """Byte-level vocabularies write printable bytes as themselves, others from U+0100 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
@@ -64,7 +64,7 @@ class ChunkedTokenizer:
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
         special = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        byte_of = _byte_of_character()
+        byte_of = byte_of_character()
         ranks = {bytes(byte_of[c] for c in token): i
                  for token, i in settings["model"]["vocab"].items() if token not in special}
         self._coder = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN,
