@@ -14,7 +14,8 @@ Ids equal those of the tokenizers library for the same file, with the special
 tokens' strings read as special tokens.
 
 Rules for odd rows: a null text counts as an empty one and has no ids. Repeated
-rows are encoded alike.
+rows are encoded alike. A text of any length is encoded whole, also one of white
+space alone. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import cache, partial
 
@@ -30,6 +32,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from orderlake.llm.tables import read_table
 from orderlake.llm.text import WHITE_SPACE, Block, blocks, rolling
@@ -38,11 +41,15 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 WINDOW_BYTES = 32
 CHUNK_BITS = 11           # a cut every 2 KB on average
 CACHE_BYTES = 32 << 20    # texts of the chunks that a task keeps
+# Runs of white space that tiktoken's split pattern needs too much memory for are longer
+# than this; texts with such runs are encoded by the tokenizers library.
+LONG_SPACE = 100_000
 
 # How the byte-level pre-tokenizer splits text.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
+_SPACES = re.compile(r"\s+")
 # Bytes that can end a character that counts as white space: ASCII white space
 # and controls, and the last bytes of the spaces beyond ASCII.
 _MAY_BE_SPACE = WHITE_SPACE.copy()
@@ -57,10 +64,20 @@ def byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+@cache
+def library_tokenizer(path: str) -> Tokenizer:
+    """The tokenizers library's own encoder of a file, loaded once in each process."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class ChunkedTokenizer:
     """Encodes texts by way of cached chunks."""
 
     def __init__(self, path: str):
+        self._path = path
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
         special = {token["content"]: token["id"] for token in settings["added_tokens"]}
@@ -77,7 +94,12 @@ class ChunkedTokenizer:
         self._known_bytes = 0
 
     def encode(self, text: bytes) -> np.ndarray:
-        return self._coder.encode_to_numpy(text.decode(), allowed_special=self._special)
+        characters = text.decode()
+        if len(characters) > LONG_SPACE and any(
+                run.end() - run.start() > LONG_SPACE for run in _SPACES.finditer(characters)):
+            ids = library_tokenizer(self._path).encode(characters, add_special_tokens=False).ids
+            return np.array(ids, np.uint32)
+        return self._coder.encode_to_numpy(characters, allowed_special=self._special)
 
     def decode(self, ids: np.ndarray) -> bytes:
         return self._coder.decode_bytes(ids.tolist())

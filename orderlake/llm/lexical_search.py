@@ -1,14 +1,15 @@
 """Ranked search for words, with hashed sketches of the documents' largest impacts.
 
-The index has one row per document: its sorted term hashes with their counts, and a
-sketch. The sketch folds all terms into ``SLOTS`` slots by hash and keeps the
-largest count in each. A document's impact grows with the count, so the sketch
-gives an upper bound of the document's score for any query.
+The index has one row per document: its sorted term hashes with their counts, and two
+sketches. A sketch folds all terms into ``SLOTS`` slots by a hash of its own and keeps
+the largest count in each. A term's impact grows with its count, so the lesser of the
+two slots of a term gives an upper bound of its impact.
 
-A search looks all queries of a block up in the sketches of many documents at once,
-as one matrix product. Each query then scores documents exactly, in order of
-falling bound, and stops where no bound can reach its k best any more. Tasks hand
-on the k best of each query; the best of those are the result.
+A search looks up the terms of a block of queries in the sketches of many documents at
+once; a matrix product turns what it finds into upper bounds of all scores. Each query
+then scores documents exactly, in order of falling bound, and stops where no bound can
+reach its k best any more. Tasks hand on the k best of each query; the best of those
+are the result.
 
 Score: the sum over the query's distinct terms of weight times impact, in whole
 numbers. The weight is ``floor(1000 * ln((2N + 2) / (2df + 1)))`` and the impact
@@ -43,11 +44,11 @@ from orderlake.llm.text import LOWER, NOT_ALPHANUMERIC, SpanHasher, blocks, sign
 
 TOP = 10
 SLOTS = 2048
-# Queries are searched in blocks of about so many terms.
-BLOCK_TERMS = 1 << 18
-BLOCK_QUERIES = 1024
-# Documents whose bounds are taken at once.
-BLOCK_DOCUMENTS = 1024
+# Queries are searched in blocks of at most so many, with about so many terms.
+BLOCK_QUERIES = 256
+BLOCK_TERMS = 1 << 14
+# Bounds are taken for as many documents at once as have so many impacts.
+BLOCK_IMPACTS = 1 << 22
 
 _INDEX = "doc_id long, n_terms long, terms array<long>, counts array<int>, sketch binary"
 _FOUND = "query int, doc_id long, score long"
@@ -57,11 +58,14 @@ _NO_ID = np.iinfo(np.int64).max
 
 
 def _slots(terms: np.ndarray) -> np.ndarray:
-    return (terms.view(np.uint64) % np.uint64(SLOTS)).view(np.int64)
+    """The slot of each term in the first sketch, and that in the second."""
+    hashes = terms.view(np.uint64)
+    return np.array([hashes % np.uint64(SLOTS), (hashes >> np.uint64(32)) % np.uint64(SLOTS)
+                     + np.uint64(SLOTS)]).astype(np.int64)
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch], sketches: bool) -> Iterator[pa.RecordBatch]:
-    """Distinct terms of each text, their counts, and the sketch of those."""
+    """Distinct terms of each text, their counts, and the sketches of those."""
     for batch in batches:
         for block in blocks(batch.column(1)):
             words = spans(block, NOT_ALPHANUMERIC[LOWER])
@@ -72,8 +76,9 @@ def _term_counts(batches: Iterator[pa.RecordBatch], sketches: bool) -> Iterator[
                 terms.append(own)
                 counts.append(times)
                 if sketches:
-                    sketch = np.zeros(SLOTS, np.uint8)
-                    np.maximum.at(sketch, _slots(own), np.minimum(times, _FULL).astype(np.uint8))
+                    sketch = np.zeros(2 * SLOTS, np.uint8)
+                    most = np.minimum(times, _FULL).astype(np.uint8)
+                    np.maximum.at(sketch, _slots(own).ravel(), np.tile(most, 2))
                     folded.append(sketch.tobytes())
             offsets = pa.array(np.cumsum([len(own) for own in terms], dtype=np.int32))
             yield pa.RecordBatch.from_arrays([
@@ -85,7 +90,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch], sketches: bool) -> Iterator[
 
 
 def index_terms(docs: DataFrame, sketches: bool = True) -> DataFrame:
-    """Per text: doc_id, n_terms, terms (sorted hashes), counts and a sketch of the counts."""
+    """Per text: doc_id, n_terms, terms (sorted hashes), counts and their sketches."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         partial(_term_counts, sketches=sketches), _INDEX)
 
@@ -104,18 +109,28 @@ def _count_holders(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iter
 
 @dataclass
 class QueryBlock:
-    """Queries searched together: their terms with weights, and the weights by slot."""
+    """Queries searched together, as hashes and weights of their terms."""
 
     terms: list[np.ndarray]
     weights: list[np.ndarray]
     n_documents: int
     all_terms: int
-    by_slot: np.ndarray = field(init=False)   # slots x queries
+    slots: np.ndarray = field(init=False)      # of all distinct terms, in both sketches
+    weighted: np.ndarray = field(init=False)   # distinct terms x queries
 
     def __post_init__(self):
-        self.by_slot = np.zeros((SLOTS, len(self.terms)))
+        every = np.unique(np.concatenate(self.terms))
+        self.slots = _slots(every)
+        self.weighted = np.zeros((len(every), len(self.terms)))
         for query, (terms, weights) in enumerate(zip(self.terms, self.weights, strict=True)):
-            np.add.at(self.by_slot[:, query], _slots(terms), weights)
+            self.weighted[np.searchsorted(every, terms), query] = weights
+
+    def bounds(self, sketches: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Scores that documents can't exceed: one row for each, one column per query."""
+        most = np.minimum(*(sketches[:, slots] for slots in self.slots))
+        impact = np.where(most == _FULL, _MOST_IMPACT, _impact(most, lengths[:, None]))
+        # Sums of whole numbers under 2 ** 53 are exact in doubles.
+        return (impact.astype(np.float64) @ self.weighted).astype(np.int64)
 
     def lengths(self, n_terms: np.ndarray) -> np.ndarray:
         """The part of the impact that a document's length decides, 8 * m."""
@@ -149,19 +164,18 @@ def _search(batches: Iterator[pa.RecordBatch], shared, top: int) -> Iterator[pa.
     """The best documents of a task for each query of the block."""
     queries: QueryBlock = shared.value
     best = [_Best(top) for _ in queries.terms]
+    at_once = max(1, BLOCK_IMPACTS // max(1, len(queries.weighted)))
     for whole in batches:
-        for start in range(0, whole.num_rows, BLOCK_DOCUMENTS):
-            batch = whole.slice(start, BLOCK_DOCUMENTS)
+        for start in range(0, whole.num_rows, at_once):
+            batch = whole.slice(start, at_once)
             ids = batch.column(0).fill_null(_NO_ID).to_numpy()
             lengths = queries.lengths(batch.column(1).to_numpy())
             terms, counts = (batch.column(k).flatten().to_numpy() for k in (2, 3))
             offsets = np.concatenate(([0], np.cumsum(
                 batch.column(2).value_lengths().to_numpy())))
             sketches = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(
-                -1, SLOTS)
-            most = np.where(sketches == _FULL, _MOST_IMPACT, _impact(sketches, lengths[:, None]))
-            # Sums of whole numbers under 2 ** 53 are exact in doubles.
-            bounds = (most.astype(np.float64) @ queries.by_slot).astype(np.int64)
+                -1, 2 * SLOTS)
+            bounds = queries.bounds(sketches, lengths)
             for query, found in enumerate(best):
                 own = bounds[:, query]
                 least = -found.rows[-1][0] if len(found.rows) == top else 1
@@ -220,9 +234,10 @@ def search(index: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
         holders = dict(map(tuple, index.select("terms").mapInArrow(
             partial(_count_holders, terms=every), "term long, holders long").groupBy("term").agg(
             F.sum("holders")).collect()))
-        weights = [np.array([math.floor(1000 * math.log(
-            (2 * documents + 2) / (2 * holders.get(term, 0) + 1))) for term in own.tolist()], np.int64)
-            for own in terms]
+        # A term that no document holds adds nothing to a score.
+        terms = [own[[term in holders for term in own.tolist()]] for own in terms]
+        weights = [np.array([math.floor(1000 * math.log((2 * documents + 2) / (2 * holders[term] + 1)))
+                             for term in own.tolist()], np.int64) for own in terms]
         shared = spark.sparkContext.broadcast(QueryBlock(terms, weights, documents, all_terms))
         found = index.mapInArrow(partial(_search, shared=shared, top=top), _FOUND)
         ranks = Window.partitionBy("query").orderBy(

@@ -89,10 +89,12 @@ def test_bounds_leave_few_documents_to_score(spark, monkeypatch):
         value = lexical_search.QueryBlock([np.sort(np.array([5, 9]))], [np.array([3, 4000])], 2000, 9000)
 
     rng = np.random.default_rng(0)
-    sketches = np.zeros((2000, lexical_search.SLOTS), np.uint8)
-    sketches[:, 5] = 1
-    sketches[rng.integers(0, 2000, 30), 9] = 1
-    held = [[5, 9] if sketch[9] else [5] for sketch in sketches]
+    sketches = np.zeros((2000, 2 * lexical_search.SLOTS), np.uint8)
+    rare = np.isin(np.arange(2000), rng.integers(0, 2000, 30))
+    for term, held in [(5, np.full(2000, True)), (9, rare)]:
+        for slot in lexical_search._slots(np.array([term])):
+            sketches[held, slot] = 1
+    held = [[5, 9] if both else [5] for both in rare]
     batch = lexical_search.pa.RecordBatch.from_pydict({
         "doc_id": np.arange(2000), "n_terms": np.full(2000, 4), "terms": held,
         "counts": [lexical_search.np.ones(len(own), np.int32) for own in held],
