@@ -149,14 +149,15 @@ def write_gold(spark: SparkSession, tables_dir: str, with_top_products: bool = T
     mart rows and don't run Bronze to Gold again.
     """
     run = new_run_dir(spark, "gold")
-    lines = silver.clean_order_lines(bronze_order_items(spark, tables_dir))
+    items = bronze_order_items(spark, tables_dir)
+    lines = silver.clean_order_lines(items)
     if not with_top_products:
         orders = silver.silver_orders(bronze_orders(spark, tables_dir),
                                       columns=gold.ORDER_COLUMNS_FOR_GOLD)
         return _stored(gold.sales_monthly_by_region(lines, orders), f"{run}/sales"), None
     orders = stored_silver_orders(spark, tables_dir, gold.ORDER_COLUMNS_FOR_GOLD)
     return (_stored(gold.sales_monthly_by_region(lines, orders), f"{run}/sales"),
-            _stored(gold.top_products_monthly(gold.enrich_lines(lines, orders), k=10),
+            _stored(gold.top_products_monthly(gold.enriched_order_lines(items, orders), k=10),
                     f"{run}/top_products"))
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def find_orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of child whose keys match no row of parent (anti join)."""
     return child.join(parent.select(*keys), list(keys), "left_anti")
@@ -22,3 +23,16 @@ def null_or_missing_in(child: DataFrame, parent_keys: DataFrame, key: str) -> Da
 def require_match(col: str, message: str) -> Column:
     """col, raising an error (and failing the job) when it is null."""
     return F.when(F.col(col).isNull(), F.raise_error(F.lit(message))).otherwise(F.col(col))
+
+
+def attach(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a summary of their groups, where one group may be huge.
+
+    The summary is already dealt out by its keys, and a join on just those
+    would keep that layout, which adaptive execution can't split. The added
+    hash key makes both sides shuffle for this join, so it can split the rows
+    of a hot group over many tasks.
+    """
+    spread = F.xxhash64(*keys)
+    return rows.withColumn("_spread", spread).join(
+        groups.withColumn("_spread", spread), ["_spread", *keys], how).drop("_spread")

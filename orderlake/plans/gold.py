@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import (line_gross, line_net, order_month, order_year,
                                  safe_ratio, sum_or_zero)
-from orderlake.plans.silver import SILVER_ORDERS_SQL, BRONZE_ORDER_ITEMS_SQL, clean_order_lines
+from orderlake.plans.silver import BRONZE_ORDER_ITEMS_SQL, SILVER_ORDERS_SQL, order_lines_to_join
 
 MONTH = ["year", "month"]
 # Columns of a Silver order that the Gold layer reads.
@@ -54,7 +54,7 @@ def enriched_order_lines(bronze_items: DataFrame, silver: DataFrame) -> DataFram
     the Silver lines (the inner join drops the same orphans the Silver semi
     join drops), with a single shuffle of the lines on order_id.
     """
-    return enrich_lines(clean_order_lines(bronze_items), silver)
+    return enrich_lines(order_lines_to_join(bronze_items, silver), silver)
 
 
 def orders_count_by_region_month(silver: DataFrame) -> DataFrame:

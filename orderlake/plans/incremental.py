@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake import schemas
+from orderlake.operators.joins import attach
 from orderlake.plans import silver
 from orderlake.plans.gold import with_year_month
 from orderlake.sources.bronze import snapshot_scan, write_partitioned
@@ -80,7 +81,7 @@ def month_first_load_dates(bronze_orders: DataFrame, bronze_items: DataFrame) ->
         "order_id", "year", "month", F.col("ingestion_date").alias("order_landed"))
     lines = silver.clean_order_lines(bronze_items).select(
         "order_id", F.col("ingestion_date").alias("line_landed"))
-    pairs = lines.join(orders, "order_id", "inner")
+    pairs = attach(lines, orders, ["order_id"])
     return pairs.groupBy("year", "month").agg(
         F.min(F.greatest("line_landed", "order_landed")).alias("first_load_date"))
 

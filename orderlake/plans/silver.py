@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.functions import NULL_TOKENS
+from orderlake.operators.bloom import drop_unmatched
 from orderlake.operators.cleaning import (clip_discount, drop_missing_keys, fill_unknown,
                                           filter_positive, positive)
 from orderlake.operators.dedup import first_position, keep_first
+from orderlake.operators.joins import attach
 
 ORDER_KEYS = ["order_id", "order_ts", "customer_id"]
 FILLED_COLUMNS = ["region", "payment_method"]
@@ -56,14 +58,21 @@ def clean_order_lines(bronze_items: DataFrame) -> DataFrame:
     return clip_discount(filter_positive(bronze_items, ["quantity", "unit_price"]))
 
 
-def silver_order_items(bronze_items: DataFrame, silver: DataFrame) -> DataFrame:
-    """Clean lines whose order is a Silver order (semi join on order_id).
+def order_lines_to_join(bronze_items: DataFrame, silver: DataFrame) -> DataFrame:
+    """Clean lines without nearly all orphans, to be joined to Silver orders.
 
-    Where silver is a stored table, adaptive execution splits a hot order id.
+    Orphan lines go where they are read, so a hot orphan id is never shuffled.
+    silver should be a stored table; adaptive execution then also splits the
+    lines of a hot order.
     """
-    lines = clean_order_lines(bronze_items)
-    return (lines.join(silver.select("order_id"), "order_id", "left_semi")
-                 .select(*schemas.ORDER_ITEM_COLUMNS))
+    return drop_unmatched(clean_order_lines(bronze_items), silver, "order_id")
+
+
+def silver_order_items(bronze_items: DataFrame, silver: DataFrame) -> DataFrame:
+    """Clean lines whose order is a Silver order (semi join on order_id)."""
+    return (order_lines_to_join(bronze_items, silver)
+            .join(silver.select("order_id"), "order_id", "left_semi")
+            .select(*schemas.ORDER_ITEM_COLUMNS))
 
 
 def order_rejection_reason() -> F.Column:
@@ -83,7 +92,7 @@ def quarantine_bad_orders(bronze_orders: DataFrame) -> DataFrame:
     partition is recomputed, since file splits and their row order are
     fixed); per order, one aggregate finds the smallest (position, id), and
     every other valid row is listed. The aggregate is partial before the
-    shuffle and the join back is split by adaptive skew handling, so an order
+    shuffle and adaptive execution can split the join back, so an order
     (or a group of copies) holding a large share of all rows never lands
     whole in one task.
     """
@@ -94,7 +103,7 @@ def quarantine_bad_orders(bronze_orders: DataFrame) -> DataFrame:
     valid = (tagged.where(F.col("reason").isNull())
              .select("order_id", *FILE_ORDER, F.monotonically_increasing_id().alias("_row")))
     kept = first_position(valid, ["order_id"], FILE_ORDER + ["_row"], alias="kept")
-    duplicates = (valid.join(kept, "order_id")
+    duplicates = (attach(valid, kept, ["order_id"])
                   .where(F.struct(*[F.col(c) for c in FILE_ORDER + ["_row"]]) != F.col("kept"))
                   .select(*FILE_ORDER, "order_id", F.lit("duplicate").alias("reason")))
     return rejected.unionByName(duplicates.select(*out))
