@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import attach as attach
 from orderlake.session import new_run_dir
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -25,19 +26,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def attach(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join rows to a summary of their groups, where one group may be huge.
-
-    The summary is already dealt out by its keys, and a join on just those
-    would keep that layout, which adaptive execution can't split. The added
-    hash key makes both sides shuffle for this join, so it can split the rows
-    of a hot group over many tasks.
-    """
-    spread = F.xxhash64(*keys)
-    return rows.withColumn("_spread", spread).join(
-        groups.withColumn("_spread", spread), ["_spread", *keys], how).drop("_spread")
-
-
 def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """A number for each row that is never null and that only rows of equal id and text share."""
     return F.xxhash64(doc_id, text)
