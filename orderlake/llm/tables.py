@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import attach as attach
 from orderlake.session import new_run_dir
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
