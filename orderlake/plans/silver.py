@@ -84,8 +84,18 @@ def order_rejection_reason() -> F.Column:
              .when(F.col("customer_id").isNull(), "missing_customer_id"))
 
 
+def checked_orders(bronze_orders: DataFrame) -> DataFrame:
+    """Position, order id and rejection reason of every landed order row."""
+    return bronze_orders.select(*FILE_ORDER, "order_id", order_rejection_reason().alias("reason"))
+
+
 def quarantine_bad_orders(bronze_orders: DataFrame) -> DataFrame:
-    """Every landed order row that Silver does not keep, with the reason.
+    """Every landed order row that Silver does not keep, with the reason."""
+    return rejected_rows(checked_orders(bronze_orders))
+
+
+def rejected_rows(checked: DataFrame) -> DataFrame:
+    """Rows of ``checked_orders`` that Silver does not keep, with the reason.
 
     Valid rows other than the kept one are 'duplicate', including extra exact
     copies of the kept row. Each row gets an id at the scan (stable when a
@@ -97,10 +107,9 @@ def quarantine_bad_orders(bronze_orders: DataFrame) -> DataFrame:
     whole in one task.
     """
     out = ["row_seq", "ingestion_date", "order_id", "reason"]
-    tagged = bronze_orders.withColumn("reason", order_rejection_reason())
-    rejected = tagged.where(F.col("reason").isNotNull()).select(*out)
+    rejected = checked.where(F.col("reason").isNotNull()).select(*out)
 
-    valid = (tagged.where(F.col("reason").isNull())
+    valid = (checked.where(F.col("reason").isNull())
              .select("order_id", *FILE_ORDER, F.monotonically_increasing_id().alias("_row")))
     kept = first_position(valid, ["order_id"], FILE_ORDER + ["_row"], alias="kept")
     duplicates = (attach(valid, kept, ["order_id"])

@@ -18,13 +18,17 @@ from pyspark.sql import SparkSession
 # Settings a data team would put in spark-defaults for these jobs: adaptive
 # execution coalesces small shuffles, splits skewed join partitions (the orphan
 # order id and the hot product) and turns small joins into broadcasts at run
-# time, after measuring the real size of the smaller side.
+# time, after measuring the real size of the smaller side. RocksDB keeps the state
+# of streams on disk, so it isn't limited by executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

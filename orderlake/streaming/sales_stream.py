@@ -1,21 +1,14 @@
 """The region-month sales mart kept current while orders and lines stream in.
 
-Orders and order lines arrive as two streams, unioned into one so that each
-micro-batch sees the new rows of both. Per batch:
-
-  * new order rows are merged into the kept Silver orders (as in
-    ``silver_stream``), giving the orders newly kept by this batch;
-  * new clean lines are summed per order. Sums whose order is kept (now or
-    earlier) contribute to the mart; the others are written as pending;
-  * pending sums of earlier batches whose order was kept by this batch
-    contribute. They need no removal: an order is newly kept only once.
-
-Each (line, order) pair therefore contributes exactly once, in the batch where
-the later of the two arrives, and a line whose order never becomes clean never
-counts. Contributions are written per batch (items, gross, net, lines, newly
-kept orders per region-month); the mart is their sum. Every batch overwrites
-only its own partitions and reads only earlier ones, so a replay after a
-restart writes the same rows.
+Orders and order lines arrive as two streams, unioned into one. Spark keeps, as the
+state of a streaming aggregation, each order's first valid row and the sums of its
+clean lines. A batch reads and updates only the state of the orders it holds. Lines
+may come before or after their order: their sums wait in its state, and lines of an
+order that never becomes clean never count.
+
+Each batch appends the current sums of the clean orders that it touched to a log, one
+partition per batch. The mart adds up every order's latest row in that log. After a
+restart, a batch that wasn't committed runs again and replaces its own partition.
 """
 
 from __future__ import annotations
@@ -25,106 +18,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import schemas
-from orderlake.functions import line_gross, line_net, safe_ratio
+from orderlake.functions import line_gross, line_net, safe_ratio, sum_or_zero
 from orderlake.plans import gold, silver
 from orderlake.sources.bronze import land_bronze_order_items, land_bronze_orders
-from orderlake.streaming.silver_stream import (KEPT_SCHEMA, merge_orders_batch, read_batches,
-                                               write_batch)
+from orderlake.streaming.silver_stream import read_batches, start_batches
 
-KIND = "_kind"
-PENDING_SCHEMA = ("order_id string, items_sold bigint, gross_revenue decimal(38,2), "
-                  "net_revenue decimal(38,4), lines bigint, batch bigint")
-CONTRIB_SCHEMA = ("region string, year int, month int, items_sold bigint, "
-                  "gross_revenue decimal(38,2), net_revenue decimal(38,4), lines bigint, "
-                  "orders_count bigint, batch bigint")
+SUMS_SCHEMA = ("order_id string, region string, order_ts timestamp_ntz, lines bigint, "
+               "items_sold bigint, gross_revenue decimal(38,2), net_revenue decimal(38,4), "
+               "batch bigint")
 
 
 def union_landings(raw_orders: DataFrame, raw_items: DataFrame) -> DataFrame:
-    """One stream carrying both landings, told apart by a kind column."""
-    return (raw_orders.withColumn(KIND, F.lit("order"))
-            .unionByName(raw_items.withColumn(KIND, F.lit("item")), allowMissingColumns=True))
+    """Valid orders and clean lines as one stream; lines have no order_ts."""
+    orders = silver.valid_orders(land_bronze_orders(raw_orders)).select(
+        *gold.ORDER_COLUMNS_FOR_GOLD, *silver.FILE_ORDER)
+    lines = silver.clean_order_lines(land_bronze_order_items(raw_items)).select(
+        "order_id", "quantity", "unit_price", "discount_pct").where("order_id is not null")
+    return orders.unionByName(lines, allowMissingColumns=True)
 
 
-def _order_sums(lines: DataFrame) -> DataFrame:
-    """Clean lines summed per order, so that a hot order id is one row."""
+def order_sums(landings: DataFrame) -> DataFrame:
+    """Per clean order: its region and time, and the sums of its lines so far."""
     gross = line_gross("quantity", "unit_price")
-    return lines.groupBy("order_id").agg(
+    row = F.struct(*silver.FILE_ORDER, "region", "order_ts")
+    return landings.groupBy("order_id").agg(
+        F.min(F.when(F.col("order_ts").isNotNull(), row)).alias("first"),
+        F.count("quantity").alias("lines"),
         F.sum("quantity").cast("bigint").alias("items_sold"),
         F.sum(gross).cast("decimal(38,2)").alias("gross_revenue"),
         F.sum(line_net(gross, "discount_pct")).cast("decimal(38,4)").alias("net_revenue"),
-        F.count(F.lit(1)).alias("lines"))
-
-
-def _contributions(sums: DataFrame, orders: DataFrame) -> DataFrame:
-    return gold.with_year_month(sums.join(orders, "order_id")).groupBy(*gold.REGION_MONTH).agg(
-        F.sum("items_sold").alias("items_sold"),
-        F.sum("gross_revenue").cast("decimal(38,2)").alias("gross_revenue"),
-        F.coalesce(F.sum("net_revenue"), F.lit(0)).cast("decimal(38,4)").alias("net_revenue"),
-        F.sum("lines").alias("lines"))
-
-
-def merge_sales_batch(spark: SparkSession, batch: DataFrame, state_root: str,
-                      batch_id: int) -> None:
-    order_cols = [f.name for f in schemas.RAW_ORDERS.fields]
-    item_cols = [f.name for f in schemas.RAW_ORDER_ITEMS.fields]
-    bronze_orders = land_bronze_orders(batch.where(F.col(KIND) == "order").select(*order_cols))
-    new_sums = _order_sums(silver.clean_order_lines(
-        land_bronze_order_items(batch.where(F.col(KIND) == "item").select(*item_cols))))
-
-    orders_root = f"{state_root}/orders"
-    new_orders = merge_orders_batch(spark, bronze_orders, orders_root, batch_id)
-    kept = read_batches(spark, f"{orders_root}/kept", KEPT_SCHEMA).where(
-        F.col("batch") <= F.lit(batch_id))
-    kept_orders = kept.select(*gold.ORDER_COLUMNS_FOR_GOLD).join(
-        new_sums.select("order_id"), "order_id", "left_semi")
-    fresh_orders = new_orders.select(*gold.ORDER_COLUMNS_FOR_GOLD)
-
-    pending_root = f"{state_root}/pending_lines"
-    pending = read_batches(spark, pending_root, PENDING_SCHEMA, before=batch_id).drop("batch")
-
-    from_new = _contributions(new_sums, kept_orders)
-    from_pending = _contributions(pending, fresh_orders)
-    counts = gold.orders_count_by_region_month(fresh_orders).withColumn(
-        "orders_count", F.col("orders_count").cast("bigint"))
-    zero = {"items_sold": F.lit(0).cast("bigint"),
-            "gross_revenue": F.lit(0).cast("decimal(38,2)"),
-            "net_revenue": F.lit(0).cast("decimal(38,4)"), "lines": F.lit(0).cast("bigint")}
-    contrib = (from_new.withColumn("orders_count", F.lit(0).cast("bigint"))
-               .unionByName(from_pending.withColumn("orders_count", F.lit(0).cast("bigint")))
-               .unionByName(counts.withColumns(zero)))
-    write_batch(contrib, f"{state_root}/contributions", batch_id)
-
-    write_batch(new_sums.join(kept_orders.select("order_id"), "order_id", "left_anti"),
-                pending_root, batch_id)
+    ).where("first is not null").select(
+        "order_id", "first.region", "first.order_ts", "lines", "items_sold", "gross_revenue",
+        "net_revenue")
 
 
 def start_sales_stream(raw_orders_stream: DataFrame, raw_items_stream: DataFrame,
                        state_root: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
-    spark = raw_orders_stream.sparkSession
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            merge_sales_batch(spark, batch, state_root, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = (union_landings(raw_orders_stream, raw_items_stream).writeStream
-              .foreachBatch(merge).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    """Start the stream from raw orders and lines to the sums of each clean order."""
+    return start_batches(order_sums(union_landings(raw_orders_stream, raw_items_stream)),
+                         f"{state_root}/order-sums", checkpoint, available_now, "update")
 
 
 def streamed_sales_mart(spark: SparkSession, state_root: str) -> DataFrame:
-    """The mart as the sum of all batch contributions so far."""
-    contrib = read_batches(spark, f"{state_root}/contributions", CONTRIB_SCHEMA)
-    mart = contrib.groupBy(*gold.REGION_MONTH).agg(
+    """The sales mart of all landings so far."""
+    log = read_batches(spark, f"{state_root}/order-sums", SUMS_SCHEMA)
+    values = [c for c in log.columns if c not in ("order_id", "batch")]
+    latest = log.groupBy("order_id").agg(
+        F.max_by(F.struct(*values), "batch").alias("latest")).select("latest.*")
+    return gold.with_year_month(latest).groupBy(*gold.REGION_MONTH).agg(
+        F.sum("lines").alias("lines"),
         F.sum("items_sold").cast("bigint").alias("items_sold"),
         F.sum("gross_revenue").cast("decimal(20,2)").alias("gross_revenue"),
-        F.sum("net_revenue").cast("decimal(22,4)").alias("net_revenue"),
-        F.sum("lines").alias("lines"),
-        F.sum("orders_count").cast("bigint").alias("orders_count"))
-    return mart.where(F.col("lines") > 0).select(
+        sum_or_zero("net_revenue", "decimal(22,4)").alias("net_revenue"),
+        F.count(F.lit(1)).cast("bigint").alias("orders_count"),
+    ).where("lines > 0").select(
         *gold.REGION_MONTH, "items_sold", "gross_revenue", "net_revenue", "orders_count",
         safe_ratio("net_revenue", "orders_count").cast("double").alias("aov_net"))

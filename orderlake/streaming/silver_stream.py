@@ -1,17 +1,20 @@
 """Silver orders kept current while order landings arrive as a stream.
 
-Each micro-batch is merged into an append-only table of kept orders,
-partitioned by batch id: the batch's first valid row per order is kept unless
-an earlier batch already kept that order. Landings arrive in ascending day
-order, so the first batch to see a valid row of an order holds its first row
-in file order, and a later landing never replaces it.
-
-Each batch looks its own order ids up in the kept table, of which it reads the
-id column only.
-
-Exactly once: Structured Streaming re-runs an uncommitted batch with the same
-id and the same input after a restart. The batch reads only the partitions of
-earlier batches and overwrites its own, so a replay writes the same rows.
+Spark keeps the first valid row of each order as the state of a streaming
+aggregation, found by its position in file order. A batch reads and updates only the
+state of the orders it holds, however many have landed before, and the rows of a
+landing day may come in any order and in any number of batches.
+
+Rows that a batch brought forward are appended to a log, one partition per batch. An
+order is in the log more than once when a row with an earlier position followed, or
+when it landed again; reading keeps the first. A second stream logs the position,
+order id and fault of every landed row, from which the quarantine follows.
+
+Exactly once: after a restart, Spark runs a batch that wasn't committed again with the
+same id and the same input, and the batch replaces its own partition.
+
+On a cluster, keep the state in RocksDB (``orderlake.session`` sets it), so that its
+size isn't limited by executor memory.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import schemas
+from orderlake.operators.dedup import keep_first
 from orderlake.plans import silver
 from orderlake.sources.bronze import land_bronze_orders
 from orderlake.sources.tables import table_exists
@@ -30,8 +34,8 @@ KEPT_COLUMNS = schemas.SILVER_ORDER_COLUMNS + ["row_seq"]
 KEPT_ROW_SCHEMA = T.StructType(list(schemas.SILVER_ORDERS.fields)
                                + [T.StructField("row_seq", T.LongType())])
 KEPT_SCHEMA = T.StructType(list(KEPT_ROW_SCHEMA.fields) + [T.StructField("batch", T.LongType())])
-QUARANTINE_SCHEMA = ("row_seq bigint, ingestion_date date, order_id string, reason string, "
-                     "batch bigint")
+CHECKED_SCHEMA = ("ingestion_date date, row_seq bigint, order_id string, reason string, "
+                  "batch bigint")
 
 
 def read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
@@ -47,56 +51,37 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
 
-def kept_among(spark: SparkSession, kept_root: str, ids: DataFrame,
-               before: int | None = None) -> DataFrame:
-    """The ids of ``ids`` that the kept-orders table already holds."""
-    kept = read_batches(spark, kept_root, KEPT_SCHEMA, before=before).select("order_id")
-    return kept.join(ids.select("order_id"), "order_id", "left_semi")
-
-
-def merge_orders_batch(spark: SparkSession, bronze_batch: DataFrame, state_root: str,
-                       batch_id: int) -> DataFrame:
-    """Merge one batch of Bronze orders; returns the orders newly kept by it."""
-    kept_root = f"{state_root}/kept"
-    candidates = silver.silver_orders(bronze_batch, columns=KEPT_COLUMNS)
-    earlier = kept_among(spark, kept_root, candidates, before=batch_id)
-    new = candidates.join(earlier, "order_id", "left_anti")
-    write_batch(new, kept_root, batch_id)
-    kept_now = spark.read.schema(KEPT_ROW_SCHEMA).parquet(f"{kept_root}/batch={batch_id}")
-
-    already = (candidates.join(earlier, "order_id", "left_semi")
-               .select("row_seq", "ingestion_date", "order_id",
-                       F.lit("duplicate").alias("reason")))
-    quarantine = silver.quarantine_bad_orders(bronze_batch).unionByName(already)
-    write_batch(quarantine, f"{state_root}/quarantine", batch_id)
-    return kept_now
+def start_batches(rows: DataFrame, root: str, checkpoint: str, available_now: bool,
+                  output_mode: str = "append") -> StreamingQuery:
+    """Write each batch of a stream to a partition of its own."""
+    writer = (rows.writeStream.outputMode(output_mode)
+              .foreachBatch(lambda batch, batch_id: write_batch(batch, root, batch_id))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def start_silver_orders_stream(raw_orders_stream: DataFrame, state_root: str,
                                checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the stream from raw order landings into the kept-orders table."""
-    spark = raw_orders_stream.sparkSession
-    bronze_stream = land_bronze_orders(raw_orders_stream)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            merge_orders_batch(spark, batch, state_root, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = (bronze_stream.writeStream.foreachBatch(merge)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    """Start the stream from raw order landings to Silver orders."""
+    first = silver.silver_orders(land_bronze_orders(raw_orders_stream), columns=KEPT_COLUMNS)
+    return start_batches(first, f"{state_root}/kept", f"{checkpoint}/kept", available_now, "update")
+
+
+def start_quarantine_stream(raw_orders_stream: DataFrame, state_root: str,
+                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the stream from raw order landings to the quarantine of rejected rows."""
+    checked = silver.checked_orders(land_bronze_orders(raw_orders_stream))
+    return start_batches(checked, f"{state_root}/checked", f"{checkpoint}/checked", available_now)
 
 
 def streamed_silver_orders(spark: SparkSession, state_root: str) -> DataFrame:
-    """The Silver orders the stream has kept so far."""
-    return (read_batches(spark, f"{state_root}/kept", KEPT_SCHEMA)
-            .select(*schemas.SILVER_ORDER_COLUMNS))
+    """The Silver orders of all landings so far."""
+    kept = read_batches(spark, f"{state_root}/kept", KEPT_SCHEMA).drop("batch")
+    return keep_first(kept, ["order_id"], silver.FILE_ORDER).select(*schemas.SILVER_ORDER_COLUMNS)
 
 
 def streamed_quarantine(spark: SparkSession, state_root: str) -> DataFrame:
-    """Landed order rows the stream did not keep, with the reason."""
-    return read_batches(spark, f"{state_root}/quarantine", QUARANTINE_SCHEMA).drop("batch")
+    """Landed order rows that aren't Silver orders, with the reason."""
+    return silver.rejected_rows(
+        read_batches(spark, f"{state_root}/checked", CHECKED_SCHEMA).drop("batch"))

@@ -99,6 +99,7 @@ def test_silver_stream_resumes_and_matches_batch(spark, tmp_path):
     _feed(raw_orders, feed, [D3], first_index=2)  # the third day lands after a stop
     stream = spark.readStream.schema(schemas.RAW_ORDERS).option("maxFilesPerTrigger", 1).parquet(feed)
     silver_stream.start_silver_orders_stream(stream, state, ckpt).awaitTermination()
+    silver_stream.start_quarantine_stream(stream, state, ckpt).awaitTermination()
     expected = silver.silver_orders(bronze.land_bronze_orders(raw_orders))
     assert first_run == 3
     assert_same_rows(silver_stream.streamed_silver_orders(spark, state).collect(),
@@ -107,6 +108,57 @@ def test_silver_stream_resumes_and_matches_batch(spark, tmp_path):
     assert silver_stream.streamed_quarantine(spark, state).count() + expected.count() == landed
 
 
+def test_streams_take_the_rows_of_a_day_in_any_order(spark, tmp_path):
+    # The landings in small files, the rows of each day in random order, and one day in five
+    # batches; both streams stop halfway and go on from their checkpoints.
+    raw_orders, raw_items = _raw(spark)
+    more = [(f"O{k % 7 + 10}", f"2024-02-0{k % 7 + 1} 10:00:00", f"C{k}", "West", "Card", "Completed",
+             "EUR", D3, 100 + k) for k in range(40)]
+    raw_orders = raw_orders.union(spark.createDataFrame(more, schemas.RAW_ORDERS))
+    raw_items = raw_items.union(spark.createDataFrame(
+        [(f"O{k % 9 + 10}", 1, "P1", 1, D("2.00"), None, D3, 200 + k) for k in range(30)],
+        schemas.RAW_ORDER_ITEMS))
+    orders_feed, items_feed = str(tmp_path / "orders"), str(tmp_path / "items")
+    state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    read = lambda path, schema: (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+                                 .parquet(path))
+    landed = 0
+    for part in range(2):
+        for feed, rows in [(orders_feed, raw_orders), (items_feed, raw_items)]:
+            for day in [D1, D2] if part == 0 else [D3]:
+                for dealt in rows.where(F.col("ingestion_date") == day).randomSplit([1.0] * 5, 7):
+                    dealt.orderBy(F.rand(3)).coalesce(1).write.mode("append").parquet(feed)
+        silver_stream.start_silver_orders_stream(
+            read(orders_feed, schemas.RAW_ORDERS), state, ckpt).awaitTermination()
+        sales_stream.start_sales_stream(
+            read(orders_feed, schemas.RAW_ORDERS), read(items_feed, schemas.RAW_ORDER_ITEMS),
+            state, f"{ckpt}/sales").awaitTermination()
+        kept = silver_stream.streamed_silver_orders(spark, state)
+        assert kept.count() > landed
+        landed = kept.count()
+    s = silver.silver_orders(bronze.land_bronze_orders(raw_orders))
+    assert_same_rows(kept.collect(), s.collect())
+    lines = silver.clean_order_lines(bronze.land_bronze_order_items(raw_items))
+    assert_same_rows(sales_stream.streamed_sales_mart(spark, state).collect(),
+                     gold.sales_monthly_by_region(lines, s).collect())
+
+
+def test_a_batch_writes_only_the_orders_it_holds(spark, tmp_path):
+    feed, state = str(tmp_path / "feed"), str(tmp_path / "state")
+    for k in range(4):   # made-up landings: 50 new orders a day, and order 0 again
+        rows = [(f"O{n}", "2024-01-01 10:00:00", "C", "West", "Card", "Completed", "EUR",
+                 D1 + dt.timedelta(days=k), 100 * k + n) for n in [0, *range(50 * k, 50 * k + 50)]]
+        spark.createDataFrame(rows, schemas.RAW_ORDERS).coalesce(1).write.mode("append").parquet(feed)
+    stream = spark.readStream.schema(schemas.RAW_ORDERS).option("maxFilesPerTrigger", 1).parquet(feed)
+    query = silver_stream.start_silver_orders_stream(stream, state, str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    updated = [p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress]
+    assert max(updated) <= 51
+    log = silver_stream.read_batches(spark, f"{state}/kept", silver_stream.KEPT_SCHEMA)
+    assert max(r["count"] for r in log.groupBy("batch").count().collect()) <= 51
+    assert silver_stream.streamed_silver_orders(spark, state).count() == 200
+
+
 def test_sales_stream_matches_batch_mart(spark, tmp_path):
     raw_orders, raw_items = _raw(spark)
     feeds = {name: str(tmp_path / name) for name in ["orders", "items"]}
