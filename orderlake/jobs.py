@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.operators import generate
-from orderlake.plans import (analytics, behaviour, detail_star, gold, incremental, pipeline,
-                             quality, reports, silver, warehouse)
+from orderlake.plans import (analytics, behaviour, detail_star, gold, incremental,
+                             incremental_gold, pipeline, quality, reports, silver, warehouse)
 from orderlake.session import new_run_dir
 from orderlake.sources import bronze, files, tables
 
@@ -484,6 +484,30 @@ def incremental_silver_orders(spark: SparkSession, tables_dir: str,
     return incremental.read_silver_state(spark, state)
 
 
+def incremental_sales_monthly(spark: SparkSession, tables_dir: str,
+                              day: dt.date = DEFAULT_LANDING_DAY) -> DataFrame:
+    """Rows of the sales mart that one landing day adds or changes.
+
+    No state is stored yet, so the job first builds it from the landings before
+    ``day``, as one landing. Later landings are never read.
+    """
+    run = new_run_dir(spark, "incremental")
+    orders, items = bronze_orders(spark, tables_dir), bronze_order_items(spark, tables_dir)
+    state, gold_root, landed = f"{run}/silver/orders", f"{run}/gold", F.col("ingestion_date")
+    incremental.write_silver_state(silver.silver_orders(orders.where(landed < F.lit(day))), state)
+    before = incremental.read_silver_state(spark, state)
+    incremental_gold.add_landing(spark, items.where(landed < F.lit(day)), before, before, gold_root,
+                                 day - dt.timedelta(days=1))
+    incremental_gold.refresh_months(spark, gold_root, day - dt.timedelta(days=1))
+
+    bronze.write_day(orders, f"{run}/bronze/orders", day)
+    incremental.merge_landing_day(spark, f"{run}/bronze/orders", state, day)
+    after = incremental.read_silver_state(spark, state)
+    incremental_gold.add_landing(spark, items.where(landed == F.lit(day)), after,
+                                 after.where(landed == F.lit(day)), gold_root, day)
+    return incremental_gold.refresh_months(spark, gold_root, day)
+
+
 def replay_snapshot_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The month dimension as one load per landing day would have built it."""
     first = incremental.month_first_load_dates(bronze_orders(spark, tables_dir),
