@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.operators import generate
-from orderlake.plans import (analytics, behaviour, detail_star, gold, incremental,
+from orderlake.plans import (analytics, behaviour, daily_quality, detail_star, gold, incremental,
                              incremental_gold, pipeline, quality, reports, silver, warehouse)
 from orderlake.session import new_run_dir
 from orderlake.sources import bronze, files, tables
@@ -381,6 +381,19 @@ def null_rate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      bronze_order_items(spark, tables_dir))
 
 
+def faults_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values and broken rules per landing day, to find the day that brought them.
+
+    They come from stored summaries, which take in a new landing without reading
+    earlier ones.
+    """
+    root = f"{new_run_dir(spark, 'quality')}/summaries"
+    orders = bronze_orders(spark, tables_dir)
+    last = orders.agg(F.max("ingestion_date")).first()[0] or DEFAULT_LANDING_DAY
+    daily_quality.add_landing(orders, bronze_order_items(spark, tables_dir), root, last)
+    return daily_quality.stored_faults(spark, root)
+
+
 def sampled_bronze_profile(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                            seed: int = 42) -> DataFrame:
     return quality.sampled_null_profile(bronze_orders(spark, tables_dir),
