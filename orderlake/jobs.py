@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake import schemas
 from orderlake.operators import generate
@@ -69,6 +70,24 @@ def land_bronze_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
                            schemas.BRONZE_ORDERS)
 
 
+CSV_ORDER_FIELDS = ["row_seq", "order_id", "order_ts", "customer_id", "region", "payment_method",
+                    "order_status", "currency"]
+
+
+def land_checked_csv_orders(spark: SparkSession, csv_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Land orders from CSV files without header, one folder per ingestion_date.
+
+    Records with a wrong number of fields don't land. Returns Bronze orders and the
+    quarantine of those records, both stored.
+    """
+    fields = StructType([schemas.RAW_ORDERS[name] for name in CSV_ORDER_FIELDS])
+    good, broken = files.checked_csv_scan(spark, csv_dir, fields, schemas.RAW_ORDERS["ingestion_date"],
+                                          header=False)
+    landed = _by_landing_day(spark, bronze.land_bronze_orders(good), "bronze_orders",
+                             schemas.BRONZE_ORDERS)
+    return landed, _stored(broken, f"{new_run_dir(spark, 'quarantine')}/broken_records")
+
+
 # Silver --------------------------------------------------------------------
 
 def stored_silver_orders(spark: SparkSession, tables_dir: str,

@@ -25,12 +25,14 @@ _TEXT_OPTIONS = {"header": "true", "escape": '"', "quote": '"',
 _CSV_OPTIONS = {**_TEXT_OPTIONS, "mode": "PERMISSIVE", "nullValue": "\u0000", "emptyValue": ""}
 
 
+_RECORD = "_record"
 # Character and how files hold it. Reading replaces them in reverse order: a
 # backslash comes back last, so it can't form a new escape.
 _ESCAPES = [("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r")]
 
 
-def _escaped(text: Column) -> Column:
+def escaped(text: Column) -> Column:
+    """Text as CSV files hold it: without line breaks."""
     for plain, escape in _ESCAPES:
         text = F.replace(text, F.lit(plain), F.lit(escape))
     return text
@@ -50,10 +52,39 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = spark.read.schema(text_schema).options(**_CSV_OPTIONS).csv(path)
-    return raw.select(*[
-        (_unescaped(F.col(f.name)) if isinstance(f.dataType, T.StringType)
-         else F.col(f.name).try_cast(f.dataType)).alias(f.name)
-        for f in schema.fields])
+    return raw.select(*(_typed(field) for field in schema))
+
+
+def _typed(field: T.StructField) -> Column:
+    """A column that was read as text, as its declared type."""
+    text = F.col(field.name)
+    return (_unescaped(text) if isinstance(field.dataType, T.StringType)
+            else text.try_cast(field.dataType)).alias(field.name)
+
+
+def checked_csv_scan(spark: SparkSession, path: str, fields: T.StructType,
+                     partition: T.StructField, header: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Read CSV as csv_scan does, and tell records with a wrong number of fields apart.
+
+    ``fields`` are a record's fields in file order; ``partition`` is in the folders'
+    names. Returns the good records, and of the broken ones their first field, the
+    partition, record_text, fields_found and reason.
+    """
+    text = [T.StructField(name, T.StringType()) for name in [*fields.fieldNames(), _RECORD]]
+    raw = spark.read.schema(T.StructType([*text, partition])).options(**_CSV_OPTIONS | {
+        "header": str(header).lower(), "columnNameOfCorruptRecord": _RECORD,
+        "columnPruning": "false"}).csv(path)
+    # The reader fills in the record only after the filters that are pushed down to it, and
+    # takes no query of the record alone. So this test can't be pushed down and names a field.
+    broken = F.coalesce(F.length(_RECORD), 0 * F.length(fields[0].name), F.lit(0)) > 0
+    good = raw.where(~broken).select(*(_typed(field) for field in fields), partition.name)
+    # A quoted value with quotes in it is a row of quoted parts.
+    unquoted = F.regexp_replace(_RECORD, '"[^"]*"', "")
+    listed = raw.where(broken).select(
+        _typed(fields[0]), partition.name, F.col(_RECORD).alias("record_text"),
+        (F.regexp_count(unquoted, F.lit(",")) + 1).alias("fields_found"))
+    return good, listed.withColumn("reason", F.when(
+        F.col("fields_found") < len(fields), "too_few_fields").otherwise("too_many_fields"))
 
 
 def csv_sink(df: DataFrame, root: str, day: dt.date | None = None,
@@ -68,7 +99,7 @@ def csv_sink(df: DataFrame, root: str, day: dt.date | None = None,
     out = out.select(*[
         F.date_format(c.name, ORDER_TS_FORMAT).alias(c.name)
         if isinstance(c.dataType, (T.TimestampType, T.TimestampNTZType))
-        else _escaped(F.col(c.name)).alias(c.name) if isinstance(c.dataType, T.StringType)
+        else escaped(F.col(c.name)).alias(c.name) if isinstance(c.dataType, T.StringType)
         else F.col(c.name)
         for c in out.schema.fields])
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake import jobs, schemas
 from orderlake.sources import bronze, files
@@ -55,3 +56,23 @@ def test_landing_a_day_that_became_empty_removes_its_rows(spark, small_tables, t
     assert bronze.snapshot_scan(spark, root, day).count() == 0
     assert spark.read.schema(schemas.BRONZE_ORDERS).parquet(root).count() == \
         landed.where(F.col("ingestion_date") != F.lit(day)).count()
+
+
+def test_broken_csv_records_are_told_apart(spark, tmp_path):
+    # Made-up records with too few and too many fields among odd but whole ones.
+    folder = tmp_path / "in" / "day=2024-01-02"
+    folder.mkdir(parents=True)
+    lines = ['1,a,b', '2,a', '3,a,b,x', '4,"a,""q"", b",', '5,,"x, y"', '6,"a",b"c', '7', '8,"a,b"',
+             '9,"a",b,"c,d"', '10, a ,\\n']
+    (folder / "part.csv").write_text("\n".join(lines))
+    fields = T.StructType([T.StructField("n", T.LongType()), T.StructField("p", T.StringType()),
+                           T.StructField("q", T.StringType())])
+    good, broken = files.checked_csv_scan(spark, str(tmp_path / "in"), fields,
+                                          T.StructField("day", T.DateType()), header=False)
+    assert [tuple(row)[:3] for row in good.orderBy("n").collect()] == [
+        (1, "a", "b"), (4, 'a,"q", b', None), (5, None, "x, y"), (6, "a", 'b"c'), (10, " a ", "\n")]
+    assert [(r.n, r.record_text, r.fields_found, r.reason) for r in broken.orderBy("n").collect()] == [
+        (2, "2,a", 2, "too_few_fields"), (3, "3,a,b,x", 4, "too_many_fields"),
+        (7, "7", 1, "too_few_fields"), (8, '8,"a,b"', 2, "too_few_fields"),
+        (9, '9,"a",b,"c,d"', 4, "too_many_fields")]
+    assert good.count() == 5 and broken.select("reason").count() == 5
