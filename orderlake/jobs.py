@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 
 from orderlake import schemas
 from orderlake.operators import generate
-from orderlake.plans import (analytics, behaviour, daily_quality, detail_star, gold, incremental,
-                             incremental_gold, pipeline, quality, reports, silver, warehouse)
+from orderlake.plans import (analytics, behaviour, customers, daily_quality, detail_star, gold,
+                             incremental, incremental_gold, pipeline, quality, reports, silver,
+                             warehouse)
 from orderlake.session import new_run_dir
 from orderlake.sources import bronze, files, tables
 
@@ -631,6 +632,24 @@ def customer_retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFr
         bronze_orders(spark, tables_dir), columns=["order_id", "order_ts", "customer_id"]))
 
 
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's recency, frequency and revenue, each rated from 1 to 5."""
+    run = new_run_dir(spark, "customers")
+    orders = silver.silver_orders(bronze_orders(spark, tables_dir),
+                                  columns=["order_id", "order_ts", "customer_id"])
+    lines = silver.clean_order_lines(bronze_order_items(spark, tables_dir))
+    return customers.score_customers(
+        _stored(customers.customer_totals(orders, lines), f"{run}/totals"), f"{run}/counts")
+
+
+def settled_sales_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region-month's net revenue by the final status of its orders."""
+    return customers.settled_sales_monthly(
+        silver.silver_orders(bronze_orders(spark, tables_dir), columns=gold.ORDER_COLUMNS_FOR_GOLD),
+        silver.clean_order_lines(bronze_order_items(spark, tables_dir)),
+        tables.order_outcomes(spark, tables_dir))
+
+
 def month_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each month's net revenue changed after month end through late landings."""
     return behaviour.month_close_restatement(

@@ -27,6 +27,8 @@ RAW_ORDER_ITEMS = _struct(
     ("ingestion_date", D), ("row_seq", L),
 )
 
+ORDER_OUTCOMES = _struct(("order_id", S), ("order_status", S))
+
 BRONZE_ORDERS = _struct(
     ("order_id", S), ("order_ts", TS), ("order_ts_text", S), ("customer_id", S),
     ("region", S), ("payment_method", S), ("order_status", S), ("currency", S),

@@ -1,8 +1,8 @@
 """Readers for the landed raw tables and the existing warehouse tables.
 
 A tables folder holds one Parquet dataset per table, named ``<table>.parquet``:
-the raw landings ``raw_orders`` and ``raw_order_items`` and the warehouse state
-of an earlier load, ``wh_dim_time``, ``wh_dim_region``, ``wh_fact_sales_monthly``
+the raw landings ``raw_orders`` and ``raw_order_items``, the final status of closed
+orders, ``order_outcomes``, and the warehouse state of an earlier load, ``wh_dim_time``, ``wh_dim_region``, ``wh_fact_sales_monthly``
 and ``wh_fact_top_products_monthly``. Every read declares its schema.
 """
 
@@ -33,6 +33,11 @@ def raw_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
                         schemas.RAW_ORDER_ITEMS)
 
 
+def order_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final status of closed orders, one row per order."""
+    return read_parquet(spark, table_path(tables_dir, "order_outcomes"), schemas.ORDER_OUTCOMES)
+
+
 def existing_warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The warehouse of an earlier load, keyed by table name without 'wh_'."""
     return {

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["raw_orders", "raw_order_items", "wh_dim_time", "wh_dim_region",
+TABLES = ["raw_orders", "raw_order_items", "order_outcomes", "wh_dim_time", "wh_dim_region",
           "wh_fact_sales_monthly", "wh_fact_top_products_monthly"]
 
 
