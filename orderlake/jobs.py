@@ -9,6 +9,7 @@ shared folder of ``orderlake.session.shared_root`` and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from pyspark.sql.types import StructType
 
 from orderlake import schemas
 from orderlake.operators import generate
-from orderlake.plans import (analytics, behaviour, customers, daily_quality, detail_star, gold,
-                             incremental, incremental_gold, pipeline, quality, reports, silver,
-                             warehouse)
+from orderlake.plans import (analytics, behaviour, customers, daily_quality, detail_star, erasure,
+                             gold, incremental, incremental_gold, pipeline, quality, reports,
+                             silver, warehouse)
 from orderlake.session import new_run_dir
 from orderlake.sources import bronze, files, tables
 
@@ -541,6 +542,22 @@ def incremental_sales_monthly(spark: SparkSession, tables_dir: str,
     return incremental_gold.refresh_months(spark, gold_root, day)
 
 
+def erase_customers(spark: SparkSession, tables_dir: str,
+                    customer_ids: Sequence[str] = ("CUST-0000001",)) -> DataFrame:
+    """Erase customers from stored Bronze and Silver orders; lists the days rewritten."""
+    run = new_run_dir(spark, "erasure")
+    landed = bronze_orders(spark, tables_dir)
+    stored = {"bronze_orders": (landed, schemas.BRONZE_ORDERS),
+              "silver_orders": (silver.silver_orders(landed), schemas.SILVER_ORDERS)}
+    reports = []
+    for name, (orders, schema) in stored.items():
+        bronze.write_partitioned(orders, f"{run}/{name}")
+        reports.append(erasure.erase_customers(spark, f"{run}/{name}", schema, customer_ids,
+                                               f"{run}/{name}-work").withColumn("table_name", F.lit(name)))
+    return reports[0].unionByName(reports[1]).select(
+        "table_name", "ingestion_date", "rows_erased", "rows_total")
+
+
 def replay_snapshot_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The month dimension as one load per landing day would have built it."""
     first = incremental.month_first_load_dates(bronze_orders(spark, tables_dir),
