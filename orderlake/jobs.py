@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 from orderlake import schemas
 from orderlake.operators import generate
 from orderlake.plans import (analytics, behaviour, customers, daily_quality, detail_star, erasure,
-                             gold, incremental, incremental_gold, pipeline, quality, reports,
-                             silver, warehouse)
+                             fingerprints, gold, incremental, incremental_gold, pipeline, quality,
+                             reports, silver, warehouse)
 from orderlake.session import new_run_dir
 from orderlake.sources import bronze, files, tables
 
@@ -130,6 +130,18 @@ def quarantine_bad_items(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        stored_silver_orders(spark, tables_dir, ["order_id"]))
 
 
+def landing_day_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table and landing day, whether Silver and its quarantine hold exactly the landed rows."""
+    row = ["row_seq", "order_id"]
+    orders, items = bronze_orders(spark, tables_dir), bronze_order_items(spark, tables_dir)
+    clean = stored_silver_orders(spark, tables_dir, [*row, fingerprints.DAY])
+    return fingerprints.day_balance(
+        "orders", orders, clean, silver.quarantine_bad_orders(orders), row).union(
+        fingerprints.day_balance(
+            "order_items", items, silver.silver_order_items(items, clean),
+            silver.quarantine_bad_items(items, clean), [*row, "product_id"]))
+
+
 # Gold ----------------------------------------------------------------------
 
 def _gold_inputs(spark: SparkSession, tables_dir: str,
