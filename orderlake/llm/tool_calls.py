@@ -1,26 +1,31 @@
 """Tool calls of chats, linked with their results and written as canonical JSON.
 
-Calls and results are matched by conversation and call id with a hash join.
-A call can name another one that has to come first; pointer doubling finds how
-many calls stand before each, so a chain of n calls takes log2(n) joins.
+Calls and results are matched by conversation and call id with a hash join. Where a
+conversation uses an id again, a result belongs to the last call with its id up to its
+own turn. A call can name others that have to come first, as a graph. A call's step is
+the length of the longest chain of calls before it. Every round lets calls that wait for
+a single other one point past it, so a chain of n calls takes log2(n) rounds.
 Arguments are checked against the tools' schemas. Each call becomes one line of
 JSON without spaces and with keys in order, so equal calls are equal as text.
 
-Rules for odd rows: rows without conversation or call id link with nothing and
-are left out. If an id is repeated, its first turn counts and ``copies`` tells
-how many rows there were. Results without a call and calls without a result stay,
-with that status. A call that waits for itself, by way of others or not, has no
-step and status ``cycle``; one that waits for an unknown call starts at step 0.
-Arguments that are null or aren't a JSON object are invalid. Empty tables give
-an empty result.
+Rules for odd rows: every row is part of the result. Rows that are equal in all columns
+are one row, and ``copies`` tells how many there were. Rows without conversation or call
+id link with nothing. Results without a call, further results of a call, and calls without
+a result stay, with that status. Of calls with equal id and turn, the first by name and
+arguments gets the results. An id to wait for means its last use in an earlier turn or
+else its first use. A call that waits for itself, by way of others or not, has no step and
+status ``cycle``, and so have calls that wait for it; unknown ids aren't waited for. A row
+without turn comes before all others. Arguments that are null or aren't a JSON object are
+invalid. Empty tables give an empty result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.tables import stored
+from orderlake.operators.joins import attach
 
 KEY = ["conv_id", "call_id"]
 
@@ -28,32 +33,68 @@ KEY = ["conv_id", "call_id"]
 _TYPES = {"string": "STRING", "integer": "BIGINT", "boolean": "BOOLEAN", "array": "ARRAY",
           "object": "OBJECT"}
 
+_FAR = 1 << 40   # no chain is as long; keeps the lengths within a cycle from growing for ever
 
-def _first(rows: DataFrame, values: list[str]) -> DataFrame:
-    """The first row of each call id, and the number of rows."""
-    return rows.where("conv_id is not null and call_id is not null").groupBy(*KEY).agg(
-        F.min(F.struct("turn", *values)).alias("_first"), F.count("*").alias("copies")).select(
-        *KEY, "_first.*", "copies")
 
+def _numbered(rows: DataFrame, columns: list[str], number: str) -> DataFrame:
+    """Distinct rows with the count of their copies and a number, stored so that it stays."""
+    return stored(rows.groupBy(*KEY, "turn", *columns).agg(F.count("*").alias("copies")).withColumn(
+        number, F.monotonically_increasing_id()), number)
 
-def steps(calls: DataFrame) -> DataFrame:
-    """How many calls come before each: conv_id, call_id, step (null within or after a cycle).
 
-    ``calls`` has one row per conv_id and call_id, and the id in ``after``.
-    """
-    known = calls.select("conv_id", F.col("call_id").alias("after"), F.lit(1).alias("_known"))
-    state = stored(calls.select(*KEY, "after").join(known, ["conv_id", "after"], "left").select(
-        *KEY, F.when(F.col("_known") == 1, F.col("after")).alias("after"),
-        F.coalesce("_known", F.lit(0)).cast("long").alias("step")), "call-steps")
-    waiting, before = state.where("after is not null").count(), -1
+def _place(after_turn: int) -> Column:
+    """Place of a row among those of its call id; calls have even places."""
+    return F.coalesce(2 * F.col("turn"), F.lit(-_FAR)) + after_turn
+
+
+def _find(rows: DataFrame, calls: DataFrame) -> DataFrame:
+    """rows with found, the last call with their id before their place, and first, its first call."""
+    uses = calls.dropna(subset=KEY).groupBy(*KEY, _place(0).alias("place")).agg(
+        F.min_by("call", F.struct("name", "arguments", "after")).alias("found"))
+    # One row per id and place, however many rows there are.
+    places = uses.union(rows.dropna(subset=KEY).select(*KEY, "place", F.lit(None)).distinct())
+    before = Window.partitionBy(*KEY).orderBy("place").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    found = places.withColumn("found", F.last("found", ignorenulls=True).over(before)).where(
+        "place % 2 <> 0")
+    first = uses.groupBy(*KEY).agg(F.min_by("found", "place").alias("first"))
+    return attach(attach(rows, found, [*KEY, "place"], "left"), first, KEY, "left")
+
+
+def steps(calls: DataFrame) -> DataFrame:
+    """The longest chain of calls before each: call, step (null within or after a cycle)."""
+    named = calls.select("conv_id", F.explode("after").alias("call_id"), _place(-1).alias("place"),
+                         F.col("call").alias("waiting"))
+    waits = _find(named, calls).select(
+        F.col("waiting").alias("call"), F.coalesce("found", "first").alias("on")).dropna()
+    state = _gathered(calls.select("call", F.lit(None).cast("long").alias("on")).union(waits).select(
+        "call", F.lit(0).cast("long").alias("step"), "on", F.lit(1).cast("long").alias("ahead")))
+    waiting, before = state.where(F.size("waits") > 0).count(), -1
     while waiting and waiting != before:
-        ahead = state.select("conv_id", F.col("call_id").alias("after"),
-                             F.col("after").alias("_after"), F.col("step").alias("_step"))
-        moved = state.where("after is not null").join(ahead, ["conv_id", "after"]).select(
-            *KEY, F.col("_after").alias("after"), (F.col("step") + F.col("_step")).alias("step"))
-        state = stored(moved.union(state.where("after is null")), "call-steps")
-        waiting, before = state.where("after is not null").count(), waiting
-    return state.select(*KEY, F.when(F.col("after").isNull(), F.col("step")).alias("step"))
+        other = state.select(
+            F.col("call").alias("on"), F.col("step").alias("_step"), F.size("waits").alias("_open"),
+            F.get("waits", F.lit(0)).alias("_next"))
+        links = state.select("call", "step", F.inline("waits"))
+        past = F.col("_open") == 1
+        moved = attach(links, other, ["on"]).select(
+            "call", F.least(F.greatest("step", F.col("ahead") + F.col("_step")), F.lit(_FAR)).alias("step"),
+            F.when(past, F.col("_next.on")).when(F.col("_open") > 1, F.col("on")).alias("on"),
+            F.when(past, F.least(F.col("ahead") + F.col("_next.ahead"), F.lit(_FAR)))
+            .otherwise(F.col("ahead")).alias("ahead"))
+        done = state.where(F.size("waits") == 0).select(
+            "call", "step", F.lit(None).cast("long").alias("on"), F.lit(0).cast("long").alias("ahead"))
+        state = _gathered(moved.union(done))
+        waiting, before = state.where(F.size("waits") > 0).count(), waiting
+    return state.select("call", F.when(F.size("waits") == 0, F.col("step")).alias("step"))
+
+
+def _gathered(links: DataFrame) -> DataFrame:
+    """Per call its step so far and the calls it still waits for, with the chain's length up to them."""
+    return stored(links.groupBy("call", "on").agg(
+        F.max("step").alias("step"), F.max("ahead").alias("ahead")).groupBy("call").agg(
+        F.max("step").alias("step"),
+        F.collect_list(F.when(F.col("on").isNotNull(), F.struct("on", "ahead"))).alias("waits")),
+        "call-steps")
 
 
 def problems(arguments: Column, name: Column, tools: dict[str, dict[str, str]]) -> Column:
@@ -82,24 +123,31 @@ def link_tool_calls(calls: DataFrame, results: DataFrame,
                     tools: dict[str, dict[str, str]]) -> DataFrame:
     """Calls (conv_id, call_id, turn, name, arguments, after) with results (..., content).
 
-    Returns a row per call id, sorted so that calls follow those they wait for:
-    conv_id, call_id, turn, step, copies, status, problems and line, the
-    canonical JSON.
+    ``after`` is an array of call ids. Returns a row per call, result without a call and
+    further result, sorted so that calls follow those they wait for: conv_id, call_id,
+    turn, step, copies, status, problems and line, the canonical JSON.
     """
-    first = stored(_first(calls, ["name", "arguments", "after"]), "calls")
-    answers = _first(results, ["content"]).select(
-        *KEY, F.col("turn").alias("_turn"), "content", F.col("copies").alias("_copies"))
-    linked = first.join(steps(first), KEY).join(answers.hint("shuffle_hash"), KEY, "full")
-    arguments = F.try_parse_json("arguments")
-    called = F.col("copies").isNotNull()
-    return linked.withColumn("_arguments", arguments).withColumn(
-        "problems", F.when(called, problems(F.col("_arguments"), F.col("name"), tools))).select(
-        *KEY, F.coalesce("turn", "_turn").alias("turn"), "step",
-        F.coalesce("copies", "_copies").alias("copies"),
-        F.when(~called, "no call").when(F.col("step").isNull(), "cycle")
-        .when(F.size("problems") > 0, "invalid").when(F.col("_copies").isNull(), "no result")
-        .otherwise("linked").alias("status"), "problems",
+    calls = _numbered(calls, ["name", "arguments", "after"], "call")
+    answers = _numbered(results, ["content"], "answer").withColumn("place", _place(1))
+    answers = stored(_find(answers, calls).select(
+        *KEY, "turn", "content", "copies", "answer", F.col("found").alias("call")), "answers")
+    first = answers.where("call is not null").groupBy("call").agg(
+        F.min(F.struct("turn", "content", "answer")).alias("first"))
+    others = attach(answers, first, ["call"], "left").where(
+        "first is null or answer <> first.answer").select(
+        *KEY, "turn", "copies", "content",
+        F.when(F.col("call").isNull(), "no call").otherwise("further result").alias("status"))
+
+    linked = calls.join(steps(calls), "call").join(first.hint("shuffle_hash"), "call", "left") \
+        .withColumn("_arguments", F.try_parse_json("arguments")) \
+        .withColumn("problems", problems(F.col("_arguments"), F.col("name"), tools)) \
+        .withColumn("content", F.col("first.content")) \
+        .withColumn("status", F.when(F.col("step").isNull(), "cycle")
+                    .when(F.size("problems") > 0, "invalid")
+                    .when(F.col("first").isNull(), "no result").otherwise("linked"))
+    return linked.unionByName(others, allowMissingColumns=True).select(
+        *KEY, "turn", "step", "copies", "status", "problems",
         F.to_json(F.struct(
             F.col("_arguments").alias("arguments"), F.col("call_id").alias("id"), "name",
             F.col("content").alias("result"))).alias("line")) \
-        .orderBy("conv_id", F.col("step").asc_nulls_last(), "turn", "call_id")
+        .orderBy("conv_id", F.col("step").asc_nulls_last(), "turn", "call_id", "line")

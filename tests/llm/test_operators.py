@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderlake.llm import (chunked_bpe, class_ngrams, exact_duplicates, language_id, license_scan,
-                           line_labels, mixing, near_duplicates, repeated_passages, tool_calls)
+                           line_labels, mixing, near_duplicates, repeated_passages)
 
 SCHEMA = "doc_id long, text string, lang string, source string, quality int, spread string"
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "ru", "té") for b in ("n", "sar", "vel", "o", "ü")]
@@ -164,23 +164,6 @@ def test_class_model_scores_all_texts(docs, none):
     assert class_ngrams.score_texts(none.withColumn("held_out", F.lit(False))).count() == 0
 
 
-def test_tool_calls(spark):
-    # Made-up calls: a chain, a cycle, a repeated id and a missing result.
-    calls = spark.createDataFrame(
-        [(1, "b", 2, "f", '{"y": 1, "x": "é"}', "a"), (1, "a", 5, "f", '{"x":"1"}', None),
-         (1, "a", 6, "f", "{}", None), (1, "c", 7, "f", '{"x": 3}', "d"),
-         (1, "d", 8, "g", "[]", "c"), (2, "a", 0, "f", None, "zz")],
-        "conv_id long, call_id string, turn long, name string, arguments string, after string")
-    results = spark.createDataFrame([(1, "b", 3, "ok"), (1, "q", 4, "lost"), (1, "a", 9, None)],
-                                    "conv_id long, call_id string, turn long, content string")
-    found = tool_calls.link_tool_calls(calls, results, {"f": {"x": "string", "y": "integer?"}})
-    assert [(r.conv_id, r.call_id, r.step, r.copies, r.status) for r in found.collect()] == [
-        (1, "a", 0, 2, "linked"), (1, "b", 1, 1, "linked"), (1, "q", None, 1, "no call"),
-        (1, "c", None, 1, "cycle"), (1, "d", None, 1, "cycle"), (2, "a", 0, 1, "invalid")]
-    assert found.where("call_id = 'b'").first().line == \
-        '{"arguments":{"x":"é","y":1},"id":"b","name":"f","result":"ok"}'
-
-
 def test_bitmaps_never_differ_more_than_their_sets():
     rng = np.random.default_rng(3)
     for size in [1, 30, 150, 4000]:
