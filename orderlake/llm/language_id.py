@@ -9,8 +9,8 @@ alone and a table lookup gives the exact code length of a text. The language
 with the shortest code wins.
 
 The counts come from a bounded sample: for each language the SAMPLE_DOCUMENTS
-documents whose ids have the smallest hashes, of at most SAMPLE_CHARS characters.
-Every text is scored whole.
+documents with the smallest hashes. Texts of more than SAMPLE_CHARS characters are only
+taken where a language has too few shorter ones. Every text is scored whole.
 
 Rules for odd rows: a null text and one without a letter have language ``und``
 and score 0, and so has every text if no language was learned. Ties go to the
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.tables import bucket_of, read_table
+from orderlake.llm.tables import bucket_of, read_table, row_key
 from orderlake.llm.text import blocks
 
 SAMPLE_DOCUMENTS = 300
@@ -109,13 +109,22 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      pa.array(number.astype(np.int64))], ["lang", "code", "n"])
 
 
+def sampled(docs: DataFrame) -> DataFrame:
+    """lang and text of the documents to learn from.
+
+    Only ids are ranked; the texts are counted where they are read and never shuffled.
+    """
+    rows = docs.where("lang is not null and length(text) > 0").select(
+        "lang", "text", row_key().alias("_key"))
+    first = Window.partitionBy("lang").orderBy("_long", F.xxhash64("_key"), "_key")
+    chosen = rows.select("lang", "_key", (F.length("text") > SAMPLE_CHARS).alias("_long")).withColumn(
+        "_place", F.row_number().over(first)).where(F.col("_place") <= SAMPLE_DOCUMENTS)
+    return rows.join(chosen, ["lang", "_key"], "left_semi").select("lang", "text")
+
+
 def learn(docs: DataFrame) -> ContextTrees:
     """Count contexts over a bounded sample of the documents with a language."""
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = docs.where("lang is not null and length(text) between 1 and " + str(SAMPLE_CHARS)) \
-        .select("doc_id", "lang", "text").withColumn("_place", F.row_number().over(first)) \
-        .where(F.col("_place") <= SAMPLE_DOCUMENTS)
-    counted = sample.select("lang", "text").mapInArrow(_count, "lang string, code long, n long") \
+    counted = sampled(docs).mapInArrow(_count, "lang string, code long, n long") \
         .groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
     return build_trees({language: rows[["code", "n"]].to_numpy(np.int64)
                         for language, rows in counted.groupby("lang")})
