@@ -4,7 +4,8 @@ Calls and results are matched by conversation and call id with a hash join. Wher
 conversation uses an id again, a result belongs to the last call with its id up to its
 own turn. A call can name others that have to come first, as a graph. A call's step is
 the length of the longest chain of calls before it. Every round lets calls that wait for
-a single other one point past it, so a chain of n calls takes log2(n) rounds.
+a single other one point past it, so a chain of n calls takes log2(n) rounds, also where
+calls name more of the calls before them. Other graphs take a round per step at most.
 Arguments are checked against the tools' schemas. Each call becomes one line of
 JSON without spaces and with keys in order, so equal calls are equal as text.
 
@@ -48,9 +49,13 @@ def _place(after_turn: int) -> Column:
 
 
 def _find(rows: DataFrame, calls: DataFrame) -> DataFrame:
-    """rows with found, the last call with their id before their place, and first, its first call."""
+    """rows with found, the last call with their id before their place, and first, its first call.
+
+    Both are structs of the call's place and number.
+    """
     uses = calls.dropna(subset=KEY).groupBy(*KEY, _place(0).alias("place")).agg(
-        F.min_by("call", F.struct("name", "arguments", "after")).alias("found"))
+        F.min_by("call", F.struct("name", "arguments", "after")).alias("call")).select(
+        *KEY, "place", F.struct("place", "call").alias("found"))
     # One row per id and place, however many rows there are.
     places = uses.union(rows.dropna(subset=KEY).select(*KEY, "place", F.lit(None)).distinct())
     before = Window.partitionBy(*KEY).orderBy("place").rowsBetween(
@@ -65,8 +70,9 @@ def steps(calls: DataFrame) -> DataFrame:
     """The longest chain of calls before each: call, step (null within or after a cycle)."""
     named = calls.select("conv_id", F.explode("after").alias("call_id"), _place(-1).alias("place"),
                          F.col("call").alias("waiting"))
-    waits = _find(named, calls).select(
-        F.col("waiting").alias("call"), F.coalesce("found", "first").alias("on")).dropna()
+    waits = stored(_find(named, calls), "call-waits")
+    waits = _not_implied(waits.where("found is not null")).union(
+        waits.where("found is null and first is not null").select("waiting", "first.call"))
     state = _gathered(calls.select("call", F.lit(None).cast("long").alias("on")).union(waits).select(
         "call", F.lit(0).cast("long").alias("step"), "on", F.lit(1).cast("long").alias("ahead")))
     waiting, before = state.where(F.size("waits") > 0).count(), -1
@@ -88,6 +94,19 @@ def steps(calls: DataFrame) -> DataFrame:
     return state.select("call", F.when(F.size("waits") == 0, F.col("step")).alias("step"))
 
 
+def _not_implied(waits: DataFrame) -> DataFrame:
+    """Waits for earlier calls (call, on), without those that the latest of them has to wait for itself.
+
+    Where every call waits for several or all before it, this leaves a plain chain. As
+    only waits for earlier turns go, no cycle is lost.
+    """
+    earlier = waits.groupBy("waiting").agg(F.collect_set("found.call").alias("on"),
+                                           F.max("found").getField("call").alias("latest"))
+    implied = earlier.select(F.col("waiting").alias("latest"), F.col("on").alias("implied"))
+    return attach(earlier, implied, ["latest"], "left").select("waiting", F.explode(
+        F.array_except("on", F.coalesce("implied", F.array().cast("array<long>")))))
+
+
 def _gathered(links: DataFrame) -> DataFrame:
     """Per call its step so far and the calls it still waits for, with the chain's length up to them."""
     return stored(links.groupBy("call", "on").agg(
@@ -130,7 +149,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame,
     calls = _numbered(calls, ["name", "arguments", "after"], "call")
     answers = _numbered(results, ["content"], "answer").withColumn("place", _place(1))
     answers = stored(_find(answers, calls).select(
-        *KEY, "turn", "content", "copies", "answer", F.col("found").alias("call")), "answers")
+        *KEY, "turn", "content", "copies", "answer", F.col("found.call").alias("call")), "answers")
     first = answers.where("call is not null").groupBy("call").agg(
         F.min(F.struct("turn", "content", "answer")).alias("first"))
     others = attach(answers, first, ["call"], "left").where(

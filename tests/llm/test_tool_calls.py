@@ -58,5 +58,14 @@ def test_steps_are_longest_chains_of_a_graph(spark):
     assert {int(r.call_id): r.step for r in found} == longest
 
 
+def test_long_chats_take_few_rounds(spark, monkeypatch):
+    rounds, gathered = [], tool_calls._gathered
+    monkeypatch.setattr(tool_calls, "_gathered", lambda links: rounds.append(1) or gathered(links))
+    found = link(spark, [(1, str(k), k, "f", GOOD, [str(k - back) for back in range(1, 4)])
+                         for k in range(200)], [])
+    assert [r.step for r in found] == list(range(200))
+    assert len(rounds) < 12
+
+
 def test_no_rows(spark):
     assert link(spark, [], []) == []
