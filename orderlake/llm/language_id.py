@@ -112,14 +112,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def sampled(docs: DataFrame) -> DataFrame:
     """lang and text of the documents to learn from.
 
-    Only ids are ranked; the texts are counted where they are read and never shuffled.
+    Only hashes are ranked. The chosen ones, at most SAMPLE_DOCUMENTS rows of a few bytes for
+    each language, are broadcast, so texts are counted where they are read and never shuffled.
     """
     rows = docs.where("lang is not null and length(text) > 0").select(
         "lang", "text", row_key().alias("_key"))
     first = Window.partitionBy("lang").orderBy("_long", F.xxhash64("_key"), "_key")
     chosen = rows.select("lang", "_key", (F.length("text") > SAMPLE_CHARS).alias("_long")).withColumn(
         "_place", F.row_number().over(first)).where(F.col("_place") <= SAMPLE_DOCUMENTS)
-    return rows.join(chosen, ["lang", "_key"], "left_semi").select("lang", "text")
+    return rows.join(F.broadcast(chosen), ["lang", "_key"], "left_semi").select("lang", "text")
 
 
 def learn(docs: DataFrame) -> ContextTrees:
