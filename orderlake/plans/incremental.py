@@ -61,7 +61,7 @@ def merge_landing_day(spark: SparkSession, bronze_root: str, state_root: str,
 
 def write_silver_state(orders: DataFrame, state_root: str) -> None:
     """Write Silver orders partitioned by ingestion_date (full rebuild)."""
-    write_partitioned(orders, state_root, order_within=("order_id",), replace="static")
+    write_partitioned(orders, state_root, replace="static")
 
 
 # Month-dimension replay ------------------------------------------------------

@@ -76,3 +76,21 @@ def test_broken_csv_records_are_told_apart(spark, tmp_path):
         (7, "7", 1, "too_few_fields"), (8, '8,"a,b"', 2, "too_few_fields"),
         (9, '9,"a",b,"c,d"', 4, "too_many_fields")]
     assert good.count() == 5 and broken.select("reason").count() == 5
+
+
+def test_writing_by_day_computes_the_rows_once(spark, tmp_path):
+    landed = spark.range(0, 5000, 1, 8).select(
+        F.col("id").alias("row_seq"),
+        F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 40).cast("int")).alias("ingestion_date"))
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    root = str(tmp_path / "days")
+    bronze.write_partitioned(landed.mapInArrow(count, landed.schema), root)
+    back = spark.read.parquet(root)
+    assert computed.value == 5000 == back.count()
+    assert len(back.inputFiles()) == 40
