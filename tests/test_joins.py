@@ -94,3 +94,20 @@ def test_a_hot_key_is_split_over_tasks(spark, tables):
     finally:
         for name in small:
             spark.conf.unset(name)
+
+
+def test_lines_are_told_apart_without_shuffling_those_with_an_order(spark, tables, tmp_path):
+    orders, lines = tables
+    silver.orphan_order_ids(lines, orders).write.parquet(str(tmp_path / "orphans"))
+    kept, rejected = silver.split_order_items(lines, spark.read.parquet(str(tmp_path / "orphans")))
+    assert_same_rows(kept.collect(), silver.silver_order_items(lines, orders).collect())
+    assert_same_rows(rejected.collect(), silver.quarantine_bad_items(lines, orders).collect())
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")
+    try:
+        kept, _ = silver.split_order_items(lines, spark.read.parquet(str(tmp_path / "orphans")))
+        plan = kept._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset(threshold)
+    # The first branch of the union, the lines that surely have an order, has no join.
+    assert "Join" not in plan[:plan.index("FileScan")]
