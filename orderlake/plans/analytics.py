@@ -129,23 +129,25 @@ def train_return_risk(features: DataFrame, seed: int = 42, test_fraction: float
     """Fit a logistic model on the train split; score every order.
 
     Returns (order_id, split, label, risk_score) for every order and the area
-    under the ROC curve on the held-out split.
+    under the ROC curve on the held-out split. Training and scoring pass over the
+    features several times, so they are stored first and computed only once.
     """
-    data = features.withColumn("split", split_column(seed, test_fraction))
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
-                for c in CATEGORICAL]
+    spark, run = features.sparkSession, new_run_dir(features.sparkSession, "return-risk")
+    features.withColumn("split", split_column(seed, test_fraction)).write.parquet(f"{run}/features")
+    data = spark.read.parquet(f"{run}/features")
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC,
                                 outputCol="features", handleInvalid="keep")
-    model = Pipeline(stages=[*indexers, encoder, assembler,
+    model = Pipeline(stages=[indexer, encoder, assembler,
                              LogisticRegression(regParam=reg_param, maxIter=50)]).fit(
         data.where(F.col("split") == "train"))
     # A fitted model keeps its training summary, and with it the session, which
     # tasks can't take along. The stored model has none.
-    path = new_run_dir(features.sparkSession, "return-risk-model")
-    model.write().save(path)
-    scored = PipelineModel.load(path).transform(data).withColumn(
+    model.write().save(f"{run}/model")
+    scored = PipelineModel.load(f"{run}/model").transform(data).withColumn(
         "risk_score", vector_to_array("probability")[1])
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label") \
         .evaluate(scored.where(F.col("split") == "test"))

@@ -63,3 +63,23 @@ def test_classifier_beats_chance_on_held_out_orders(spark):
     assert auc > 0.9
     assert scored.count() == 4000
     assert scored.where("split = 'test'").count() == pytest.approx(800, abs=120)
+
+
+def test_classifier_computes_the_features_once(spark):
+    # Made-up orders: cash orders are returned.
+    numeric = [F.rand(i).alias(c) for i, c in enumerate(analytics.NUMERIC)]
+    cash = F.col("id") % 2 == 0
+    features = spark.range(0, 500, 1, 4).select(
+        F.concat(F.lit("O"), "id").alias("order_id"), F.lit("North").alias("region"),
+        F.when(cash, "Cash").otherwise("Card").alias("payment_method"), *numeric,
+        cash.cast("double").alias("label"))
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    scored, auc = analytics.train_return_risk(features.mapInArrow(count, features.schema))
+    assert scored.count() == 500 and auc > 0.9
+    assert computed.value == 500
