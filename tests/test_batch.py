@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from threading import Barrier
 
 import pytest
 
@@ -41,6 +42,19 @@ def test_resumed_run_equals_clean_run(spark, small_tables):
     assert all(r.same_as_clean_run for r in result.values())
 
 
+def test_stopped_and_clean_run_go_side_by_side(spark, small_tables, monkeypatch):
+    from orderlake import jobs
+    both = Barrier(2, timeout=20)
+
+    def run_batch(*args, **kwargs):
+        both.wait()
+        raise RuntimeError("both runs have begun")
+
+    monkeypatch.setattr(pipeline, "run_batch", run_batch)
+    with pytest.raises(RuntimeError, match="both runs have begun"):
+        jobs.rerun_after_stop(spark, small_tables)
+
+
 def test_star_schema_is_created_once(spark, tmp_path):
     from orderlake import schemas
     root = str(tmp_path / "wh")
