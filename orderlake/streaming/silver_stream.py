@@ -7,8 +7,9 @@ landing day may come in any order and in any number of batches.
 
 Rows that a batch brought forward are appended to a log, one partition per batch. An
 order is in the log more than once when a row with an earlier position followed, or
-when it landed again; reading keeps the first. A second stream logs the position,
-order id and fault of every landed row, from which the quarantine follows.
+when it landed again; reading keeps the first. The state also counts an order's valid
+rows, so reading compares only the few orders that have several. A second stream logs
+the position, order id and fault of every landed row, from which the quarantine follows.
 
 Exactly once: after a restart, Spark runs a batch that wasn't committed again with the
 same id and the same input, and the batch replaces its own partition.
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import schemas
+from orderlake.operators.bloom import may_match
 from orderlake.operators.dedup import keep_first
 from orderlake.plans import silver
 from orderlake.sources.bronze import land_bronze_orders
@@ -33,7 +35,8 @@ from orderlake.sources.tables import table_exists
 KEPT_COLUMNS = schemas.SILVER_ORDER_COLUMNS + ["row_seq"]
 KEPT_ROW_SCHEMA = T.StructType(list(schemas.SILVER_ORDERS.fields)
                                + [T.StructField("row_seq", T.LongType())])
-KEPT_SCHEMA = T.StructType(list(KEPT_ROW_SCHEMA.fields) + [T.StructField("batch", T.LongType())])
+KEPT_SCHEMA = T.StructType(list(KEPT_ROW_SCHEMA.fields) + [T.StructField("valid_rows", T.LongType()),
+                                                           T.StructField("batch", T.LongType())])
 CHECKED_SCHEMA = ("ingestion_date date, row_seq bigint, order_id string, reason string, "
                   "batch bigint")
 
@@ -64,7 +67,8 @@ def start_batches(rows: DataFrame, root: str, checkpoint: str, available_now: bo
 def start_silver_orders_stream(raw_orders_stream: DataFrame, state_root: str,
                                checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the stream from raw order landings to Silver orders."""
-    first = silver.silver_orders(land_bronze_orders(raw_orders_stream), columns=KEPT_COLUMNS)
+    valid = silver.valid_orders(land_bronze_orders(raw_orders_stream)).select(*KEPT_COLUMNS)
+    first = keep_first(valid, ["order_id"], silver.FILE_ORDER, count_as="valid_rows")
     return start_batches(first, f"{state_root}/kept", f"{checkpoint}/kept", available_now, "update")
 
 
@@ -76,9 +80,15 @@ def start_quarantine_stream(raw_orders_stream: DataFrame, state_root: str,
 
 
 def streamed_silver_orders(spark: SparkSession, state_root: str) -> DataFrame:
-    """The Silver orders of all landings so far."""
+    """The Silver orders of all landings so far.
+
+    Only orders with several valid rows can be in the log more than once. A Bloom filter
+    of their ids lets nearly all other rows pass where they are read.
+    """
     kept = read_batches(spark, f"{state_root}/kept", KEPT_SCHEMA).drop("batch")
-    return keep_first(kept, ["order_id"], silver.FILE_ORDER).select(*schemas.SILVER_ORDER_COLUMNS)
+    again = may_match(kept.where(~F.col("valid_rows").eqNullSafe(1)), "order_id")
+    first = keep_first(kept.where(again), ["order_id"], silver.FILE_ORDER)
+    return kept.where(~again).unionByName(first).select(*schemas.SILVER_ORDER_COLUMNS)
 
 
 def streamed_quarantine(spark: SparkSession, state_root: str) -> DataFrame:

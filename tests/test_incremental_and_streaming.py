@@ -159,6 +159,30 @@ def test_a_batch_writes_only_the_orders_it_holds(spark, tmp_path):
     assert silver_stream.streamed_silver_orders(spark, state).count() == 200
 
 
+def test_reading_compares_only_orders_with_several_rows(spark, tmp_path, monkeypatch):
+    feed, state = str(tmp_path / "feed"), str(tmp_path / "state")
+    landed = []
+    for k in range(3):   # made-up landings: order 0 comes daily, on the last day with an earlier row
+        day = D1 + dt.timedelta(days=min(k, 1))
+        rows = [(f"O{n}", "2024-01-01 10:00:00", f"C{k}", "West", "Card", "Completed", "EUR",
+                 day, 1000 - 100 * k + n) for n in [0, *range(50 * k + 1, 50 * k + 50)]]
+        landed.append(spark.createDataFrame(rows, schemas.RAW_ORDERS))
+        landed[-1].coalesce(1).write.mode("append").parquet(feed)
+    stream = spark.readStream.schema(schemas.RAW_ORDERS).option("maxFilesPerTrigger", 1).parquet(feed)
+    silver_stream.start_silver_orders_stream(stream, state, str(tmp_path / "ckpt")).awaitTermination()
+    compared, keep_first = [], silver_stream.keep_first
+
+    def counted(rows, *args, **kwargs):
+        compared.append(rows.count())
+        return keep_first(rows, *args, **kwargs)
+
+    monkeypatch.setattr(silver_stream, "keep_first", counted)
+    kept = silver_stream.streamed_silver_orders(spark, state).collect()
+    every = landed[0].union(landed[1]).union(landed[2])
+    assert_same_rows(kept, silver.silver_orders(bronze.land_bronze_orders(every)).collect())
+    assert 3 <= compared[0] < 10
+
+
 def test_sales_stream_matches_batch_mart(spark, tmp_path):
     raw_orders, raw_items = _raw(spark)
     feeds = {name: str(tmp_path / name) for name in ["orders", "items"]}
